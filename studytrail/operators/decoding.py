@@ -24,8 +24,8 @@ def check_lines(
 ) -> DataFrame:
     """Take the ``raw_line`` of each row apart and check it against its ``table_name``.
 
-    Blank lines are dropped. The others gain ``fields``, a ``reason`` that is null for a good row,
-    and for the reason ``bad_value`` the ``column_name`` of the first misfit.
+    Blank lines are dropped. The others gain ``fields``, ``is_short``, a ``reason`` that is null
+    for a good row, and for the reason ``bad_value`` the ``column_name`` of the first misfit.
     """
     # Exploding a list of one stops Spark from copying the split into each later filter.
     split = F.explode(F.array(split_fields(F.col("raw_line"), extra_nulls)))
@@ -43,14 +43,14 @@ def check_lines(
         .when(~fits_width, "too_many_fields")
         .when(F.isnotnull("column_name"), "bad_value")
     )
-    return records.withColumn("column_name", F.when(fits_width, misfit)).withColumn(
-        "reason", reason
+    return records.withColumn("column_name", F.when(fits_width, misfit)).withColumns(
+        {"reason": reason, "is_short": F.size("fields") < width}
     )
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that can't be loaded, with the reason."""
-    return checked.where(F.isnotnull("reason")).drop("fields")
+    return checked.where(F.isnotnull("reason")).drop("fields", "is_short")
 
 
 def good_lines(checked: DataFrame, strict: bool = False) -> DataFrame:

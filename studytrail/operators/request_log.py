@@ -46,11 +46,15 @@ def dedupe_requests(
     return fingerprinted(requests, *columns).distinct().drop(*FINGERPRINT)
 
 
-def daily_request_counts(requests: DataFrame) -> DataFrame:
-    """The ``requests`` with an id per user, course and day; 0 where none has an id."""
+def daily_request_counts(requests: DataFrame, per_dump: bool = False) -> DataFrame:
+    """The distinct ``requests`` with an id per user, course and day; 0 where none has an id.
+
+    With ``per_dump``, each dump is counted on its own.
+    """
+    keys = ("dump_seq", *SUMMARY_KEYS) if per_dump else SUMMARY_KEYS
     has_id = F.isnotnull("id").alias("has_id")
-    distinct = dedupe_requests(requests, *SUMMARY_KEYS, has_id, required=SUMMARY_KEYS)
-    return distinct.groupBy(*SUMMARY_KEYS).agg(F.count_if("has_id").alias("requests"))
+    distinct = dedupe_requests(requests, *keys, has_id, required=SUMMARY_KEYS)
+    return distinct.groupBy(*keys).agg(F.count_if("has_id").alias("requests"))
 
 
 def append_summaries(archive: DataFrame, batch: DataFrame) -> DataFrame:

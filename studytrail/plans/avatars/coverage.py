@@ -40,9 +40,9 @@ def avatar_coverage_by_course(
         .groupBy("user_id")
         .agg(F.bool_or(pictured).alias("has_picture"))
     )
+    students = class_lists(read_term_enrollments(spark, data_dir, term))
     return (
-        class_lists(read_term_enrollments(spark, data_dir, term))
-        .join(users, "user_id", "left")
+        salted_join(students, users, ["user_id"], ["course_id"], "left")
         .groupBy("course_id")
         .agg(
             F.count("*").alias("students"),

@@ -42,6 +42,32 @@ def dump_quarantine(spark: SparkSession, data_dir: str, *, out: str | None = Non
     return publish_table(by_dump, path, partition_by=folders).drop("table")
 
 
+def dump_file_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of every dump file as good, bad or blank, and count the short rows.
+
+    Short rows load without complaint, but many of them mean that the catalog no longer fits.
+    """
+    lines = scan_snapshot(spark, data_dir, "dump_lines")
+    file = ["table_name", "dump_seq", "file_name"]
+    is_good = F.isnull("reason")
+    records = (
+        check_lines(lines, current_catalog(spark, data_dir))
+        .groupBy(*file)
+        .agg(
+            F.count_if(is_good).alias("n_good"),
+            F.count_if(is_good & F.col("is_short")).alias("n_short"),
+            F.count("reason").alias("n_bad"),
+        )
+    )
+    return (
+        lines.groupBy(*file)
+        .agg(F.count("*").alias("n_lines"))
+        .join(records, file, "left")
+        .fillna(0)
+        .withColumn("n_blank", F.col("n_lines") - F.col("n_good") - F.col("n_bad"))
+    )
+
+
 def column_profile(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Rows, nulls, distinct values and greatest text length per dump and column, in one scan."""
 

@@ -14,7 +14,13 @@ from studytrail.operators.shapes import Shape
 from studytrail.plans.activity.report import student_last_activity
 from studytrail.session import run_concurrently
 from studytrail.sources.catalog import read_catalog
-from studytrail.sources.dumps import landed_dumps, quarantine_dump, scan_dump_lines
+from studytrail.sources.dumps import (
+    landed_dumps,
+    quarantine_dump,
+    scan_dump_lines,
+    scan_numbered_lines,
+)
+from studytrail.sources.sinks import publish_table
 from studytrail.sources.snapshots import snapshot_table, write_unless_empty
 
 log = logging.getLogger(__name__)
@@ -73,13 +79,20 @@ def nightly_refresh_and_report(
 ) -> DataFrame:
     """Refresh the snapshots, then export the term's student activity report from them.
 
-    The report starts only when every snapshot is complete. After a stop, run the job again.
+    The report starts only when every snapshot is complete, and fails if one has never been
+    stored. After a stop, run the job again.
     """
     for shape in refresh_dimensions(spark, landing, catalog, snapshots):
         log.info("Newest dump of %s: %d rows, %d columns", *shape)
     return student_last_activity(spark, snapshots, term=term, run_date=run_date, out=out)
 
 
+def archive_dump_lines(spark: SparkSession, landing: str, out: str) -> DataFrame:
+    """Store the landed dimension dumps line by line, for the quality checks and change tracking."""
+    lines = scan_numbered_lines(spark, landing, list(KEPT_COLUMNS))
+    return publish_table(lines, f"{out}/dump_lines.parquet", ["table_name", "dump_seq"])
+
+
 def describe_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
     """Show for each column of the refreshed snapshots its dump, nulls and range of values."""
 

@@ -9,19 +9,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studytrail.functions.times import (
-    EPOCH,
-    day_of,
-    seconds_between,
-    time_slot,
-    wall_clock,
-    week_of,
-)
+from studytrail.functions.times import day_of, seconds_between, time_slot, week_of
 from studytrail.operators.intervals import SESSION_GAP, number_sessions
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import dedupe_requests
 from studytrail.plans.inputs import read_requests
-from studytrail.sources.scratch import checkpoint
 
 # A week is a drop if it has at most this share of the mean of the weeks before it.
 DROP_RATIO = 0.25
@@ -88,37 +80,39 @@ def user_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessionize(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row per run of a user's requests without a pause longer than ``gap``."""
-    distinct = dedupe_requests(requests, *_IN_COURSE, "controller", required=["user_id", "ts"])
-    instants = distinct.select(
-        "user_id",
-        time_slot(F.col("ts"), gap).alias("slot"),
-        "course_id",
-        F.col("ts").alias("started_at"),
-        F.col("ts").alias("ended_at"),
-        F.lit(1).alias("requests"),
-        F.col("controller").alias("entry_tool"),
-        F.col("controller").alias("exit_tool"),
+    """One row per run of a user's requests without a pause longer than ``gap``.
+
+    The sessions' bounds follow from times alone; each request then finds its session by its slot.
+    Of tools used at the same instant, the least name counts.
+    """
+    timed = drop_null_keys(requests, ["user_id", "ts"])
+    slot = time_slot(F.col("ts"), gap).alias("slot")
+    slots = timed.groupBy("user_id", slot).agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at")
     )
-    slot, session = ["user_id", "slot"], ["user_id", "session_no"]
-    course_slots = checkpoint(instants.groupBy(*slot, "course_id").agg(*_joined_span()))
-    slots = number_sessions(course_slots.groupBy(*slot).agg(*_joined_span()), ["user_id"], gap)
-    courses = (
-        course_slots.join(slots.select(*slot, "session_no"), slot)
-        .groupBy(*session)
-        .agg(F.count_distinct("course_id").alias("courses"))
+    session = Window.partitionBy("user_id", "session_no")
+    bounds = number_sessions(slots, ["user_id"], gap).withColumns(
+        {
+            "started_at": F.min("started_at").over(session),
+            "ended_at": F.max("ended_at").over(session),
+        }
     )
-    sessions = slots.groupBy(*session).agg(*_joined_span()).join(courses, session)
-    return sessions.select(
-        "user_id",
-        "started_at",
-        "ended_at",
-        "session_no",
-        "requests",
-        "courses",
-        seconds_between(F.col("started_at"), F.col("ended_at")).alias("duration_seconds"),
-        "entry_tool",
-        "exit_tool",
+
+    def tool_at(time: str) -> Column:
+        return F.min(F.when(F.col("ts") == F.col(time), F.col("controller")))
+
+    return (
+        dedupe_requests(timed, *_IN_COURSE, "controller")
+        .select("*", slot)
+        .join(bounds, ["user_id", "slot"])
+        .groupBy("user_id", "started_at", "ended_at", "session_no")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_distinct("course_id").alias("courses"),
+            seconds_between(F.col("started_at"), F.col("ended_at")).alias("duration_seconds"),
+            tool_at("started_at").alias("entry_tool"),
+            tool_at("ended_at").alias("exit_tool"),
+        )
     )
 
 
@@ -153,17 +147,3 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("users_1d"))
         .withColumn("stickiness", F.col("users_1d") / F.col("users_28d"))
     )
-
-
-def _joined_span() -> list[Column]:
-    """Aggregates that join spans. Of tools used at the same instant, the least name counts."""
-    latest_first = wall_clock(EPOCH) - F.col("ended_at")
-    entry_order = F.struct("started_at", F.isnull("entry_tool"), "entry_tool")
-    exit_order = F.struct(latest_first, F.isnull("exit_tool"), "exit_tool")
-    return [
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("requests").alias("requests"),
-        F.min(entry_order)["entry_tool"].alias("entry_tool"),
-        F.min(exit_order)["exit_tool"].alias("exit_tool"),
-    ]

@@ -25,6 +25,7 @@ from studytrail.operators.request_log import (
     merge_summaries,
 )
 from studytrail.operators.shapes import Shape
+from studytrail.session import run_concurrently
 from studytrail.sources import files
 from studytrail.sources.catalog import read_catalog
 from studytrail.sources.dumps import (
@@ -134,15 +135,18 @@ def update_request_summary(
     """
     term, year = current_term(term_rows)
     columns = read_catalog(spark, catalog)
-    merged = summary_table(spark, archive).log
-    shapes = []
-    for dump_seq in landed_dumps(spark, landing, REQUESTS, through_dump):
-        if merged.has_reached(dump_seq):
-            continue
+    merged = summary_table(spark, archive).log.version()
+    landed = landed_dumps(spark, landing, REQUESTS, through_dump)
+    pending = [dump_seq for dump_seq in landed if merged is None or dump_seq > merged]
+
+    def count(dump_seq: int) -> tuple[DataFrame, Shape]:
         lines = scan_dump_lines(spark, landing, REQUESTS, dump_seq)
-        batch, dump_shape = _load(
+        return _load(
             lines, columns, archive, dump_seq, lambda rows: checkpoint(daily_request_counts(rows))
         )
+
+    shapes = []
+    for dump_seq, (batch, dump_shape) in zip(pending, run_concurrently(spark, count, pending)):
         merge_batch(batch, archive, dump_seq)
         shapes += [dump_shape, Shape(f"batch {dump_seq}", batch.count(), len(batch.columns))]
     return [*shapes, export_archive(spark, archive, out, term, year)]

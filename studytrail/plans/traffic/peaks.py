@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.times import day_of, time_slot
 from studytrail.operators.nulls import drop_null_keys
-from studytrail.operators.request_log import dedupe_requests
+from studytrail.operators.request_log import fingerprinted
 from studytrail.plans.inputs import read_requests
+from studytrail.sources.scratch import materialize
 
 # More requests than a person makes within this time.
 BURST_RATE = 30
@@ -23,14 +24,17 @@ _SESSION_BLOCK = timedelta(minutes=1)
 _INSTANT = timedelta(microseconds=1)
 
 
-def request_rates(requests: DataFrame) -> DataFrame:
-    """Each ``ts`` at which a user made ``requests``, and their ``rate`` over the last minute."""
+def fast_requests(requests: DataFrame, min_rate: int) -> DataFrame:
+    """Each ``ts`` at which a user's ``rate`` over the last minute was at least ``min_rate``.
+
+    ``requests`` is the number of requests at that very instant.
+    """
     ts = F.col("ts")
     expiry = ts + RATE_SPAN
     # A request that still counts when the next block begins is swept in that block as well.
     blocks = F.sequence(time_slot(ts, _RATE_BLOCK), time_slot(expiry, _RATE_BLOCK))
     steps = (
-        dedupe_requests(requests, "user_id", "ts", required=["user_id", "ts"])
+        _in_busy_minutes(drop_null_keys(requests, ["user_id", "ts"]), min_rate)
         .withColumn("block", F.explode(blocks))
         .select("user_id", "block", _rise_and_fall(ts, expiry))
         .groupBy("user_id", "block", "moment")
@@ -40,7 +44,7 @@ def request_rates(requests: DataFrame) -> DataFrame:
     in_own_block = time_slot(F.col("moment"), _RATE_BLOCK) == F.col("block")
     return (
         steps.withColumn("rate", rate)
-        .where((F.col("requests") > 0) & in_own_block)
+        .where((F.col("requests") > 0) & in_own_block & (F.col("rate") >= min_rate))
         .select("user_id", F.col("moment").alias("ts"), "requests", "rate")
     )
 
@@ -48,8 +52,7 @@ def request_rates(requests: DataFrame) -> DataFrame:
 def request_bursts(spark: SparkSession, data_dir: str, *, min_rate: int = BURST_RATE) -> DataFrame:
     """Find the days on which a user sent requests faster than a person can."""
     return (
-        request_rates(read_requests(spark, data_dir))
-        .where(F.col("rate") >= min_rate)
+        fast_requests(read_requests(spark, data_dir), min_rate)
         .groupBy("user_id", day_of("ts").alias("activity_date"))
         .agg(
             F.max("rate").alias("peak_rate"),
@@ -95,6 +98,25 @@ def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _in_busy_minutes(requests: DataFrame, min_rate: int) -> DataFrame:
+    """The distinct requests of every two adjacent minutes in which a user has ``min_rate`` rows.
+
+    No other request can have that rate or add to it, and these are a small part of the log.
+    """
+    minute = time_slot(F.col("ts"), RATE_SPAN)
+    later = F.col("later")
+    busy = materialize(
+        requests.select("user_id", F.explode(F.array(minute, minute + 1)).alias("later"))
+        .groupBy("user_id", later)
+        .count()
+        .where(F.col("count") >= min_rate)
+        .select("user_id", F.explode(F.array(later - 1, later)).alias("minute"))
+        .distinct()
+    )
+    deliveries = fingerprinted(requests, "user_id", "ts", minute.alias("minute"))
+    return deliveries.join(busy, ["user_id", "minute"]).distinct()
+
+
 def _rise_and_fall(start: Column, end: Column) -> Column:
     """Two rows of ``moment`` and ``step``, for a count that includes ``start`` but not ``end``."""
     return F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("moment", "step")

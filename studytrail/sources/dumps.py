@@ -7,7 +7,7 @@ it is complete. Files may be compressed, but Spark can't split gzip, so land man
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studytrail.functions.dump_format import EXTRA_NULLS
@@ -20,6 +20,7 @@ from studytrail.operators.decoding import (
     good_lines,
 )
 from studytrail.sources import files
+from studytrail.sources.scratch import materialize
 from studytrail.sources.sinks import publish_table
 
 log = logging.getLogger(__name__)
@@ -60,6 +61,39 @@ def scan_dump_lines(spark: SparkSession, landing: str, table: str, dump_seq: int
     return lines.withColumns({"table_name": F.lit(table), "dump_seq": F.lit(dump_seq)})
 
 
+def scan_numbered_lines(spark: SparkSession, landing: str, tables: Sequence[str]) -> DataFrame:
+    """The raw lines of all dumps of some tables, each with its ``line_no`` in its file.
+
+    A large file is still read in splits; each is numbered on from the splits before it.
+    """
+    reader = spark.read.schema("value string, table_name string, dump_seq int")
+    text = reader.text(landing, lineSep="\n").where(F.col("table_name").isin(*tables))
+    lines = materialize(
+        text.select(
+            "*",
+            "_metadata.file_path",
+            "_metadata.file_name",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("position"),
+        )
+    )
+    split = ["file_path", "file_block_start"]
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    splits = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
+        .withColumn("last_line_no", F.sum("n_lines").over(in_file))
+    )
+    line_no = F.col("last_line_no") - (F.col("last_position") - F.col("position"))
+    return lines.join(splits, split).select(
+        "file_name",
+        line_no.alias("line_no"),
+        "table_name",
+        "dump_seq",
+        F.col("value").alias("raw_line"),
+    )
+
+
 def scan_tsv(
     spark: SparkSession,
     path: str,

@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme spelled out, for libraries that don't know Spark's default one."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -43,5 +49,5 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,6 +1,6 @@
 """Outputs that other tools read: folders of CSV, JSON-lines or Parquet parts.
 
-An output is written beside its place and moved in when it is complete, so a failed run leaves the
+An output is written beside its place and moved in when it is complete, so a failed write leaves the
 earlier one as it was. A replaced output is kept under ``_superseded`` in the same parent folder.
 """
 

@@ -190,7 +190,8 @@ def touched_by(rows: DataFrame, period: str) -> Column:
     Being a list of literals, it reaches the Parquet scan of another table. With too many values
     to list, it lets everything through.
     """
-    found = rows.select(period).distinct().take(_MAX_LISTED_VALUES + 1)
+    found = rows.select(F.col(period).cast("string")).distinct().take(_MAX_LISTED_VALUES + 1)
     if len(found) > _MAX_LISTED_VALUES:
         return F.lit(True)
-    return F.col(period).isin([row[period] for row in found])
+    data_type = rows.schema[period].dataType.simpleString()
+    return F.col(period).isin([F.lit(value).cast(data_type) for (value,) in found])

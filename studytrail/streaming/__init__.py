@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-Each job takes a streaming DataFrame and a ``state`` folder for its checkpoint and tables. It
+Each job watches a ``landing`` folder and keeps its checkpoint and tables in a ``state`` folder. It
 handles the files now present, stops, and returns its table. Run again, it takes up new files and
 finishes a batch that was cut short.
 """

@@ -6,7 +6,7 @@ Here late rows are kept, and what is late depends only on the dump that brought
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.times import day_of, wall_clock
@@ -14,7 +14,7 @@ from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import FINGERPRINT, FINGERPRINT_SCHEMA, fingerprinted
 from studytrail.sources.scratch import checkpoint
 from studytrail.sources.versioned import KeyedTable, VersionedTable
-from studytrail.streaming.runner import STREAM_SCHEMAS, drain
+from studytrail.streaming.runner import STREAM_SCHEMAS, drain, stream_table
 
 # A day closes once earlier dumps have brought a request this long after the day's end.
 GRACE = timedelta(hours=48)
@@ -24,23 +24,34 @@ _OPEN_SCHEMA = f"course_id bigint, ts timestamp_ntz, {FINGERPRINT_SCHEMA}, dump_
 _COURSE_DAY = ["activity_date", "course_id"]
 
 
-def first_open_days(requests: DataFrame) -> dict[int, date]:
-    """For each dump among ``requests``, the first day that the dumps before it leave open."""
-    horizon = (F.max("ts") - GRACE).cast("date")
-    first_open, so_far = {}, date.min
-    for dump_seq, reached in sorted(requests.groupBy("dump_seq").agg(horizon).collect()):
+def first_open_days(held: DataFrame, batch: DataFrame) -> dict[int, date]:
+    """For each dump, the first day that the dumps before it leave open.
+
+    The latest request so far always lies in an open day, so the held requests tell the time.
+    """
+    rows = held.select("dump_seq", "ts", F.lit(True).alias("is_held")).union(
+        batch.select("dump_seq", "ts", F.lit(False))
+    )
+    dumps = rows.groupBy("dump_seq").agg((F.max("ts") - GRACE).cast("date"), F.bool_or("is_held"))
+    first_open, so_far, forgotten = {}, date.min, date.min
+    for dump_seq, reached, is_held in sorted(dumps.collect()):
         first_open[dump_seq] = so_far
+        if is_held:
+            forgotten = so_far
         so_far = max(so_far, reached)
-    return first_open
+    # A dump that comes out of order can't reopen days whose requests have been forgotten.
+    return {dump_seq: max(day, forgotten) for dump_seq, day in first_open.items()}
 
 
-def stream_closed_day_counts(requests: DataFrame, state: str) -> DataFrame:
+def stream_closed_day_counts(
+    spark: SparkSession, landing: str, state: str, *, files_per_batch: int | None = None
+) -> DataFrame:
     """Count the requests of each course and day, and the rows that came after the day had closed.
 
-    Dumps must arrive in ascending order; a batch may hold several, or part of one. Late rows go
+    Dumps should arrive in ascending order; a batch may hold several, or part of one. Late rows go
     to ``<state>/late_rows``, and only the requests of open days are remembered.
     """
-    spark = requests.sparkSession
+    requests = stream_table(spark, landing, "requests", files_per_batch)
     counts = KeyedTable(spark, f"{state}/day_counts", SCHEMA, _COURSE_DAY)
     late_rows = VersionedTable(spark, f"{state}/late_rows", STREAM_SCHEMAS["requests"])
     open_requests = VersionedTable(spark, f"{state}/open_requests", _OPEN_SCHEMA)
@@ -50,8 +61,7 @@ def stream_closed_day_counts(requests: DataFrame, state: str) -> DataFrame:
         if open_requests.version() == batch_id:
             return
         held = open_requests.read()
-        # The latest request so far always lies in an open day, so the held ones tell the time.
-        first_open = first_open_days(held.unionByName(batch, allowMissingColumns=True))
+        first_open = first_open_days(held, batch)
         if not first_open:
             return
         midnights = F.array(*map(wall_clock, first_open.values()))

@@ -1,6 +1,6 @@
 """Raises alerts for sliding hours in which many requests fail on the server."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.times import day_of
@@ -8,7 +8,7 @@ from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import FINGERPRINT, FINGERPRINT_SCHEMA, fingerprinted
 from studytrail.sources.ledger import Ledger
 from studytrail.sources.versioned import KeyedTable
-from studytrail.streaming.runner import drain
+from studytrail.streaming.runner import drain, stream_table
 
 WINDOW, SLIDE = "1 hour", "15 minutes"
 
@@ -23,9 +23,11 @@ SCHEMA = (
 _LEDGER_SCHEMA = f"day date, ts timestamp_ntz, failed boolean, {FINGERPRINT_SCHEMA}"
 
 
-def stream_error_windows(requests: DataFrame, state: str) -> DataFrame:
+def stream_error_windows(
+    spark: SparkSession, landing: str, state: str, *, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the requests and server errors of each sliding hour, corrected when late rows come."""
-    spark = requests.sparkSession
+    requests = stream_table(spark, landing, "requests", files_per_batch)
     counted = Ledger(spark, f"{state}/counted", _LEDGER_SCHEMA, FINGERPRINT, period="day")
     windows = KeyedTable(spark, f"{state}/windows", SCHEMA, ["window_start", "window_end"])
 

@@ -1,11 +1,11 @@
 """Keeps a live table of when and where each user was last seen."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.sources.versioned import KeyedTable
-from studytrail.streaming.runner import drain
+from studytrail.streaming.runner import drain, stream_table
 
 SCHEMA = (
     "user_id bigint, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz, "
@@ -13,12 +13,15 @@ SCHEMA = (
 )
 
 
-def stream_last_seen(requests: DataFrame, state: str) -> DataFrame:
+def stream_last_seen(
+    spark: SparkSession, landing: str, state: str, *, files_per_batch: int | None = None
+) -> DataFrame:
     """Track each user's first and last request, and their last one in a course.
 
     Minima and maxima don't mind order or repeats, so Spark's state holds just one row per user.
     """
-    table = KeyedTable(requests.sparkSession, f"{state}/last_seen", SCHEMA, ["user_id"])
+    requests = stream_table(spark, landing, "requests", files_per_batch)
+    table = KeyedTable(spark, f"{state}/last_seen", SCHEMA, ["user_id"])
     last_in_course = F.max(F.when(F.isnotnull("course_id"), F.struct("ts", "course_id")))
     users = (
         drop_null_keys(requests, ["user_id", "ts"])

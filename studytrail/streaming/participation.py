@@ -1,14 +1,16 @@
 """Keeps each section's weekly share of participating students."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studytrail.defaults import CURRENT_TERM
 from studytrail.functions.times import week_of
 from studytrail.operators.nulls import drop_null_keys
+from studytrail.plans.inputs import read_term_enrollments
 from studytrail.sources.ledger import Ledger
 from studytrail.sources.scratch import materialize
 from studytrail.sources.versioned import KeyedTable, touched_by
-from studytrail.streaming.runner import drain
+from studytrail.streaming.runner import drain, stream_table
 
 SCHEMA = (
     "section_id bigint, week_start date, participants bigint, students bigint, participation double"
@@ -18,13 +20,20 @@ _SECTION_WEEK = ["week_start", "section_id"]
 
 
 def stream_section_participation(
-    requests: DataFrame, enrollments: DataFrame, state: str
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    snapshots: str,
+    *,
+    term: str = CURRENT_TERM,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Count the students of ``enrollments`` who work in their course, per section and week.
+    """Count the term's students who work in their course, per section and week.
 
-    The enrollments are read once, when the run starts.
+    The snapshots are read once, when the run starts.
     """
-    spark = requests.sparkSession
+    requests = stream_table(spark, landing, "requests", files_per_batch)
+    enrollments = read_term_enrollments(spark, snapshots, term)
     identity = [*_SECTION_WEEK, "user_id"]
     seen = Ledger(spark, f"{state}/participants", _LEDGER_SCHEMA, identity, period="week_start")
     weeks = KeyedTable(spark, f"{state}/section_weeks", SCHEMA, _SECTION_WEEK)

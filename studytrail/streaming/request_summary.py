@@ -1,17 +1,56 @@
-"""Keeps the exact daily request summary current."""
+"""Keeps the daily request summary current.
 
-from pyspark.sql import DataFrame
+A batch may be any piece of a dump and may be replayed, which only the exact rule can take. The
+archive lies in the state folder unless an existing exact archive is named.
+"""
 
-from studytrail.plans.request_log.summary import merge_requests_exact, scan_archive_or_empty
-from studytrail.streaming.runner import drain
+from pyspark.sql import DataFrame, SparkSession
 
+from studytrail.operators.decoding import apply_schema, bad_lines, check_table, good_lines
+from studytrail.plans.request_log.summary import (
+    REQUESTS,
+    merge_requests_exact,
+    scan_archive_or_empty,
+)
+from studytrail.sources.catalog import read_catalog
+from studytrail.sources.versioned import VersionedTable
+from studytrail.streaming.runner import drain, stream_dump_lines, stream_table
 
-def stream_request_counts(requests: DataFrame, state: str, archive: str | None = None) -> DataFrame:
-    """Count each request once per user, course and day, whenever and however often it arrives.
 
-    A batch may be any piece of a dump and may be replayed, which only the exact rule can take.
-    The archive lies in ``state`` unless an existing one is given.
-    """
+def stream_request_counts(
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    *,
+    archive: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Count each request in the arriving Parquet files once, per user, course and day."""
     archive = archive or f"{state}/archive"
+    requests = stream_table(spark, landing, REQUESTS, files_per_batch)
     drain(requests, state, lambda batch, _: merge_requests_exact(batch, archive))
-    return scan_archive_or_empty(requests.sparkSession, archive)
+    return scan_archive_or_empty(spark, archive)
+
+
+def stream_request_dumps(
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    catalog: str,
+    *,
+    archive: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Count each request in the arriving dump files once; bad lines go to a quarantine table."""
+    archive = archive or f"{state}/archive"
+    columns = read_catalog(spark, catalog)
+    quarantine = VersionedTable(spark, f"{state}/quarantine")
+
+    def store(checked: DataFrame, batch_id: int) -> None:
+        if quarantine.version() != batch_id:
+            quarantine.append(bad_lines(checked), batch_id)
+        merge_requests_exact(apply_schema(good_lines(checked), columns[REQUESTS]), archive)
+
+    lines = stream_dump_lines(spark, landing, REQUESTS, files_per_batch)
+    drain(check_table(lines, columns, REQUESTS), state, store)
+    return scan_archive_or_empty(spark, archive)

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from studytrail.operators.decoding import Catalog, apply_schema, check_table, good_lines
 from studytrail.sources.dumps import table_folder
 from studytrail.sources.exports import ENTITY_SCHEMAS
 
@@ -29,35 +29,20 @@ def stream_table(
     spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, for one of the tables in ``STREAM_SCHEMAS``."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[table])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    return _reader(spark, STREAM_SCHEMAS[table], files_per_batch).parquet(landing)
 
 
-def stream_dumps(
-    spark: SparkSession,
-    landing: str,
-    catalog: Catalog,
-    table: str,
-    files_per_batch: int | None = None,
-    strict: bool = True,
+def stream_dump_lines(
+    spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The typed rows of a table's tab-separated dump files as they land, with their ``dump_seq``.
-
-    A bad line stops the stream, or is skipped if not ``strict``.
-    """
-    reader = spark.readStream.schema("value string, dump_seq int")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.text(table_folder(landing, table), lineSep="\n").select(
+    """The raw lines of a table's tab-separated dump files as they land."""
+    reader = _reader(spark, "value string, dump_seq int", files_per_batch)
+    return reader.text(table_folder(landing, table), lineSep="\n").select(
         "_metadata.file_name",
         F.lit(table).alias("table_name"),
         "dump_seq",
         F.col("value").alias("raw_line"),
     )
-    good = good_lines(check_table(lines, catalog, table), strict)
-    return apply_schema(good, catalog[table], keep=["dump_seq"])
 
 
 def drain(
@@ -85,3 +70,11 @@ def drain(
         if not is_chosen:
             conf.unset(_STATE_STORE)
     query.awaitTermination()
+
+
+def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark passes over a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader

@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studytrail.functions.photos import is_upload_confirmed
 from studytrail.functions.times import day_of, time_slot
 from studytrail.sources.ledger import Ledger
 from studytrail.sources.versioned import KeyedTable, touched_by
-from studytrail.streaming.runner import drain
+from studytrail.streaming.runner import drain, stream_table
 
 # How old a profile check may be at the time of the upload.
 FRESHNESS = timedelta(minutes=10)
@@ -70,9 +70,11 @@ def match_checks(filed: DataFrame) -> DataFrame:
     )
 
 
-def stream_upload_confirmations(responses: DataFrame, state: str) -> DataFrame:
+def stream_upload_confirmations(
+    spark: SparkSession, landing: str, state: str, *, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep each upload with its check. Either may come first; a late check corrects the row."""
-    spark = responses.sparkSession
+    responses = stream_table(spark, landing, "api_responses", files_per_batch)
     seen = Ledger(spark, f"{state}/responses", _LEDGER_SCHEMA, ["response_id", "slot"], "day")
     uploads = KeyedTable(spark, f"{state}/uploads", SCHEMA, ["response_id"])
 

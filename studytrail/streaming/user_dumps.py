@@ -1,14 +1,15 @@
 """Keeps a table of every user ever dumped, from raw dump lines that arrive in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytrail.operators.decoding import Catalog, apply_schema, bad_lines, check_table, good_lines
+from studytrail.operators.decoding import apply_schema, bad_lines, check_table, good_lines
 from studytrail.operators.dimensions import KEPT_COLUMNS
 from studytrail.operators.nulls import drop_null_keys
+from studytrail.sources.catalog import read_catalog
 from studytrail.sources.scratch import cached
 from studytrail.sources.versioned import KeyedTable
-from studytrail.streaming.runner import drain
+from studytrail.streaming.runner import drain, stream_table
 
 # The place of the winning line is stored, so that a later batch can tell whether it is newer.
 SCHEMA = (
@@ -34,9 +35,17 @@ def newest_users(sightings: DataFrame) -> DataFrame:
     )
 
 
-def stream_user_dump_upserts(lines: DataFrame, catalog: Catalog, state: str) -> DataFrame:
+def stream_user_dump_upserts(
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    catalog: str,
+    *,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Keep each user's newest values. Bad lines go to ``<state>/quarantine``, once each."""
-    spark = lines.sparkSession
+    lines = stream_table(spark, landing, "dump_lines", files_per_batch)
+    columns = read_catalog(spark, catalog)
     users = KeyedTable(spark, f"{state}/users", SCHEMA, ["id"])
     quarantine = KeyedTable(spark, f"{state}/quarantine", QUARANTINE_SCHEMA, _LINE)
 
@@ -45,7 +54,7 @@ def stream_user_dump_upserts(lines: DataFrame, catalog: Catalog, state: str) ->
             if quarantine.log.version() != batch_id:
                 quarantine.upsert(bad_lines(batch).dropDuplicates(_LINE), batch_id)
             if users.log.version() != batch_id:
-                rows = apply_schema(good_lines(batch), catalog[_TABLE], keep=["dump_seq", *_LINE])
+                rows = apply_schema(good_lines(batch), columns[_TABLE], keep=["dump_seq", *_LINE])
                 arrived = drop_null_keys(rows, ["id"]).select(
                     *KEPT_COLUMNS[_TABLE],
                     F.col("dump_seq").alias("first_dump_seq"),
@@ -55,5 +64,5 @@ def stream_user_dump_upserts(lines: DataFrame, catalog: Catalog, state: str) ->
                 stored = users.lookup(arrived.select("id").distinct())
                 users.upsert(newest_users(stored.unionByName(arrived)), batch_id)
 
-    drain(check_table(lines, catalog, _TABLE), state, store)
+    drain(check_table(lines, columns, _TABLE), state, store)
     return users.read().drop(*_LINE)

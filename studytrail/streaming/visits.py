@@ -1,6 +1,6 @@
 """Builds each user's course visits, which a late request may extend or join."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.times import day_of, time_slot, wall_clock
@@ -9,7 +9,7 @@ from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import FINGERPRINT, FINGERPRINT_SCHEMA, fingerprinted
 from studytrail.sources.ledger import Ledger
 from studytrail.sources.versioned import DELETED, KeyedTable
-from studytrail.streaming.runner import drain
+from studytrail.streaming.runner import drain, stream_table
 
 SCHEMA = (
     "user_id bigint, course_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
@@ -49,12 +49,14 @@ def changed_visits(visits: DataFrame, new_requests: DataFrame) -> DataFrame:
     )
 
 
-def stream_course_visits(requests: DataFrame, state: str) -> DataFrame:
+def stream_course_visits(
+    spark: SparkSession, landing: str, state: str, *, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep one row per run of a user's requests in a course without a pause of over 30 minutes.
 
     Spark's session windows would need a watermark, and with it a point at which rows are too late.
     """
-    spark = requests.sparkSession
+    requests = stream_table(spark, landing, "requests", files_per_batch)
     counted = Ledger(spark, f"{state}/counted", _LEDGER_SCHEMA, FINGERPRINT, period="day")
     # With the end as first key, visits that ended long before a batch are skipped by the scan.
     visits = KeyedTable(spark, f"{state}/visits", SCHEMA, ["ended_at", *_PAIR])
