@@ -38,7 +38,7 @@ WITH records AS (
   FROM typed
   GROUP BY ALL
 )
-SELECT file_name, line_no, table_name, dump_seq, raw_line, value,
+SELECT file_name, line_no, table_name, dump_seq, raw_line, value, len(fields) < width AS is_short,
        CASE WHEN width IS NULL THEN 'unknown_table'
             WHEN NOT well_quoted THEN 'broken_quoting'
             WHEN len(fields) > width THEN 'too_many_fields'

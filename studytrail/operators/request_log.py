@@ -46,15 +46,20 @@ def dedupe_requests(
     return fingerprinted(requests, *columns).distinct().drop(*FINGERPRINT)
 
 
-def daily_request_counts(requests: DataFrame, per_dump: bool = False) -> DataFrame:
-    """The distinct ``requests`` with an id per user, course and day; 0 where none has an id.
-
-    With ``per_dump``, each dump is counted on its own.
-    """
-    keys = ("dump_seq", *SUMMARY_KEYS) if per_dump else SUMMARY_KEYS
+def summary_deliveries(requests: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have a user, course and day, cut to what the daily summary needs of them."""
     has_id = F.isnotnull("id").alias("has_id")
-    distinct = dedupe_requests(requests, *keys, has_id, required=SUMMARY_KEYS)
-    return distinct.groupBy(*keys).agg(F.count_if("has_id").alias("requests"))
+    return fingerprinted(drop_null_keys(requests, SUMMARY_KEYS), *columns, *SUMMARY_KEYS, has_id)
+
+
+def count_per_day(distinct: DataFrame, *per: str) -> DataFrame:
+    """The ``requests`` with an id among distinct summary deliveries; 0 where none has an id."""
+    return distinct.groupBy(*per, *SUMMARY_KEYS).agg(F.count_if("has_id").alias("requests"))
+
+
+def daily_request_counts(requests: DataFrame, *per: str) -> DataFrame:
+    """The distinct ``requests`` per user, course and day, and per value of any further columns."""
+    return count_per_day(summary_deliveries(requests, *per).distinct(), *per)
 
 
 def append_summaries(archive: DataFrame, batch: DataFrame) -> DataFrame:

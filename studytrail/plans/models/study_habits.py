@@ -39,9 +39,11 @@ def time_of_day_shares(requests: DataFrame) -> DataFrame:
 
 def with_segments(shares: DataFrame) -> DataFrame:
     """Add the ``segment`` that k-means finds for each user's shares."""
-    points = checkpoint(shares).withColumn("features", array_to_vector(F.array(*SHARES)))
-    if points.isEmpty():
+    shares = checkpoint(shares)
+    # Spark's k-means fails unless it has two different points.
+    if len(shares.select(*SHARES).distinct().take(2)) < 2:
         return shares.withColumn("segment", F.lit(0))
+    points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=SEGMENTS, seed=seed, maxIter=100, predictionCol="segment").fit(points)

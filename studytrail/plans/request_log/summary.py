@@ -6,23 +6,19 @@ touches.
 """
 
 import re
-from collections.abc import Callable
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from studytrail.operators.decoding import Catalog, apply_schema, check_table, good_lines
 from studytrail.operators.dimensions import ids_as_text
-from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import sort_by_group_keys
 from studytrail.operators.request_log import (
     FINGERPRINT,
     FINGERPRINT_SCHEMA,
     SUMMARY_KEYS,
-    daily_request_counts,
-    fingerprinted,
+    count_per_day,
     merge_summaries,
+    summary_deliveries,
 )
 from studytrail.operators.shapes import Shape
 from studytrail.session import run_concurrently
@@ -36,16 +32,15 @@ from studytrail.sources.dumps import (
     scan_dump_lines,
 )
 from studytrail.sources.ledger import Ledger
-from studytrail.sources.scratch import checkpoint
+from studytrail.sources.scratch import checkpoint, materialize
 from studytrail.sources.sinks import publish_csv
 from studytrail.sources.versioned import KeyedTable, touched_by
 
-Stored = TypeVar("Stored")
-
 REQUESTS = "requests"
 
 _KEY_SCHEMA = "user_id string, course_id string, timestamp_day string"
 SUMMARY_SCHEMA = f"{_KEY_SCHEMA}, requests bigint"
+_COUNTED_SCHEMA = f"{_KEY_SCHEMA}, has_id boolean, {FINGERPRINT_SCHEMA}"
 
 # The folders inside an archive.
 _COUNTS, _COUNTED, _QUARANTINE = "counts", "counted", "quarantine"
@@ -78,24 +73,8 @@ def merge_batch(batch: DataFrame, archive: str, dump_seq: int) -> None:
 
 def merge_requests_exact(requests: DataFrame, archive: str) -> None:
     """Count those of ``requests`` that the archive hasn't counted, however they are delivered."""
-    spark = requests.sparkSession
-    summary = summary_table(spark, archive)
-    counted = Ledger(
-        spark,
-        f"{archive}/{_COUNTED}",
-        f"{_KEY_SCHEMA}, has_id boolean, {FINGERPRINT_SCHEMA}",
-        identity=FINGERPRINT,
-        period="timestamp_day",
-    )
-    if counted.log.version() is None and summary.log.version() is not None:
-        raise ValueError(f"{archive} is kept by the established rule")
     # With ids as text, a request has one fingerprint whether it came as a dump line or typed.
-    usable = ids_as_text(drop_null_keys(requests, SUMMARY_KEYS))
-    new, version = counted.admit(
-        fingerprinted(usable, *SUMMARY_KEYS, F.isnotnull("id").alias("has_id")), summary
-    )
-    increments = new.groupBy(*SUMMARY_KEYS).agg(F.count_if("has_id").alias("requests"))
-    summary.upsert(summary.plus(increments, touched_by(new, "timestamp_day")), version)
+    _count_new(summary_deliveries(ids_as_text(requests)), archive)
 
 
 def current_term(term_rows: DataFrame) -> tuple[str, str]:
@@ -140,10 +119,8 @@ def update_request_summary(
     pending = [dump_seq for dump_seq in landed if merged is None or dump_seq > merged]
 
     def count(dump_seq: int) -> tuple[DataFrame, Shape]:
-        lines = scan_dump_lines(spark, landing, REQUESTS, dump_seq)
-        return _load(
-            lines, columns, archive, dump_seq, lambda rows: checkpoint(daily_request_counts(rows))
-        )
+        deliveries, shape = _load_dump(spark, landing, columns, archive, dump_seq)
+        return checkpoint(count_per_day(deliveries.distinct())), shape
 
     shapes = []
     for dump_seq, (batch, dump_shape) in zip(pending, run_concurrently(spark, count, pending)):
@@ -158,7 +135,7 @@ def update_request_summary_exact(
     catalog: str,
     archive: str,
     term_rows: DataFrame,
-    out: str | None,
+    out: str | None = None,
     *,
     dump_seq: int | None = None,
 ) -> list[Shape]:
@@ -170,11 +147,8 @@ def update_request_summary_exact(
     term, year = current_term(term_rows)
     if dump_seq is None:
         dump_seq = newest_dump(spark, landing, REQUESTS)
-    lines = scan_dump_lines(spark, landing, REQUESTS, dump_seq)
-    columns = read_catalog(spark, catalog)
-    _, shape = _load(
-        lines, columns, archive, dump_seq, lambda rows: merge_requests_exact(rows, archive)
-    )
+    deliveries, shape = _load_dump(spark, landing, read_catalog(spark, catalog), archive, dump_seq)
+    _count_new(deliveries, archive)
     return [shape] if out is None else [shape, export_archive(spark, archive, out, term, year)]
 
 
@@ -185,22 +159,27 @@ def export_archive(spark: SparkSession, archive: str, out: str, term: str, year:
     return Shape("archive", summary.count(), len(summary.columns))
 
 
-def _load(
-    lines: DataFrame,
-    catalog: Catalog,
-    archive: str,
-    dump_seq: int,
-    store: Callable[[DataFrame], Stored],
-) -> tuple[Stored, Shape]:
-    """Have ``store`` run over a dump's good rows, and quarantine its bad lines.
+def _load_dump(
+    spark: SparkSession, landing: str, catalog: Catalog, archive: str, dump_seq: int
+) -> tuple[DataFrame, Shape]:
+    """A dump's summary deliveries and its size. Its bad lines are quarantined.
 
-    Lines are counted on their way to ``store``, so a clean dump is decoded only once.
+    Lines are counted on their way through, so a clean dump is decoded only once.
     """
-    checked = check_table(lines, catalog, REQUESTS)
+    checked = check_table(scan_dump_lines(spark, landing, REQUESTS, dump_seq), catalog, REQUESTS)
     watched, counts = counting_lines(checked)
-    stored = store(apply_schema(good_lines(watched), catalog[REQUESTS]))
-    if counts.get.get("bad") == 0:
-        n_rows = counts.get["good"]
-    else:
-        n_rows = quarantine_dump(checked, f"{archive}/{_QUARANTINE}", REQUESTS, dump_seq)
-    return stored, Shape(f"dump {dump_seq}", n_rows, len(catalog[REQUESTS]))
+    requests = apply_schema(good_lines(watched), catalog[REQUESTS])
+    deliveries = materialize(summary_deliveries(requests))
+    if counts.get["bad"]:
+        quarantine_dump(checked, f"{archive}/{_QUARANTINE}", REQUESTS, dump_seq)
+    return deliveries, Shape(f"dump {dump_seq}", counts.get["good"], len(requests.columns))
+
+
+def _count_new(deliveries: DataFrame, archive: str) -> None:
+    spark = deliveries.sparkSession
+    summary = summary_table(spark, archive)
+    counted = Ledger(spark, f"{archive}/{_COUNTED}", _COUNTED_SCHEMA, FINGERPRINT, "timestamp_day")
+    if counted.log.version() is None and summary.log.version() is not None:
+        raise ValueError(f"{archive} is kept by the established rule")
+    new, version = counted.admit(deliveries, summary)
+    summary.upsert(summary.plus(count_per_day(new), touched_by(new, "timestamp_day")), version)

@@ -18,7 +18,7 @@ from studytrail.sources.snapshots import scan_snapshot, scan_snapshots
 
 def daily_counts_by_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the daily counts of each request dump, as they are before they are merged."""
-    return daily_request_counts(read_requests(spark, data_dir), per_dump=True)
+    return daily_request_counts(read_requests(spark, data_dir), "dump_seq")
 
 
 def section_terms(spark: SparkSession, data_dir: str) -> DataFrame:

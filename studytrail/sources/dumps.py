@@ -117,7 +117,10 @@ def scan_latest_dump(
 
 
 def counting_lines(checked: DataFrame) -> tuple[DataFrame, Observation]:
-    """The same lines, and their ``good`` and ``bad`` counts once a job has run over them."""
+    """The same lines, and their ``good`` and ``bad`` counts once a job has run over them.
+
+    That job must not shuffle: Spark loses the counts of a stage that turns out to be empty.
+    """
     counts = Observation()
     good, bad = F.count_if(F.isnull("reason")).alias("good"), F.count("reason").alias("bad")
     return checked.observe(counts, good, bad), counts
@@ -128,9 +131,9 @@ def quarantine_dump(checked: DataFrame, quarantine: str, table: str, dump_seq: i
     checked, counts = counting_lines(checked)
     bad = bad_lines(checked).drop("table_name", "dump_seq")
     publish_table(bad, dump_folder(quarantine, table, dump_seq))
-    if counts.get.get("bad"):
+    if counts.get["bad"]:
         log.warning("Quarantined %d lines of %s dump %d", counts.get["bad"], table, dump_seq)
-    return counts.get.get("good", 0)
+    return counts.get["good"]
 
 
 def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
