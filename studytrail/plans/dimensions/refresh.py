@@ -51,7 +51,7 @@ def refresh_dimensions(
         checked = check_table(scan_dump_lines(spark, landing, table, dump_seq), columns, table)
         n_rows = quarantine_dump(checked, f"{out}/{QUARANTINE}", table, dump_seq)
         rows = project_dimension(apply_schema(good_lines(checked), columns[table]), table)
-        if not write_unless_empty(rows, out, table, dump_seq):
+        if not write_unless_empty(rows, out, table, dump_seq, n_rows):
             log.warning("Dump %d of %s has no good rows", dump_seq, table)
         return n_rows
 

@@ -33,9 +33,14 @@ def write_snapshot(rows: DataFrame, root: str, table: str, dump_seq: int) -> Non
     snapshot_table(rows.sparkSession, root, table).replace(rows, dump_seq)
 
 
-def write_unless_empty(rows: DataFrame, root: str, table: str, dump_seq: int) -> bool:
-    """Replace a snapshot only if there are rows, and say whether there were."""
-    if rows.isEmpty():
-        return False
-    write_snapshot(rows, root, table, dump_seq)
-    return True
+def write_unless_empty(
+    rows: DataFrame, root: str, table: str, dump_seq: int, n_rows: int | None = None
+) -> bool:
+    """Replace a snapshot only if there are rows, and say whether there were.
+
+    A caller that knows ``n_rows`` saves the look at them.
+    """
+    is_empty = rows.isEmpty() if n_rows is None else n_rows == 0
+    if not is_empty:
+        write_snapshot(rows, root, table, dump_seq)
+    return not is_empty

@@ -171,10 +171,24 @@ class KeyedTable:
         self.log.replace(whole.orderBy(*self.keys), version)
 
     def plus(self, increments: DataFrame, within: Column | None = None) -> DataFrame:
-        """For each key of ``increments``, its counts added to the stored ones."""
-        stored = self.lookup(increments.select(*self.keys), within).select(*increments.columns)
-        sums = (F.sum(name).alias(name) for name in increments.columns if name not in self.keys)
-        return stored.unionByName(increments).groupBy(*self.keys).agg(*sums)
+        """For each key among ``increments``, the stored counts plus those of all its rows there.
+
+        Finding the stored rows and adding up take a single shuffle. ``within`` is as in ``lookup``.
+        """
+        stored = self.log.read() if within is None else self.log.read().where(within)
+        is_increment = F.isnull(_VERSION)
+
+        def total(name: str) -> Column:
+            before = F.max_by(F.when(~F.col(DELETED), F.col(name)), _VERSION)
+            return (F.zeroifnull(before) + F.sum(F.when(is_increment, F.col(name)))).alias(name)
+
+        counts = [name for name in increments.columns if name not in self.keys]
+        return (
+            stored.unionByName(increments, allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(*map(total, counts))
+            .where(F.isnotnull(counts[0]))
+        )
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         newest = [F.max_by(name, _VERSION).alias(name) for name in (*self._values, DELETED)]
@@ -193,5 +207,8 @@ def touched_by(rows: DataFrame, period: str) -> Column:
     found = rows.select(F.col(period).cast("string")).distinct().take(_MAX_LISTED_VALUES + 1)
     if len(found) > _MAX_LISTED_VALUES:
         return F.lit(True)
+    values = [value for (value,) in found]
     data_type = rows.schema[period].dataType.simpleString()
-    return F.col(period).isin([F.lit(value).cast(data_type) for (value,) in found])
+    if data_type != "string":
+        values = [F.lit(value).cast(data_type) for value in values]
+    return F.col(period).isin(values)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.operators.nulls import drop_null_keys
+from studytrail.session import session_settings
 from studytrail.sources.versioned import KeyedTable
 from studytrail.streaming.runner import drain, stream_table
 
@@ -12,13 +13,26 @@ SCHEMA = (
     "last_course_at timestamp_ntz, last_course_id bigint"
 )
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_last_seen(
-    spark: SparkSession, landing: str, state: str, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    *,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Track each user's first and last request, and their last one in a course.
 
     Minima and maxima don't mind order or repeats, so Spark's state holds just one row per user.
+    The first run fixes the number of ``state_partitions``, by default that of shuffle partitions.
     """
     requests = stream_table(spark, landing, "requests", files_per_batch)
     table = KeyedTable(spark, f"{state}/last_seen", SCHEMA, ["user_id"])
@@ -41,5 +55,9 @@ def stream_last_seen(
         else:
             table.upsert(changed, batch_id)
 
-    drain(users, state, store, output_mode="update")
+    settings = dict(_STATE_ON_DISK)
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with session_settings(spark, settings):
+        drain(users, state, store, output_mode="update")
     return table.read()

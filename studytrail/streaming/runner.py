@@ -21,9 +21,6 @@ STREAM_SCHEMAS = {
     "api_responses": ENTITY_SCHEMAS["api_responses"],
 }
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def stream_table(
     spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None
@@ -52,23 +49,13 @@ def drain(
     output_mode: str = "append",
 ) -> None:
     """Pass all batches that are available now to ``store_batch``, which may get one again."""
-    conf = stream.sparkSession.conf
-    writer = (
+    query = (
         stream.writeStream.foreachBatch(store_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
+        .start()
     )
-    # Unless the session chooses a state store, state goes to disk rather than the heap. A query
-    # copies the settings when it starts.
-    is_chosen = conf.get(_STATE_STORE, None) is not None
-    if not is_chosen:
-        conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        query = writer.start()
-    finally:
-        if not is_chosen:
-            conf.unset(_STATE_STORE)
     query.awaitTermination()
 
 

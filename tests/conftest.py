@@ -3,7 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from studytrail.session import build_session
+from studytrail.session import build_session, session_settings
 from studytrail.sources.versioned import VersionedTable
 from tests.awkward_tables import AwkwardTables
 from tests.landed_files import write_catalog
@@ -82,8 +82,5 @@ def many_partitions(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
