@@ -1,3 +1 @@
 """PySpark jobs for the dumps, request log and exports of a learning platform."""
-
-__version__ = "0.1.0"

@@ -29,7 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     result = COMMANDS[name](spark, **options)
     if isinstance(result, DataFrame):
-        (result if save is None else publish_table(result, save)).show(truncate=40)
+        if save is not None:
+            result = publish_table(result, f"{save}/{name}")
+        result.show(truncate=40)
     else:
         for stage, n_rows, n_cols in result:
             print(f"{stage}: {n_rows} rows, {n_cols} columns")
@@ -47,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(command):
             _add_option(subparser, parameter)
         if inspect.signature(command).return_annotation is DataFrame:
-            subparser.add_argument("--save", help="also store the result here, as Parquet")
+            subparser.add_argument("--save", help=f"store the result as Parquet in SAVE/{name}")
     return parser
 
 

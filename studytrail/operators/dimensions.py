@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from studytrail.operators.decoding import Catalog
 
+# The columns of each dump that its snapshot keeps, in the snapshot's order.
 KEPT_COLUMNS = {
     "user_dim": ("id", "local_id", "global_id", "name", "sortable_name"),
     "pseudonym_dim": (

@@ -20,6 +20,7 @@ STUDENT, TEACHER, ASSISTANT = "StudentEnrollment", "TeacherEnrollment", "TaEnrol
 LOGIN_TIMES = ("last_request_at", "last_login_at", "current_login_at")
 DETAIL_ORDER = ("sortable_name", "sis_source_id_section")
 
+# The columns that each side contributes to the enrollment detail, in its order.
 _LOGIN_COLUMNS = ("sis_user_id", "name", "sortable_name", "unique_name", *LOGIN_TIMES)
 _ENROLLMENT_COLUMNS = ("user_id", "type", "course_section_id", "course_id")
 _SECTION_COLUMNS = (

@@ -9,5 +9,5 @@ from pyspark.sql import functions as F
 
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows with a null in any of ``keys``. Unlike ``dropna``, this reaches the Parquet scan."""
+    """Drop rows with a null in any of ``keys``. Unlike ``dropna``, this reaches the scan."""
     return rows.where(reduce(operator.and_, (F.isnotnull(key) for key in keys)))

@@ -1,17 +1,4 @@
-WITH owners AS (
-  SELECT 'Account' AS context_type, id, grading_standards FROM accounts
-  UNION ALL
-  SELECT 'Course', id, grading_standards FROM courses
-), entries AS (
-  SELECT context_type, id AS context_id, generate_subscripts(grading_standards, 1) AS entry_no,
-         unnest(grading_standards) AS standard
-  FROM owners
-), graded AS (
-  SELECT *, list_sort(list_distinct(coalesce(standard.scheme, []))) AS grades
-  FROM entries
-  WHERE standard IS NOT NULL
-)
-SELECT context_type, context_id, entry_no::INT AS entry_no, standard.id AS standard_id,
-       len(grades)::INT AS n_grades, count(*) OVER (PARTITION BY grades) AS copies,
-       min(standard.id) OVER (PARTITION BY grades) AS first_standard_id
-FROM graded
+SELECT * EXCLUDE (grades), len(grades)::INT AS n_grades,
+       count(*) OVER (PARTITION BY grades) AS copies,
+       min(standard_id) OVER (PARTITION BY grades) AS first_standard_id
+FROM (SELECT * REPLACE (list_sort(list_distinct(grades)) AS grades) FROM {{listed_standards}})

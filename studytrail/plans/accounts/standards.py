@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studytrail.functions.text import names_where
 from studytrail.operators.enrollments import filter_active, filter_students
 from studytrail.operators.hierarchy import ancestry
 from studytrail.operators.skew import salted_join, with_group_stats
@@ -80,6 +81,38 @@ def grading_standard_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grading_scheme_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the standards that hold the same set of grades under different ids and titles."""
+    standards = (
+        _read_standards(spark, data_dir)
+        .withColumn("grades", F.sort_array(F.array_distinct("grades")))
+        .withColumns({"n_grades": F.size("grades"), "grades": F.to_json("grades")})
+    )
+    stats = [F.count("*").alias("copies"), F.min("standard_id").alias("first_standard_id")]
+    return with_group_stats(standards, ["grades"], stats, ["context_id", "entry_no"]).drop("grades")
+
+
+def grading_scheme_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the standards whose scheme doesn't give every score exactly one grade.
+
+    A sound scheme names each grade once, with cutoffs that fall from at most 1 to 0.
+    """
+    names, cutoffs = F.col("grades.name"), F.array_compact("grades.cutoff")
+    defects = names_where(
+        {
+            "no_grades": F.size("grades") == 0,
+            "unnamed_grade": F.exists(names, F.isnull),
+            "repeated_grade": F.array_distinct(names) != names,
+            "missing_cutoff": F.size(cutoffs) < F.size("grades"),
+            "not_falling": cutoffs != F.sort_array(F.array_distinct(cutoffs), asc=False),
+            "above_one": F.array_max(cutoffs) > 1,
+            "not_down_to_zero": F.array_min(cutoffs) != 0,
+        }
+    )
+    standards = _read_standards(spark, data_dir).withColumn("defects", defects)
+    return standards.where(F.size("defects") > 0).drop("grades")
+
+
+def _read_standards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every standard of an account or course, with its place and its list of ``grades``."""
 
     def entries(owners: DataFrame, context_type: str) -> DataFrame:
         return owners.select(
@@ -91,23 +124,19 @@ def grading_scheme_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts, courses = scan_snapshots(spark, data_dir, "accounts", "courses")
     listed = F.array_compact(F.coalesce("standard.scheme", F.array()))
     # Adding zero turns a negative zero into the ordinary one.
-    comparable = F.transform(listed, lambda grade: grade.withField("cutoff", grade.cutoff + 0.0))
-    standards = (
+    grades = F.transform(listed, lambda grade: grade.withField("cutoff", grade.cutoff + 0.0))
+    return (
         entries(accounts, "Account")
         .unionByName(entries(courses, "Course"))
         .where(F.isnotnull("standard"))
-        .withColumn("grades", F.sort_array(F.array_distinct(comparable)))
         .select(
             "context_type",
             "context_id",
             (F.col("position") + 1).alias("entry_no"),
             F.col("standard.id").alias("standard_id"),
-            F.size("grades").alias("n_grades"),
-            F.to_json("grades").alias("grades"),
+            grades.alias("grades"),
         )
     )
-    stats = [F.count("*").alias("copies"), F.min("standard_id").alias("first_standard_id")]
-    return with_group_stats(standards, ["grades"], stats, ["context_id", "entry_no"]).drop("grades")
 
 
 def _has_standards() -> Column:

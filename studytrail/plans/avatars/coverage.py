@@ -12,13 +12,20 @@ from studytrail.functions.photos import (
     photo_file_name,
 )
 from studytrail.functions.text import ascii_lower
+from studytrail.functions.times import day_of
 from studytrail.operators.enrollments import class_lists
 from studytrail.operators.nulls import drop_null_keys
-from studytrail.operators.responses import existing_photos, found_profiles, roster_students
+from studytrail.operators.ordering import latest_per_key
+from studytrail.operators.responses import (
+    RESPONSE_ORDER,
+    existing_photos,
+    found_profiles,
+    roster_students,
+)
 from studytrail.operators.skew import salted_join
 from studytrail.plans.inputs import read_term_enrollments
 from studytrail.sources.exports import scan_photo_listing, scan_roster
-from studytrail.sources.snapshots import scan_snapshots
+from studytrail.sources.snapshots import scan_snapshot, scan_snapshots
 
 # The extensions under which a missing photo is looked for, best first.
 SUBSTITUTE_EXTENSIONS = ("jpg", "jpeg", "png", "gif")
@@ -105,6 +112,35 @@ def photo_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def api_call_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day and kind how the uploader's calls failed, and how many were never made good.
+
+    A call fails if it times out, is throttled or meets a server error; "not found" is an answer.
+    ``unresolved`` counts the failures that are still the last word on their subject.
+    """
+    status = F.col("http_status")
+    failures = {
+        "timeouts": status.isNull(),
+        "throttled": status == 429,
+        "server_errors": status >= 500,
+    }
+    failure = F.coalesce(*(F.when(happened, name) for name, happened in failures.items()))
+    calls = scan_snapshot(spark, data_dir, "api_responses").select(
+        "kind", "subject", *RESPONSE_ORDER, failure.alias("failure")
+    )
+    per_day = [day_of("fetched_at").alias("call_date"), "kind"]
+    totals = calls.groupBy(*per_day).agg(
+        F.count("*").alias("calls"),
+        *(F.count_if(F.col("failure") == name).alias(name) for name in failures),
+    )
+    unresolved = (
+        latest_per_key(calls, ["kind", "subject"], RESPONSE_ORDER)
+        .groupBy(*per_day)
+        .agg(F.count("failure").alias("unresolved"))
+    )
+    return totals.join(unresolved, ["call_date", "kind"], "left").fillna({"unresolved": 0})
+
+
 def describe_photos(listing: DataFrame, roster: DataFrame) -> DataFrame:
     """Each listed file with its student, its media type, and whether it is of use for an upload."""
     name = F.col("file_name")

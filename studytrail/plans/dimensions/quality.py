@@ -1,6 +1,4 @@
-"""Checks of the raw dumps, their catalog, and the links between the stored tables."""
-
-from functools import reduce
+"""Checks of the raw dumps and of their catalog."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +10,7 @@ from studytrail.operators.ordering import with_sort_rank
 from studytrail.sources.catalog import current_catalog, declared_columns
 from studytrail.sources.scratch import scratch_folder
 from studytrail.sources.sinks import publish_table
-from studytrail.sources.snapshots import scan_snapshot, scan_snapshots
-
-# Each referring column and the table whose id it holds.
-FOREIGN_KEYS = {
-    "pseudonym_dim.user_id": "user_dim",
-    "enrollment_dim.user_id": "user_dim",
-    "requests.user_id": "user_dim",
-    "course_section_dim.course_id": "courses",
-    "enrollment_dim.course_id": "courses",
-    "requests.course_id": "courses",
-    "enrollment_dim.course_section_id": "course_section_dim",
-    "course_section_dim.enrollment_term_id": "enrollment_term_dim",
-    "courses.account_id": "accounts",
-}
+from studytrail.sources.snapshots import scan_snapshot
 
 
 def dump_quarantine(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -157,32 +142,3 @@ def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.isnotnull("change"))
     )
-
-
-def orphan_counts(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
-    """One row that counts how often ``column`` is null or holds no ``id`` of ``targets``."""
-    uses = rows.groupBy(F.col(column).alias("value")).count()
-    resolved = uses.join(targets.select("id"), F.col("value") == F.col("id"), "left")
-    is_orphan = F.isnotnull("value") & F.isnull("id")
-
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
-
-    return resolved.agg(
-        rows_where(F.lit(True)).alias("n_rows"),
-        rows_where(F.isnull("value")).alias("n_null"),
-        rows_where(is_orphan).alias("n_orphan_rows"),
-        F.count_if(is_orphan).alias("n_orphan_ids"),
-    )
-
-
-def dimension_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null and dangling ids in each column that points at another table."""
-    names = sorted({*FOREIGN_KEYS.values(), *(key.split(".")[0] for key in FOREIGN_KEYS)})
-    tables = dict(zip(names, scan_snapshots(spark, data_dir, *names)))
-    audits = []
-    for key, target in FOREIGN_KEYS.items():
-        table, column = key.split(".")
-        counts = orphan_counts(tables[table], column, tables[target])
-        audits.append(counts.select(F.lit(key).alias("reference"), "*"))
-    return reduce(DataFrame.unionByName, audits)

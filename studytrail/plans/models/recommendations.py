@@ -27,6 +27,9 @@ CONTEXT = 4
 SHRINKAGE = 5
 MIN_CONFIDENCE = 0.05
 
+# A history longer than any student's is dealt into strands of about this length, ordered apart.
+_STRAND_LENGTH = 1000
+
 _PAIR = ["user_id", "course_id"]
 
 
@@ -47,12 +50,15 @@ def split_history(enrollments: DataFrame) -> DataFrame:
 
 def learn_rules(history: DataFrame, popularity: DataFrame) -> DataFrame:
     """For each ``course_id``, the ``related`` courses and the ``confidence`` in each."""
-    in_order = Window.partitionBy("user_id").orderBy("enrollment_id")
+    strands = F.ceil(F.count("*") / _STRAND_LENGTH).alias("strands")
+    strand = F.pmod(F.xxhash64("course_id"), "strands")
+    in_order = Window.partitionBy("user_id", strand).orderBy("enrollment_id")
     steps = [step for step in range(-CONTEXT, CONTEXT + 1) if step != 0]
     nearby = F.array(*(F.lead("course_id", step).over(in_order) for step in steps))
     confidence = F.col("count") / (F.col("students") + SHRINKAGE)
     return (
-        history.withColumn("nearby", nearby)
+        with_group_stats(history, ["user_id"], [strands], spread_by=["enrollment_id"])
+        .withColumn("nearby", nearby)
         .select("course_id", F.explode("nearby").alias("related"))
         .where(F.isnotnull("related"))
         .groupBy("course_id", "related")

@@ -5,6 +5,7 @@ counts but can be off; the exact one remembers every request. Both write only th
 touches.
 """
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ from studytrail.sources.scratch import checkpoint, materialize
 from studytrail.sources.sinks import publish_csv
 from studytrail.sources.versioned import KeyedTable, touched_by
 
+log = logging.getLogger(__name__)
+
 REQUESTS = "requests"
 
 _KEY_SCHEMA = "user_id string, course_id string, timestamp_day string"
@@ -114,9 +117,8 @@ def update_request_summary(
     """
     term, year = current_term(term_rows)
     columns = read_catalog(spark, catalog)
-    merged = summary_table(spark, archive).log.version()
     landed = landed_dumps(spark, landing, REQUESTS, through_dump)
-    pending = [dump_seq for dump_seq in landed if merged is None or dump_seq > merged]
+    pending = _unmerged(landed, summary_table(spark, archive))
 
     def count(dump_seq: int) -> tuple[DataFrame, Shape]:
         deliveries, shape = _load_dump(spark, landing, columns, archive, dump_seq)
@@ -159,6 +161,17 @@ def export_archive(spark: SparkSession, archive: str, out: str, term: str, year:
     return Shape("archive", summary.count(), len(summary.columns))
 
 
+def _unmerged(landed: list[int], summary: KeyedTable) -> list[int]:
+    """The dumps that come after the last merged one. The rule has no place for an earlier one."""
+    merged = [commit.version for commit in summary.log.commits()]
+    if not merged:
+        return landed
+    missed = [dump for dump in landed if merged[0] < dump < merged[-1] and dump not in merged]
+    if missed:
+        log.warning("Dumps %s landed after later ones were merged and are not counted", missed)
+    return [dump for dump in landed if dump > merged[-1]]
+
+
 def _load_dump(
     spark: SparkSession, landing: str, catalog: Catalog, archive: str, dump_seq: int
 ) -> tuple[DataFrame, Shape]:

@@ -35,7 +35,7 @@ def course_standards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the profile by which the photo worklist judges each roster student."""
+    """Show the profile that the photo worklist goes by for each roster student."""
     roster, responses = scan_snapshots(spark, data_dir, "roster", "api_responses")
     students = join_roster_profiles(roster, found_profiles(responses))
     return students.withColumn("needs_avatar", needs_avatar(F.col("avatar_url")))

@@ -4,7 +4,7 @@ from studytrail.plans.accounts import listings as account_listings
 from studytrail.plans.accounts import standards, tree
 from studytrail.plans.activity import diagnostics, listings, report
 from studytrail.plans.avatars import coverage, uploads
-from studytrail.plans.dimensions import changes, identities, legacy, quality, refresh
+from studytrail.plans.dimensions import changes, identities, integrity, legacy, quality, refresh
 from studytrail.plans.engagement import classes, courses, users
 from studytrail.plans.estimates import similar_classes, sketches
 from studytrail.plans.models import (
@@ -69,7 +69,8 @@ QUERIES = (
     quality.dump_file_accounting,
     quality.dump_column_profile,
     quality.schema_drift_check,
-    quality.dimension_orphan_audit,
+    integrity.dimension_orphan_audit,
+    integrity.enrollment_anomalies,
     changes.enrollment_snapshot_changes,
     changes.login_snapshot_upsert,
     changes.enrollment_state_history,
@@ -100,11 +101,13 @@ QUERIES = (
     standards.effective_grading_standard,
     standards.grading_standard_adoption,
     standards.grading_scheme_variants,
+    standards.grading_scheme_defects,
     tree.account_tree_paths,
     tree.account_activity_rollup,
     coverage.avatar_coverage_by_course,
     coverage.photo_roster_gaps,
     coverage.photo_near_matches,
+    coverage.api_call_reliability,
     tables.daily_counts_by_dump,
     tables.section_terms,
     tables.course_standards,

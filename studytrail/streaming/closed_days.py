@@ -57,7 +57,7 @@ def stream_closed_day_counts(
     open_requests = VersionedTable(spark, f"{state}/open_requests", _OPEN_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # The open requests are written last, so a replay judges the batch as its first run did.
+        # The open requests are written last, so a replay splits the batch as its first run did.
         if open_requests.version() == batch_id:
             return
         held = open_requests.read()

@@ -69,8 +69,9 @@ DUMP_COLUMNS = {
 }
 
 NAMES = ["Lee, Ann", "lee, ann", " Lee, Ann", 'Ro"e', '"Q"', "a\tb", "a\\", "", "NA", "Ａ", "𠃃"]
-SIS_IDS = ["U1", "u1", " U1 ", "007", "7", "9", "10", " ", "", "É", "é", 'a,"b', "a\nb", "#1", "x.y"]
-SIS_IDS += [f"U{number}" for number in range(2, 40)]
+SIS_IDS = ["U1", "u1", " U1 ", "007", "7", "9", "10", " ", "", "É", "é", 'a,"b', "a\nb"]
+SIS_IDS += ["#1", "x.y", *(f"U{number}" for number in range(2, 40))]
+TOOLS = ["pages", "Pages", "quizzes", "discussions", "", "𠃃", "Ａ"]
 URLS = ["/c/1/2/x3?q=/4", "/c/1#f?x", "12/", "/c/٣", "/c/5\n", "", "?", "NA", '"/a\tb"', "//7"]
 FIELDS_BY_TYPE = {
     "int": ["030", "30", "+30", "-0", "9223372036854775807", "9223372036854775808", " 1", "1.0"],
@@ -161,7 +162,7 @@ class AwkwardTables:
             "course_id": self.skewed_id(9),
             "session_id": self.pick(["s", "S", "", "t", "u", "v", "w", "x"]),
             "url": self.pick(URLS),
-            "controller": self.pick(["pages", "Pages", "quizzes", "discussions", "", "𠃃", "Ａ"], 0.2),
+            "controller": self.pick(TOOLS, 0.2),
             "http_method": self.pick(["GET", "get", "POST", "PUT"]),
             "http_status": self.pick([200, 200, 399, 400, 499, 500, 599, 600]),
             "user_agent": self.pick(["a", ""], 0.3),
@@ -323,7 +324,9 @@ class AwkwardTables:
             answers = [{"id": 2**53 + 1}, {"id": None}, {"id": "007"}, {"ID": 1}, {"e": {"id": 1}}]
             return json.dumps(self.random.choice(answers))
         names = [f"{sis_id}.jpg" for sis_id in SIS_IDS[2 * int(subject) :][:3]]
-        options = [{"display_name": self.pick(names), "token": self.pick("tuv", 0.2)} for _ in names]
+        options = [
+            {"display_name": self.pick(names), "token": self.pick("tuv", 0.2)} for _ in names
+        ]
         return json.dumps(self.random.choice([options, [1, None, *options, {}], options[0]]))
 
     def api_responses(self) -> list[dict]:

@@ -1,4 +1,4 @@
-"""Refreshing snapshots and tracking their changes. The corrupted lines are made up for the tests."""
+"""Refreshing snapshots and tracking their changes. Corrupted lines are made up for the tests."""
 
 import pytest
 

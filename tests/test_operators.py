@@ -84,7 +84,9 @@ def test_walks_end_at_roots_gaps_and_cycles(spark):
         path = [node]
         while (parent := parents[path[-1]]) in parents and parent not in path:
             path.append(parent)
-        return node, path, "rooted" if parent is None else "cyclic" if parent in path else "orphaned"
+        if parent is None:
+            return node, path, "rooted"
+        return node, path, "cyclic" if parent in path else "orphaned"
 
     accounts = spark.createDataFrame(list(parents.items()), "id long, parent_account_id long")
     assert_same_rows(upward_paths(accounts), map(walk, parents))

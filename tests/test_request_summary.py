@@ -103,6 +103,12 @@ def test_missed_dumps_are_merged_in_order(run, archived):
     assert_same_rows(archived(), summary(2, 1, 0, 3, 2))
 
 
+def test_a_dump_that_lands_out_of_order_is_reported(run, caplog):
+    run(update_request_summary, 1, 3)
+    assert run(update_request_summary, 2) == [Shape("archive", 5, 4)]
+    assert "Dumps [2] landed after later ones" in caplog.text
+
+
 def test_an_unreadable_archive_is_not_taken_for_an_empty_one(run, tmp_path):
     (tmp_path / "archive").write_text("made up for the test: not an archive")
     with pytest.raises(ValueError, match="not a request archive"):
@@ -132,7 +138,7 @@ def test_an_archive_stays_with_its_rule(run, order):
         run(other, 2)
 
 
-def test_any_later_run_repairs_the_exact_summary(spark, run, archived, tmp_path, stop_before_commit):
+def test_any_later_run_repairs_the_exact_counts(spark, run, archived, tmp_path, stop_before_commit):
     run(update_request_summary_exact, 2)
     with stop_before_commit("counts"):
         run(update_request_summary_exact, 1, dump_seq=1)

@@ -49,7 +49,8 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path):
     ]
     expected = {}
     for version, changes in enumerate(steps):
-        table.upsert(spark.createDataFrame(changes, f"key string, n int, {DELETED} boolean"), version)
+        rows = spark.createDataFrame(changes, f"key string, n int, {DELETED} boolean")
+        table.upsert(rows, version)
         for key, n, is_deleted in changes:
             expected[key] = n
             if is_deleted:
