@@ -56,6 +56,11 @@ _NEXT_FIELD = rf"\G({_FIELD})\t"
 _WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:\t(?:{_FIELD}))*+\z"
 
 
+def without_line_end(text: Column) -> Column:
+    """A line that was cut at its line feed, without the carriage return of a CRLF file."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def normalize_nulls(text: Column, extra_nulls: Sequence[str] = EXTRA_NULLS) -> Column:
     """Null for a null marker, otherwise the text as it stands."""
     return F.when(~text.isin(NULL_MARKER, *extra_nulls), text)

@@ -22,15 +22,18 @@ Catalog = Mapping[str, Sequence[DumpColumn]]
 def check_lines(
     lines: DataFrame, catalog: Catalog, extra_nulls: Sequence[str] = EXTRA_NULLS
 ) -> DataFrame:
-    """Take the ``raw_line`` of each row apart and check it against its ``table_name``.
-
-    Blank lines are dropped. The others gain ``fields``, ``is_short``, a ``reason`` that is null
-    for a good row, and for the reason ``bad_value`` the ``column_name`` of the first misfit.
-    """
+    """Take each ``raw_line`` that isn't blank apart into ``fields``, and ``check_records``."""
     # Exploding a list of one stops Spark from copying the split into each later filter.
     split = F.explode(F.array(split_fields(F.col("raw_line"), extra_nulls)))
-    records = lines.where(F.col("raw_line") != "").withColumn("fields", split)
+    return check_records(lines.where(F.col("raw_line") != "").withColumn("fields", split), catalog)
+
 
+def check_records(records: DataFrame, catalog: Catalog) -> DataFrame:
+    """Check the ``fields`` of each record against the columns of its ``table_name``.
+
+    Adds ``is_short``, a ``reason`` that is null for a good row, and for the reason ``bad_value``
+    the ``column_name`` of the first misfit.
+    """
     table = F.col("table_name")
     width, misfit = F.lit(None).cast("int"), F.lit(None).cast("string")
     for name, columns in catalog.items():

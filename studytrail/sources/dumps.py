@@ -10,13 +10,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studytrail.functions.dump_format import EXTRA_NULLS
+from studytrail.functions.dump_format import EXTRA_NULLS, normalize_nulls, without_line_end
 from studytrail.operators.decoding import (
     Catalog,
     DumpColumn,
     apply_schema,
     bad_lines,
     check_lines,
+    check_records,
     good_lines,
 )
 from studytrail.sources import files
@@ -90,7 +91,7 @@ def scan_numbered_lines(spark: SparkSession, landing: str, tables: Sequence[str]
         line_no.alias("line_no"),
         "table_name",
         "dump_seq",
-        F.col("value").alias("raw_line"),
+        without_line_end(F.col("value")).alias("raw_line"),
     )
 
 
@@ -101,10 +102,20 @@ def scan_tsv(
     strict: bool = False,
     overrides: Mapping[str, str] | None = None,
     extra_nulls: Sequence[str] = EXTRA_NULLS,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """The typed rows of files in the dump format. A bad line is skipped, or fails if ``strict``."""
-    lines = _scan_lines(spark, path).withColumn("table_name", F.lit(path))
-    checked = check_lines(lines, {path: columns}, extra_nulls)
+    """The typed rows of files in the dump format. A bad line is skipped, or fails if ``strict``.
+
+    With ``multi_line``, quoted fields may hold line breaks. Files then can't be split, and broken
+    quoting is read past instead of being found.
+    """
+    table = F.lit(path).alias("table_name")
+    if multi_line:
+        records = _scan_multi_line_records(spark, path, len(columns), extra_nulls)
+        checked = check_records(records.select("*", table), {path: columns})
+    else:
+        lines = _scan_lines(spark, path)
+        checked = check_lines(lines.select("*", table), {path: columns}, extra_nulls)
     return apply_schema(good_lines(checked, strict), columns, overrides)
 
 
@@ -138,4 +149,18 @@ def quarantine_dump(checked: DataFrame, quarantine: str, table: str, dump_seq: i
 
 def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path, lineSep="\n")
-    return text.select("_metadata.file_name", F.col("value").alias("raw_line"))
+    return text.select("_metadata.file_name", without_line_end(F.col("value")).alias("raw_line"))
+
+
+def _scan_multi_line_records(
+    spark: SparkSession, path: str, width: int, extra_nulls: Sequence[str]
+) -> DataFrame:
+    # One column more than declared shows up the records that have too many fields.
+    *declared, surplus = names = [f"field_{position}" for position in range(width + 1)]
+    schema = ", ".join(f"{name} string" for name in names)
+    records = spark.read.csv(path, schema, sep="\t", escape='"', multiLine=True)
+    fields = F.concat(
+        F.array(*(normalize_nulls(F.col(name), extra_nulls) for name in declared)),
+        F.array_compact(F.array(surplus)),
+    )
+    return records.select("_metadata.file_name", fields.alias("fields"))

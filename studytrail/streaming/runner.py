@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from studytrail.functions.dump_format import without_line_end
 from studytrail.sources.dumps import table_folder
 from studytrail.sources.exports import ENTITY_SCHEMAS
 
@@ -38,7 +39,7 @@ def stream_dump_lines(
         "_metadata.file_name",
         F.lit(table).alias("table_name"),
         "dump_seq",
-        F.col("value").alias("raw_line"),
+        without_line_end(F.col("value")).alias("raw_line"),
     )
 
 

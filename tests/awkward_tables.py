@@ -243,7 +243,8 @@ class AwkwardTables:
     def line(self, table: str, row: dict) -> str | None:
         columns = (column.split(":") for column in DUMP_COLUMNS[table].split())
         fields = [self.field(row.get(name), kind) for name, kind in columns]
-        whole = "\t".join(fields)
+        # A line can't hold a line feed, but it can hold a carriage return, also at its end.
+        whole = "\t".join(fields).replace("\nb", "\r")
         damaged = ["", None, "\t".join(fields[:2]), whole + "\t", '"' + whole, '"a"b\t' + whole]
         return self.random.choice(damaged) if self.random.random() < 0.08 else whole
 

@@ -88,6 +88,17 @@ def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     assert_same_rows(rows, [('x"\t' * 200_000, 1, None, None)])
 
 
+def test_windows_line_ends_are_not_part_of_the_last_field(spark, tmp_path):
+    rows = load(spark, tmp_path, "a\rb\t1\r", "\r", '"c"\r')
+    assert_same_rows(rows.select("id", "seats"), [("a\rb", 1), ("c", None)])
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    lines = ['"a', '""b"""\t1', "NA\t2", "c\tjunk", "d\t\t\t\tsurplus"]
+    rows = load(spark, tmp_path, *lines, multi_line=True)
+    assert_same_rows(rows.select("id", "seats"), [('a\n"b"', 1), (None, 2)])
+
+
 def test_null_markers_and_types_can_be_chosen(spark, tmp_path):
     assert load(spark, tmp_path, "NA", extra_nulls=()).first().id == "NA"
     assert load(spark, tmp_path, "1.50", overrides={"id": "double"}).first().id == 1.5
