@@ -1,8 +1,8 @@
 """Scores how unlike a person each user looks, to keep scripts and shared accounts out of reports.
 
-Each signal is measured per user and placed on a scale from what people do to what only a script or
-a crowd does. The score is the chance that at least one signal is right, were they independent. The
-text of a user agent is never interpreted, since a script can send any.
+Each signal is measured per user and turned into evidence from 0 to 1, by how it compares with the
+most that a person plausibly reaches. The score is the chance that at least one signal is right,
+were they independent. The text of a user agent is never interpreted, since a script can send any.
 """
 
 import operator
@@ -17,14 +17,16 @@ from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import dedupe_requests
 from studytrail.plans.inputs import read_requests
 
-# For each signal, the value up to which it is no evidence and the value at which it is proof.
-SIGNAL_SCALES = {
-    "peak_per_minute": (12, 40),
-    "busiest_day_hours": (14, 22),
-    "sessionless_share": (0.3, 0.9),
-    "peak_addresses_per_hour": (3, 8),
-    "peak_clients_per_hour": (3, 8),
+# For each signal, the value at which a person and a script or a crowd are equally likely.
+SIGNAL_LIMITS = {
+    "peak_per_minute": 26,
+    "busiest_day_hours": 18,
+    "sessionless_share": 0.6,
+    "peak_addresses_per_hour": 5.5,
+    "peak_clients_per_hour": 5.5,
 }
+# The odds against a person grow with this power of a signal's value over its limit.
+STEEPNESS = 6
 UNUSUAL_SCORE = 0.5
 
 # A share is taken over this many requests more than there are, so that a handful proves nothing.
@@ -61,16 +63,12 @@ def client_signals(requests: DataFrame) -> DataFrame:
 
 
 def score_signals(signals: DataFrame) -> DataFrame:
-    """Add the ``score`` from 0 to 1, the ``main_signal`` if there is any, and ``unusual``."""
-    evidence = {
-        name: F.least(F.greatest((F.col(name) - usual) / (proof - usual), F.lit(0.0)), F.lit(1.0))
-        for name, (usual, proof) in SIGNAL_SCALES.items()
-    }
-    score = 1 - reduce(operator.mul, (1 - weight for weight in evidence.values()))
-    strongest = F.greatest(*evidence.values())
-    main_signal = F.coalesce(
-        *(F.when((weight > 0) & (weight == strongest), name) for name, weight in evidence.items())
-    )
+    """Add the ``score`` from 0 to 1, the strongest signal as ``main_signal``, and ``unusual``."""
+    ratios = {name: F.col(name) / limit for name, limit in SIGNAL_LIMITS.items()}
+    is_person = (1 / (1 + F.pow(ratio, STEEPNESS)) for ratio in ratios.values())
+    score = 1 - reduce(operator.mul, is_person)
+    strongest = F.greatest(*ratios.values())
+    main_signal = F.coalesce(*(F.when(ratio == strongest, name) for name, ratio in ratios.items()))
     return signals.withColumns(
         {"score": score, "main_signal": main_signal, "unusual": score >= UNUSUAL_SCORE}
     )
