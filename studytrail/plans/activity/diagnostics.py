@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.defaults import CURRENT_TERM
-from studytrail.functions.times import latest_login
 from studytrail.operators.enrollments import (
+    DETAIL_COLUMNS,
     filter_active,
     filter_students,
     filter_term,
@@ -18,7 +18,6 @@ from studytrail.operators.enrollments import (
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.shapes import stage_shapes
 from studytrail.operators.skew import salted_join, with_group_stats
-from studytrail.plans.activity.listings import enrollment_detail
 from studytrail.plans.activity.report import user_activity
 from studytrail.plans.inputs import read_dimensions
 from studytrail.sources.scratch import checkpoint
@@ -35,21 +34,31 @@ def activity_stage_counts(
     dimensions = read_dimensions(spark, data_dir)
     active = filter_active(dimensions.enrollments)
     section_terms = join_section_terms(dimensions.sections, dimensions.terms)
-    students = filter_term(filter_students(enrollment_detail(dimensions)), term)
-    login_at = latest_login(F.col("current_login_at"), F.col("last_login_at"))
-    return stage_shapes(
+    enrollment_sections = join_enrollment_sections(active, section_terms)
+    user_logins = join_user_logins(dimensions.users, dimensions.logins)
+    shapes = stage_shapes(
         {
             "users": dimensions.users,
             "logins": dimensions.logins,
             "terms": dimensions.terms,
             "sections": dimensions.sections,
             "active_enrollments": active,
-            "user_logins": join_user_logins(dimensions.users, dimensions.logins),
+            "user_logins": user_logins,
             "section_terms": section_terms,
-            "enrollment_sections": join_enrollment_sections(active, section_terms),
-            "term_students": students.withColumn("login_at", login_at),
+            "enrollment_sections": enrollment_sections,
         }
     )
+    # The last join multiplies each user's enrollments by their logins, so its size is worked out
+    # from the two counts. Its columns are those of the detail, and the later login time.
+    students = filter_term(filter_students(enrollment_sections), term)
+    enrollments = students.groupBy("user_id").agg(F.count("*").alias("enrollments"))
+    logins = user_logins.groupBy("user_id").agg(F.count("*").alias("logins"))
+    joined_rows = F.sum(F.col("enrollments") * F.coalesce("logins", F.lit(1)))
+    return shapes.union(
+        enrollments.join(logins, "user_id", "left").agg(
+            F.lit("term_students"), F.zeroifnull(joined_rows), F.lit(len(DETAIL_COLUMNS) + 1)
+        )
+    )
 
 
 def namesake_collisions(

@@ -44,6 +44,8 @@ def landed_dumps(
 ) -> list[int]:
     """The numbers of a table's dumps in ascending order, optionally only up to one of them."""
     names = files.list_names(spark, table_folder(landing, table))
+    if not names and not files.exists(spark, landing):
+        raise FileNotFoundError(f"there is no landing folder {landing}")
     dumps = (int(n.removeprefix(_DUMP_PREFIX)) for n in names if n.startswith(_DUMP_PREFIX))
     return sorted(dump for dump in dumps if through_dump is None or dump <= through_dump)
 

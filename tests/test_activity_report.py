@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from studytrail.plans.activity.diagnostics import activity_stage_counts
 from studytrail.plans.activity.listings import enrollment_detail_sorted, user_logins_sorted
 from studytrail.plans.activity.report import (
     activity_report,
@@ -105,6 +106,17 @@ def test_repeated_input_rows_change_nothing(spark, campus):
     assert_same_rows(activity_report(doubled), FALL_REPORT)
 
 
+def test_many_enrollments_and_logins_of_one_user_are_not_multiplied_out(spark, tmp_path):
+    many = {
+        name: [CAMPUS[name][0] | {"id": number} for number in range(200_000)]
+        for name in ("enrollment_dim", "pseudonym_dim")
+    }
+    data_dir = write_tables(tmp_path, **CAMPUS | many)
+    report = student_last_activity(spark, data_dir)
+    assert_same_rows(report, [("Lee, Ann", "P001", sept(8), sept(10), sept(5))])
+    assert ("term_students", 200_000**2, 19) in activity_stage_counts(spark, data_dir).collect()
+
+
 def test_filters_reach_the_scans(spark, campus, capsys):
     activity_report(read_dimensions(spark, campus)).explain("formatted")
     plan = capsys.readouterr().out

@@ -79,6 +79,11 @@ def test_a_catalog_without_a_kept_column_fails_before_any_write(tmp_path, refres
     assert not (tmp_path / "out").exists()
 
 
+def test_a_missing_landing_folder_is_not_taken_for_an_empty_one(refresh):
+    with pytest.raises(FileNotFoundError, match="no landing folder"):
+        refresh({})
+
+
 def numbered(table, dumps):
     return [
         {
