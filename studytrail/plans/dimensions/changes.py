@@ -15,7 +15,7 @@ from studytrail.operators.dimensions import KEPT_COLUMNS, ids_as_text, project_d
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import latest_per_key
 from studytrail.sources.catalog import current_catalog
-from studytrail.sources.dumps import quarantine_dump
+from studytrail.sources.dumps import QUARANTINE, quarantine_dump
 from studytrail.sources.scratch import scratch_folder
 from studytrail.sources.sinks import publish_table
 from studytrail.sources.snapshots import scan_snapshots
@@ -141,7 +141,7 @@ def login_snapshot_upsert(
     """Keep a table of every login ever seen, flagging those that have left the source."""
     out = out or scratch_folder(spark, "logins")
     logins = VersionedTable(spark, f"{out}/all_logins")
-    upsert_dumps(logins, *_read_dimension(spark, data_dir, "pseudonym_dim"), f"{out}/quarantine")
+    upsert_dumps(logins, *_read_dimension(spark, data_dir, "pseudonym_dim"), f"{out}/{QUARANTINE}")
     return logins.read()
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studytrail.plans.request_log.summary import SUMMARY_SCHEMA, summary_table
 from studytrail.sources.feather import import_feather
 from studytrail.sources.sinks import publish_table
+from studytrail.sources.snapshots import plain_table
 
 
 def import_feather_archive(
@@ -15,7 +16,7 @@ def import_feather_archive(
     ``schema`` is in DDL form. Importing again replaces the table, and a file that doesn't fit
     fails the job before anything is replaced.
     """
-    return publish_table(import_feather(spark, source, schema), f"{out}/{table}.parquet")
+    return publish_table(import_feather(spark, source, schema), plain_table(out, table))
 
 
 def import_request_archive(

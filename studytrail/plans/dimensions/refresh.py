@@ -8,25 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.times import format_time
-from studytrail.operators.decoding import apply_schema, check_table, good_lines
 from studytrail.operators.dimensions import KEPT_COLUMNS, project_dimension, require_kept_columns
 from studytrail.operators.shapes import Shape
 from studytrail.plans.activity.report import student_last_activity
 from studytrail.session import run_concurrently
 from studytrail.sources.catalog import read_catalog
-from studytrail.sources.dumps import (
-    landed_dumps,
-    quarantine_dump,
-    scan_dump_lines,
-    scan_numbered_lines,
-)
-from studytrail.sources.sinks import publish_table
+from studytrail.sources.dumps import QUARANTINE, LandedDump, landed_dumps
 from studytrail.sources.snapshots import snapshot_table, write_unless_empty
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "quarantine"
-
 _DESCRIPTION_SCHEMA = (
     "table_name string, column_name string, snapshot_dump_seq int, n_rows bigint, n_null bigint, "
     "min_value string, max_value string"
@@ -48,9 +39,9 @@ def refresh_dimensions(
     require_kept_columns(columns)
 
     def load(table: str, dump_seq: int) -> int:
-        checked = check_table(scan_dump_lines(spark, landing, table, dump_seq), columns, table)
-        n_rows = quarantine_dump(checked, f"{out}/{QUARANTINE}", table, dump_seq)
-        rows = project_dimension(apply_schema(good_lines(checked), columns[table]), table)
+        dump = LandedDump(spark, landing, columns, table, dump_seq)
+        n_rows = dump.quarantine(f"{out}/{QUARANTINE}")
+        rows = project_dimension(dump.rows(), table)
         if not write_unless_empty(rows, out, table, dump_seq, n_rows):
             log.warning("Dump %d of %s has no good rows", dump_seq, table)
         return n_rows
@@ -87,12 +78,6 @@ def nightly_refresh_and_report(
     return student_last_activity(spark, snapshots, term=term, run_date=run_date, out=out)
 
 
-def archive_dump_lines(spark: SparkSession, landing: str, out: str) -> DataFrame:
-    """Store the landed dimension dumps line by line, for the quality checks and change tracking."""
-    lines = scan_numbered_lines(spark, landing, list(KEPT_COLUMNS))
-    return publish_table(lines, f"{out}/dump_lines.parquet", ["table_name", "dump_seq"])
-
-
 def describe_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
     """Show for each column of the refreshed snapshots its dump, nulls and range of values."""
 

@@ -10,7 +10,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studytrail.operators.decoding import Catalog, apply_schema, check_table, good_lines
+from studytrail.operators.decoding import Catalog
 from studytrail.operators.dimensions import ids_as_text
 from studytrail.operators.ordering import sort_by_group_keys
 from studytrail.operators.request_log import (
@@ -25,13 +25,7 @@ from studytrail.operators.shapes import Shape
 from studytrail.session import run_concurrently
 from studytrail.sources import files
 from studytrail.sources.catalog import read_catalog
-from studytrail.sources.dumps import (
-    counting_lines,
-    landed_dumps,
-    newest_dump,
-    quarantine_dump,
-    scan_dump_lines,
-)
+from studytrail.sources.dumps import QUARANTINE, LandedDump, landed_dumps, newest_dump
 from studytrail.sources.ledger import Ledger
 from studytrail.sources.scratch import checkpoint, materialize
 from studytrail.sources.sinks import publish_csv
@@ -45,13 +39,13 @@ _KEY_SCHEMA = "user_id string, course_id string, timestamp_day string"
 SUMMARY_SCHEMA = f"{_KEY_SCHEMA}, requests bigint"
 _COUNTED_SCHEMA = f"{_KEY_SCHEMA}, has_id boolean, {FINGERPRINT_SCHEMA}"
 
-# The folders inside an archive.
-_COUNTS, _COUNTED, _QUARANTINE = "counts", "counted", "quarantine"
+# The tables inside an archive.
+_COUNTS, _COUNTED = "counts", "counted"
 
 
 def summary_table(spark: SparkSession, archive: str) -> KeyedTable:
     """The counts in an archive. Fails if the location holds anything but an archive."""
-    foreign = set(files.list_names(spark, archive)) - {_COUNTS, _COUNTED, _QUARANTINE}
+    foreign = set(files.list_names(spark, archive)) - {_COUNTS, _COUNTED, QUARANTINE}
     if foreign:
         raise ValueError(f"{archive} is not a request archive: it holds {min(foreign)}")
     keys = ["timestamp_day", "user_id", "course_id"]
@@ -175,17 +169,9 @@ def _unmerged(landed: list[int], summary: KeyedTable) -> list[int]:
 def _load_dump(
     spark: SparkSession, landing: str, catalog: Catalog, archive: str, dump_seq: int
 ) -> tuple[DataFrame, Shape]:
-    """A dump's summary deliveries and its size. Its bad lines are quarantined.
-
-    Lines are counted on their way through, so a clean dump is decoded only once.
-    """
-    checked = check_table(scan_dump_lines(spark, landing, REQUESTS, dump_seq), catalog, REQUESTS)
-    watched, counts = counting_lines(checked)
-    requests = apply_schema(good_lines(watched), catalog[REQUESTS])
-    deliveries = materialize(summary_deliveries(requests))
-    if counts.get["bad"]:
-        quarantine_dump(checked, f"{archive}/{_QUARANTINE}", REQUESTS, dump_seq)
-    return deliveries, Shape(f"dump {dump_seq}", counts.get["good"], len(requests.columns))
+    """A dump's summary deliveries and its size. Its bad lines are quarantined."""
+    dump = LandedDump(spark, landing, catalog, REQUESTS, dump_seq)
+    return dump.load(lambda rows: materialize(summary_deliveries(rows)), f"{archive}/{QUARANTINE}")
 
 
 def _count_new(deliveries: DataFrame, archive: str) -> None:

@@ -1,5 +1,6 @@
 """Everything that can be run by name."""
 
+from studytrail.plans import ingest
 from studytrail.plans.accounts import listings as account_listings
 from studytrail.plans.accounts import standards, tree
 from studytrail.plans.activity import diagnostics, listings, report
@@ -33,7 +34,10 @@ JOBS = (
     refresh.refresh_dimensions,
     refresh.nightly_refresh_and_report,
     refresh.describe_snapshots,
-    refresh.archive_dump_lines,
+    ingest.store_request_dumps,
+    ingest.store_dump_lines,
+    ingest.store_catalog,
+    ingest.store_export,
     legacy.import_feather_archive,
     legacy.import_request_archive,
     summary.update_request_summary,

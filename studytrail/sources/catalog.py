@@ -35,9 +35,14 @@ def declared_columns(documents: DataFrame) -> DataFrame:
     )
 
 
+def scan_catalog_document(spark: SparkSession, path: str) -> DataFrame:
+    """A landed catalog document as one row of ``schema_json``."""
+    return spark.read.text(path, wholetext=True).toDF("schema_json")
+
+
 def scan_schema_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The columns declared in a landed catalog document."""
-    return declared_columns(spark.read.text(path, wholetext=True).toDF("schema_json"))
+    return declared_columns(scan_catalog_document(spark, path))
 
 
 def read_catalog(spark: SparkSession, path: str) -> Catalog:

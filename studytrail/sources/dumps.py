@@ -5,7 +5,8 @@ it is complete. Files may be compressed, but Spark can't split gzip, so land man
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,14 +19,21 @@ from studytrail.operators.decoding import (
     bad_lines,
     check_lines,
     check_records,
+    check_table,
     good_lines,
 )
+from studytrail.operators.shapes import Shape
 from studytrail.sources import files
 from studytrail.sources.scratch import materialize
 from studytrail.sources.sinks import publish_table
 
 log = logging.getLogger(__name__)
 
+Written = TypeVar("Written")
+
+# The folder for bad lines within a job's output.
+QUARANTINE = "quarantine"
+
 _DUMP_PREFIX = "dump_seq="
 
 
@@ -58,10 +66,37 @@ def newest_dump(spark: SparkSession, landing: str, table: str) -> int:
     return dumps[-1]
 
 
-def scan_dump_lines(spark: SparkSession, landing: str, table: str, dump_seq: int) -> DataFrame:
-    """The raw lines of one dump. No other dump's files are listed or read."""
-    lines = _scan_lines(spark, dump_folder(landing, table, dump_seq))
-    return lines.withColumns({"table_name": F.lit(table), "dump_seq": F.lit(dump_seq)})
+class LandedDump:
+    """One dump of a table. No other dump's files are listed or read."""
+
+    def __init__(
+        self, spark: SparkSession, landing: str, catalog: Catalog, table: str, dump_seq: int
+    ):
+        self.table = table
+        self.dump_seq = dump_seq
+        lines = _scan_lines(spark, dump_folder(landing, table, dump_seq))
+        self._checked = check_table(lines.withColumn("table_name", F.lit(table)), catalog, table)
+        self._columns = catalog[table]
+
+    def rows(self) -> DataFrame:
+        """The good rows, named and typed."""
+        return apply_schema(good_lines(self._checked), self._columns)
+
+    def quarantine(self, folder: str) -> int:
+        """Keep the bad lines in a quarantine folder, and count the good ones."""
+        return quarantine_dump(self._checked, folder, self.table, self.dump_seq)
+
+    def load(self, write: Callable[[DataFrame], Written], quarantine: str) -> tuple[Written, Shape]:
+        """Have ``write`` store the good rows, then quarantine the bad lines if there are any.
+
+        Lines are counted on their way through, so a clean dump is decoded only once. ``write``
+        must not shuffle, because Spark loses the counts of a stage that turns out to be empty.
+        """
+        watched, counts = _counting(self._checked)
+        written = write(apply_schema(good_lines(watched), self._columns))
+        if counts.get["bad"]:
+            self.quarantine(quarantine)
+        return written, Shape(f"dump {self.dump_seq}", counts.get["good"], len(self._columns))
 
 
 def scan_numbered_lines(spark: SparkSession, landing: str, tables: Sequence[str]) -> DataFrame:
@@ -129,19 +164,9 @@ def scan_latest_dump(
     return scan_tsv(spark, folder, catalog[table], strict)
 
 
-def counting_lines(checked: DataFrame) -> tuple[DataFrame, Observation]:
-    """The same lines, and their ``good`` and ``bad`` counts once a job has run over them.
-
-    That job must not shuffle: Spark loses the counts of a stage that turns out to be empty.
-    """
-    counts = Observation()
-    good, bad = F.count_if(F.isnull("reason")).alias("good"), F.count("reason").alias("bad")
-    return checked.observe(counts, good, bad), counts
-
-
 def quarantine_dump(checked: DataFrame, quarantine: str, table: str, dump_seq: int) -> int:
     """Keep a dump's bad lines, in place of those kept for it before, and count its good ones."""
-    checked, counts = counting_lines(checked)
+    checked, counts = _counting(checked)
     bad = bad_lines(checked).drop("table_name", "dump_seq")
     publish_table(bad, dump_folder(quarantine, table, dump_seq))
     if counts.get["bad"]:
@@ -149,6 +174,12 @@ def quarantine_dump(checked: DataFrame, quarantine: str, table: str, dump_seq: i
     return counts.get["good"]
 
 
+def _counting(checked: DataFrame) -> tuple[DataFrame, Observation]:
+    counts = Observation()
+    good, bad = F.count_if(F.isnull("reason")).alias("good"), F.count("reason").alias("bad")
+    return checked.observe(counts, good, bad), counts
+
+
 def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path, lineSep="\n")
     return text.select("_metadata.file_name", without_line_end(F.col("value")).alias("raw_line"))

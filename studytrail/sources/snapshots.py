@@ -11,16 +11,21 @@ from studytrail.sources.versioned import VersionedTable
 
 
 def snapshot_table(spark: SparkSession, root: str, table: str) -> VersionedTable:
-    """The versions of a snapshot, numbered by the dump that each came from."""
+    """The versions of a table. Those of a snapshot are numbered by the dump that each came from."""
     return VersionedTable(spark, f"{root}/{table}")
 
 
+def plain_table(root: str, table: str) -> str:
+    """Where a table without versions lies."""
+    return f"{root}/{table}.parquet"
+
+
 def scan_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A stored table with the columns that its files have, so that a missing one is an error."""
     versions = snapshot_table(spark, root, table)
     if versions.version() is not None:
         return versions.read()
-    return spark.read.parquet(f"{root}/{table}.parquet")
+    return spark.read.parquet(plain_table(root, table))
 
 
 def scan_snapshots(spark: SparkSession, root: str, *tables: str) -> list[DataFrame]:

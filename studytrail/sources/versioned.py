@@ -16,12 +16,13 @@ from pyspark.sql.types import StructType
 
 from studytrail.sources import files
 
+FULL, ADDED = "full", "added"
+
 # An upserted row that is true in this column removes its key.
 DELETED = "_deleted"
 
 _COMMITS = "_commits"
 _VERSION = "_version"
-_FULL, _ADDED = "full", "added"
 
 _MAX_LISTED_VALUES = 1000
 
@@ -92,9 +93,9 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` to the table."""
-        self.commit(self.prepare(rows, version, _ADDED))
+        self.commit(self.prepare(rows, version, ADDED))
 
-    def prepare(self, rows: DataFrame, version: int, kind: str = _FULL) -> Commit:
+    def prepare(self, rows: DataFrame, version: int, kind: str = FULL) -> Commit:
         """Write ``rows`` without showing them to readers; ``commit`` does that."""
         if self.has_reached(version):
             raise ValueError(f"{self.path} already has version {version} or a later one")
@@ -110,7 +111,7 @@ class VersionedTable:
     def live_commits(self) -> list[Commit]:
         """The last full write and everything added since."""
         commits = self.commits()
-        start = max((at for at, commit in enumerate(commits) if commit.kind == _FULL), default=0)
+        start = max((at for at, commit in enumerate(commits) if commit.kind == FULL), default=0)
         return commits[start:]
 
     def unused_folders(self) -> list[str]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.dump_format import NULL_MARKER, split_fields
 from studytrail.operators.decoding import DumpColumn, check_lines
-from studytrail.plans.dimensions.refresh import archive_dump_lines
+from studytrail.plans.ingest import store_dump_lines
 from studytrail.session import session_settings
 from studytrail.sources.catalog import read_catalog
 from studytrail.sources.dumps import scan_latest_dump, scan_tsv
@@ -131,7 +131,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     packed = landing / "table_name=role_dim" / "dump_seq=1" / "packed.tsv.gz"
     packed.write_bytes(gzip.compress(b"first\nsecond\n"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        stored = archive_dump_lines(spark, str(landing), str(tmp_path))
+        stored = store_dump_lines(spark, str(landing), str(tmp_path))
     expected = [("part-000.tsv", number, line) for number, line in enumerate(lines, 1)]
     expected += [("packed.tsv.gz", 1, "first"), ("packed.tsv.gz", 2, "second")]
     assert_same_rows(stored.select("file_name", "line_no", "raw_line"), expected)
