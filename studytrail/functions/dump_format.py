@@ -52,13 +52,22 @@ LOADED_TYPES = {
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^\t]*+'
-_NEXT_FIELD = rf"\G({_FIELD})\t"
 _WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:\t(?:{_FIELD}))*+\z"
+_FIELD_AND_TAB = rf"\G({_FIELD})\t"
+
+# Stands between fields while quotes are removed. No line can hold its line feed.
+_BORDER = "\n\N{OBJECT REPLACEMENT CHARACTER}"
+
+# In a quoted field, the text from the opening quote or from the previous match up to the next
+# quote, and that quote's twin if it is doubled.
+_QUOTED_PIECE = rf'(?:(?<=\A|{_BORDER})"|\G(?<=")(?!{_BORDER}))([^"]*+)"("?)'
 
 
 def without_line_end(text: Column) -> Column:
     """A line that was cut at its line feed, without the carriage return of a CRLF file."""
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    # Cutting bytes spares counting the line's characters.
+    shortened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    return F.when(text.endswith("\r"), shortened).otherwise(text)
 
 
 def normalize_nulls(text: Column, extra_nulls: Sequence[str] = EXTRA_NULLS) -> Column:
@@ -66,13 +75,16 @@ def normalize_nulls(text: Column, extra_nulls: Sequence[str] = EXTRA_NULLS) -> C
     return F.when(~text.isin(NULL_MARKER, *extra_nulls), text)
 
 
-def split_fields(line: Column, extra_nulls: Sequence[str] = EXTRA_NULLS) -> Column:
-    """A line's fields, unquoted and with null markers resolved; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(_NEXT_FIELD))
-    fields = F.when(~line.contains('"'), F.split(line, "\t")).when(
-        line.rlike(_WELL_QUOTED_LINE), F.transform(quoted_fields, _unquote)
-    )
-    return F.transform(fields, lambda field: normalize_nulls(field, extra_nulls))
+def split_fields(line: Column) -> Column:
+    """A line's fields without their quoting; null if that is broken.
+
+    Quotes are removed from the line as a whole. A lambda over the fields would be plainer, but
+    Spark generates no code for it, and decoding would take twice as long.
+    """
+    bordered = F.regexp_replace(line, _FIELD_AND_TAB, f"$1{_BORDER}")
+    unquoted = F.split(F.regexp_replace(bordered, _QUOTED_PIECE, "$1$2"), _BORDER)
+    is_plain, is_well_quoted = ~line.contains('"'), line.rlike(_WELL_QUOTED_LINE)
+    return F.when(is_plain, F.split(line, "\t")).when(is_well_quoted, unquoted)
 
 
 def parse_field(text: Column, loaded_type: str) -> Column:
@@ -88,8 +100,3 @@ def parse_field(text: Column, loaded_type: str) -> Column:
             return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
         case _:
             return text.try_cast(loaded_type)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

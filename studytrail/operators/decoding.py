@@ -1,12 +1,17 @@
 """From the raw lines of dumps to typed rows, and to the lines that can't be loaded."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.functions.dump_format import EXTRA_NULLS, parse_field, split_fields
+from studytrail.functions.dump_format import EXTRA_NULLS, normalize_nulls, parse_field, split_fields
+
+# Spark compiles the type checks into one method, and the JVM runs an overlong method ten times more
+# slowly. So more checks than this are put inside a lambda, which Spark doesn't compile.
+_MAX_COMPILED_CHECKS = 5
 
 
 class DumpColumn(NamedTuple):
@@ -23,12 +28,14 @@ def check_lines(
     lines: DataFrame, catalog: Catalog, extra_nulls: Sequence[str] = EXTRA_NULLS
 ) -> DataFrame:
     """Take each ``raw_line`` that isn't blank apart into ``fields``, and ``check_records``."""
-    # Exploding a list of one stops Spark from copying the split into each later filter.
-    split = F.explode(F.array(split_fields(F.col("raw_line"), extra_nulls)))
-    return check_records(lines.where(F.col("raw_line") != "").withColumn("fields", split), catalog)
+    split = _evaluated_once(split_fields(F.col("raw_line")))
+    records = lines.where(F.col("raw_line") != "").withColumn("fields", split)
+    return check_records(records, catalog, extra_nulls)
 
 
-def check_records(records: DataFrame, catalog: Catalog) -> DataFrame:
+def check_records(
+    records: DataFrame, catalog: Catalog, extra_nulls: Sequence[str] = EXTRA_NULLS
+) -> DataFrame:
     """Check the ``fields`` of each record against the columns of its ``table_name``.
 
     Adds ``is_short``, a ``reason`` that is null for a good row, and for the reason ``bad_value``
@@ -38,7 +45,10 @@ def check_records(records: DataFrame, catalog: Catalog) -> DataFrame:
     width, misfit = F.lit(None).cast("int"), F.lit(None).cast("string")
     for name, columns in catalog.items():
         width = F.when(table == name, len(columns)).otherwise(width)
-        misfit = F.when(table == name, _first_misfit(columns)).otherwise(misfit)
+        misfit = F.when(table == name, _first_misfit(columns, extra_nulls)).otherwise(misfit)
+    n_checks = sum(column.loaded_type != "string" for column in chain(*catalog.values()))
+    if n_checks > _MAX_COMPILED_CHECKS:
+        misfit = F.transform(F.array(table), lambda _: misfit)[0]
     fits_width = F.size("fields") <= width
     reason = (
         F.when(width.isNull(), "unknown_table")
@@ -46,9 +56,8 @@ def check_records(records: DataFrame, catalog: Catalog) -> DataFrame:
         .when(~fits_width, "too_many_fields")
         .when(F.isnotnull("column_name"), "bad_value")
     )
-    return records.withColumn("column_name", F.when(fits_width, misfit)).withColumns(
-        {"reason": reason, "is_short": F.size("fields") < width}
-    )
+    checked = records.withColumn("column_name", _evaluated_once(F.when(fits_width, misfit)))
+    return checked.withColumns({"reason": reason, "is_short": F.size("fields") < width})
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
@@ -65,11 +74,17 @@ def good_lines(checked: DataFrame, strict: bool = False) -> DataFrame:
     return checked.where(is_good)
 
 
+def field_text(position: int | Column, extra_nulls: Sequence[str] = EXTRA_NULLS) -> Column:
+    """The text at a position of ``fields``, from 0; null if it is missing or a null marker."""
+    return normalize_nulls(F.get("fields", position), extra_nulls)
+
+
 def apply_schema(
     records: DataFrame,
     columns: Sequence[DumpColumn],
     overrides: Mapping[str, str] | None = None,
     keep: Sequence[str] = (),
+    extra_nulls: Sequence[str] = EXTRA_NULLS,
 ) -> DataFrame:
     """Name and type the ``fields`` of each record by position; missing trailing ones are null.
 
@@ -78,7 +93,7 @@ def apply_schema(
     """
     overrides = overrides or {}
     values = (
-        parse_field(F.get("fields", position), overrides.get(name, loaded_type)).alias(name)
+        parse_field(field_text(position, extra_nulls), overrides.get(name, loaded_type)).alias(name)
         for position, (name, loaded_type) in enumerate(columns)
     )
     return records.select(*values, *keep)
@@ -91,10 +106,15 @@ def check_table(lines: DataFrame, catalog: Catalog, table: str) -> DataFrame:
     return check_lines(lines.where(F.col("table_name") == table), {table: catalog[table]})
 
 
-def _first_misfit(columns: Sequence[DumpColumn]) -> Column:
+def _evaluated_once(value: Column) -> Column:
+    """The value as a list of one to explode, which Spark can't copy into each later filter."""
+    return F.explode(F.array(value))
+
+
+def _first_misfit(columns: Sequence[DumpColumn], extra_nulls: Sequence[str]) -> Column:
     misfits = []
     for position, (name, loaded_type) in enumerate(columns):
         if loaded_type != "string":
-            text = F.get("fields", position)
-            misfits.append(F.when(text.isNotNull() & parse_field(text, loaded_type).isNull(), name))
+            unparsed = parse_field(F.get("fields", position), loaded_type).isNull()
+            misfits.append(F.when(unparsed & field_text(position, extra_nulls).isNotNull(), name))
     return F.coalesce(*misfits, F.lit(None).cast("string"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.dump_format import parse_field
-from studytrail.operators.decoding import Catalog, bad_lines, check_lines, good_lines
+from studytrail.operators.decoding import Catalog, bad_lines, check_lines, field_text, good_lines
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import with_sort_rank
 from studytrail.sources.catalog import current_catalog, declared_columns
@@ -65,7 +65,7 @@ def column_profile(lines: DataFrame, catalog: Catalog) -> DataFrame:
     names = per_table({table: F.lit([c.name for c in catalog[table]]) for table in catalog})
     types = per_table({table: F.lit([c.loaded_type for c in catalog[table]]) for table in catalog})
 
-    text, loaded_type = F.get("fields", F.col("position")), F.col("loaded_type")
+    text, loaded_type = field_text(F.col("position")), F.col("loaded_type")
     # Typed values are compared in one spelling, so that '030' and '30' are the same number.
     value = text
     for parsed in ("boolean", "bigint", "timestamp_ntz"):

@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studytrail.functions.dump_format import EXTRA_NULLS, normalize_nulls, without_line_end
+from studytrail.functions.dump_format import EXTRA_NULLS, without_line_end
 from studytrail.operators.decoding import (
     Catalog,
     DumpColumn,
@@ -148,12 +148,12 @@ def scan_tsv(
     """
     table = F.lit(path).alias("table_name")
     if multi_line:
-        records = _scan_multi_line_records(spark, path, len(columns), extra_nulls)
-        checked = check_records(records.select("*", table), {path: columns})
+        records = _scan_multi_line_records(spark, path, len(columns))
+        checked = check_records(records.select("*", table), {path: columns}, extra_nulls)
     else:
         lines = _scan_lines(spark, path)
         checked = check_lines(lines.select("*", table), {path: columns}, extra_nulls)
-    return apply_schema(good_lines(checked, strict), columns, overrides)
+    return apply_schema(good_lines(checked, strict), columns, overrides, extra_nulls=extra_nulls)
 
 
 def scan_latest_dump(
@@ -185,15 +185,10 @@ def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return text.select("_metadata.file_name", without_line_end(F.col("value")).alias("raw_line"))
 
 
-def _scan_multi_line_records(
-    spark: SparkSession, path: str, width: int, extra_nulls: Sequence[str]
-) -> DataFrame:
+def _scan_multi_line_records(spark: SparkSession, path: str, width: int) -> DataFrame:
     # One column more than declared shows up the records that have too many fields.
     *declared, surplus = names = [f"field_{position}" for position in range(width + 1)]
     schema = ", ".join(f"{name} string" for name in names)
     records = spark.read.csv(path, schema, sep="\t", escape='"', multiLine=True)
-    fields = F.concat(
-        F.array(*(normalize_nulls(F.col(name), extra_nulls) for name in declared)),
-        F.array_compact(F.array(surplus)),
-    )
+    fields = F.concat(F.array(*declared), F.array_compact(F.array(surplus)))
     return records.select("_metadata.file_name", fields.alias("fields"))

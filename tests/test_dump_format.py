@@ -4,13 +4,14 @@ import csv
 import gzip
 import io
 from datetime import datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from studytrail.functions.dump_format import NULL_MARKER, split_fields
+from studytrail.functions.dump_format import split_fields
 from studytrail.operators.decoding import DumpColumn, check_lines
 from studytrail.plans.ingest import store_dump_lines
 from studytrail.session import session_settings
@@ -78,9 +79,19 @@ def test_fields_written_by_the_csv_module_come_back(spark, records):
     buffer = io.StringIO()
     csv.writer(buffer, delimiter="\t", lineterminator="\n").writerows(records)
     lines = spark.createDataFrame(buffer.getvalue().splitlines(), "string")
-    decoded = lines.select(split_fields(F.col("value"), extra_nulls=()))
-    expected = [([None if text == NULL_MARKER else text for text in row],) for row in records]
-    assert_same_rows(decoded, expected)
+    assert_same_rows(lines.select(split_fields(F.col("value"))), [(row,) for row in records])
+
+
+def test_every_short_line_is_split_as_by_the_strict_csv_module(spark):
+    def fields(line):
+        try:
+            return next(csv.reader([line], delimiter="\t", strict=True))
+        except csv.Error:
+            return None
+
+    lines = ["".join(chars) for length in range(1, 9) for chars in product('a"\t', repeat=length)]
+    decoded = spark.createDataFrame(lines, "string").select("value", split_fields(F.col("value")))
+    assert_same_rows(decoded, [(line, fields(line)) for line in lines])
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
