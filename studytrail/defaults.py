@@ -14,6 +14,6 @@ ACADEMIC_ACCOUNT_ID = 126
 PHOTO_BASE_URL = "https://photos.campus.example/"
 PHOTO_EXTENSION = "jpg"
 
-# The day that dated reports are made for, and the first day that models may not learn from.
+# The day as of which alerts and audits are made, and the first day that models may not learn from.
 RUN_DATE = date(2022, 11, 14)
 MODEL_CUTOFF = date(2022, 10, 31)

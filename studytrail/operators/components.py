@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.operators.skew import with_group_stats
-from studytrail.sources.scratch import checkpoint
+from studytrail.scratch import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

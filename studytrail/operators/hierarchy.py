@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.sources.scratch import checkpoint
+from studytrail.scratch import checkpoint
 
 
 def upward_paths(accounts: DataFrame) -> DataFrame:

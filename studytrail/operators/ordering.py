@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytrail.operators.skew import with_group_stats
-from studytrail.sources.scratch import checkpoint
+from studytrail.scratch import checkpoint
 
 
 def sort_by_group_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

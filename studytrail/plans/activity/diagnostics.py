@@ -20,7 +20,7 @@ from studytrail.operators.shapes import stage_shapes
 from studytrail.operators.skew import salted_join, with_group_stats
 from studytrail.plans.activity.report import user_activity
 from studytrail.plans.inputs import read_dimensions
-from studytrail.sources.scratch import checkpoint
+from studytrail.scratch import checkpoint
 from studytrail.sources.snapshots import scan_snapshots
 
 # How far the platform's note of the last activity may be from the log and still agree with it.

@@ -19,7 +19,7 @@ from studytrail.operators.enrollments import (
 )
 from studytrail.operators.ordering import with_sort_rank
 from studytrail.plans.inputs import Dimensions, read_dimensions
-from studytrail.sources.scratch import checkpoint, scratch_folder
+from studytrail.scratch import checkpoint, scratch_folder
 from studytrail.sources.sinks import publish_table
 from studytrail.sources.snapshots import scan_snapshots
 

@@ -1,7 +1,7 @@
 """When each active student last worked in a course, sent a request and logged in.
 
 Advisers use the report to find students who have dropped out of sight. Each time is a maximum of
-its own, and the epoch stands for "never".
+its own, and the epoch stands for "never". Exports are named by the run date, by default today.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytrail.defaults import CURRENT_TERM, RUN_DATE
+from studytrail.defaults import CURRENT_TERM
 from studytrail.functions.times import latest_login, run_stamp
 from studytrail.operators.enrollments import (
     LOGIN_TIMES,
@@ -21,7 +21,7 @@ from studytrail.operators.enrollments import (
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import sort_by_group_keys
 from studytrail.plans.inputs import Dimensions, read_dimensions
-from studytrail.sources.scratch import checkpoint, scratch_folder
+from studytrail.scratch import checkpoint, scratch_folder
 from studytrail.sources.sinks import publish_csv
 
 REPORTED = ("sis_user_id", "last_activity_at", "last_request_at", "login_at")
@@ -95,24 +95,24 @@ def student_last_activity(
     data_dir: str,
     *,
     term: str = CURRENT_TERM,
-    run_date: date = RUN_DATE,
+    run_date: date | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Export each active student's latest activity, request and login in a term, by name."""
     report = checkpoint(activity_report(read_dimensions(spark, data_dir), term))
-    export_activity_csv(report, out or scratch_folder(spark, "activity"), run_date)
+    export_activity_csv(report, out or scratch_folder(spark, "activity"), run_date or date.today())
     return report
 
 
 def student_last_activity_by_user(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, out: str | None = None
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None, out: str | None = None
 ) -> DataFrame:
     """Export the activity report of every term by user, with one CSV folder per term."""
     report = checkpoint(activity_by_term(read_dimensions(spark, data_dir)))
     out = out or scratch_folder(spark, "activity")
     publish_csv(
         sort_by_group_keys(report, ["term_id", "user_id"]),
-        f"{out}/student_activity_by_user_{run_stamp(run_date)}",
+        f"{out}/student_activity_by_user_{run_stamp(run_date or date.today())}",
         partition_by=["term_id"],
     )
     return report

@@ -14,9 +14,9 @@ from studytrail.operators.decoding import Catalog, apply_schema, check_table, go
 from studytrail.operators.dimensions import KEPT_COLUMNS, ids_as_text, project_dimension
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import latest_per_key
+from studytrail.scratch import scratch_folder
 from studytrail.sources.catalog import current_catalog
 from studytrail.sources.dumps import QUARANTINE, quarantine_dump
-from studytrail.sources.scratch import scratch_folder
 from studytrail.sources.sinks import publish_table
 from studytrail.sources.snapshots import scan_snapshots
 from studytrail.sources.versioned import KeyedTable, VersionedTable

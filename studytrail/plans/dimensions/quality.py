@@ -7,8 +7,8 @@ from studytrail.functions.dump_format import parse_field
 from studytrail.operators.decoding import Catalog, bad_lines, check_lines, field_text, good_lines
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import with_sort_rank
+from studytrail.scratch import scratch_folder
 from studytrail.sources.catalog import current_catalog, declared_columns
-from studytrail.sources.scratch import scratch_folder
 from studytrail.sources.sinks import publish_table
 from studytrail.sources.snapshots import scan_snapshot
 

@@ -20,7 +20,7 @@ from studytrail.operators.pairs import tiled_pairs
 from studytrail.operators.request_log import dedupe_requests
 from studytrail.operators.skew import salted_join, with_group_stats
 from studytrail.plans.inputs import read_requests, read_term_enrollments
-from studytrail.sources.scratch import checkpoint, scratch_folder
+from studytrail.scratch import checkpoint, scratch_folder
 from studytrail.sources.sinks import publish_table
 from studytrail.sources.snapshots import scan_snapshots
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from studytrail.operators.enrollments import class_lists, taken_enrollments
 from studytrail.operators.pairs import tiled_pairs
 from studytrail.operators.skew import with_group_stats
-from studytrail.sources.scratch import checkpoint
+from studytrail.scratch import checkpoint
 from studytrail.sources.snapshots import scan_snapshot
 
 MIN_SIMILARITY = 0.5

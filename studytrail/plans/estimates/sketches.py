@@ -8,7 +8,7 @@ from studytrail.functions.times import day_of, week_of
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import daily_request_counts, dedupe_requests
 from studytrail.plans.inputs import read_requests
-from studytrail.sources.scratch import scratch_folder
+from studytrail.scratch import scratch_folder
 from studytrail.sources.sinks import publish_table
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB; small sets take far less.

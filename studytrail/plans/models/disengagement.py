@@ -17,7 +17,7 @@ from studytrail.defaults import MODEL_CUTOFF
 from studytrail.functions.times import day_of, run_stamp
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.plans.inputs import read_requests
-from studytrail.sources.scratch import checkpoint, scratch_folder
+from studytrail.scratch import checkpoint, scratch_folder
 from studytrail.sources.sinks import publish
 
 # Users active within RECENT_DAYS are scored for staying away over the next HORIZON_DAYS.

@@ -13,7 +13,7 @@ from studytrail.defaults import MODEL_CUTOFF
 from studytrail.functions.times import day_of, run_stamp
 from studytrail.operators.request_log import dedupe_requests
 from studytrail.plans.inputs import read_requests
-from studytrail.sources.scratch import checkpoint, scratch_folder
+from studytrail.scratch import checkpoint, scratch_folder
 from studytrail.sources.sinks import publish_table
 
 HORIZON_DAYS = 14

@@ -12,7 +12,7 @@ from studytrail.operators.enrollments import taken_enrollments
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import top_per_group, with_sort_rank
 from studytrail.operators.skew import with_group_stats
-from studytrail.sources.scratch import checkpoint, scratch_folder
+from studytrail.scratch import checkpoint, scratch_folder
 from studytrail.sources.sinks import publish_table
 from studytrail.sources.snapshots import scan_snapshot
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from studytrail.operators.request_log import dedupe_requests
 from studytrail.plans.inputs import read_requests
+from studytrail.scratch import checkpoint, scratch_folder
 from studytrail.session import run_concurrently
-from studytrail.sources.scratch import checkpoint, scratch_folder
 from studytrail.sources.sinks import publish_table
 
 # One share for each six hours from midnight.

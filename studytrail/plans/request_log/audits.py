@@ -12,7 +12,7 @@ from studytrail.operators.request_log import (
     request_columns,
 )
 from studytrail.plans.inputs import read_requests
-from studytrail.sources.scratch import materialize
+from studytrail.scratch import materialize
 
 
 def dump_batches(requests: DataFrame) -> DataFrame:

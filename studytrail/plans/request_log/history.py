@@ -8,7 +8,7 @@ from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import sort_by_group_keys
 from studytrail.operators.request_log import daily_request_counts, request_columns
 from studytrail.plans.inputs import read_requests
-from studytrail.sources.scratch import checkpoint, scratch_folder
+from studytrail.scratch import checkpoint, scratch_folder
 from studytrail.sources.sinks import publish_csv, publish_table
 from studytrail.sources.snapshots import scan_snapshots
 

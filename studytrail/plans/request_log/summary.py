@@ -22,12 +22,12 @@ from studytrail.operators.request_log import (
     summary_deliveries,
 )
 from studytrail.operators.shapes import Shape
+from studytrail.scratch import checkpoint, materialize
 from studytrail.session import run_concurrently
 from studytrail.sources import files
 from studytrail.sources.catalog import read_catalog
 from studytrail.sources.dumps import QUARANTINE, LandedDump, landed_dumps, newest_dump
 from studytrail.sources.ledger import Ledger
-from studytrail.sources.scratch import checkpoint, materialize
 from studytrail.sources.sinks import publish_csv
 from studytrail.sources.versioned import KeyedTable, touched_by
 

@@ -13,7 +13,7 @@ from studytrail.functions.times import day_of, time_slot
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import fingerprinted
 from studytrail.plans.inputs import read_requests
-from studytrail.sources.scratch import materialize
+from studytrail.scratch import materialize
 
 # More requests than a person makes within this time.
 BURST_RATE = 30

@@ -23,8 +23,8 @@ from studytrail.operators.decoding import (
     good_lines,
 )
 from studytrail.operators.shapes import Shape
+from studytrail.scratch import materialize
 from studytrail.sources import files
-from studytrail.sources.scratch import materialize
 from studytrail.sources.sinks import publish_table
 
 log = logging.getLogger(__name__)

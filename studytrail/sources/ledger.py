@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from studytrail.sources.scratch import cached
+from studytrail.scratch import cached
 from studytrail.sources.versioned import KeyedTable, VersionedTable, touched_by
 
 

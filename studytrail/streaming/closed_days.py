@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from studytrail.functions.times import day_of, wall_clock
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import FINGERPRINT, FINGERPRINT_SCHEMA, fingerprinted
-from studytrail.sources.scratch import checkpoint
+from studytrail.scratch import checkpoint
 from studytrail.sources.versioned import KeyedTable, VersionedTable
 from studytrail.streaming.runner import STREAM_SCHEMAS, drain, stream_table
 

@@ -7,8 +7,8 @@ from studytrail.defaults import CURRENT_TERM
 from studytrail.functions.times import week_of
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.plans.inputs import read_term_enrollments
+from studytrail.scratch import materialize
 from studytrail.sources.ledger import Ledger
-from studytrail.sources.scratch import materialize
 from studytrail.sources.versioned import KeyedTable, touched_by
 from studytrail.streaming.runner import drain, stream_table
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from studytrail.operators.decoding import apply_schema, bad_lines, check_table, good_lines
 from studytrail.operators.dimensions import KEPT_COLUMNS
 from studytrail.operators.nulls import drop_null_keys
+from studytrail.scratch import cached
 from studytrail.sources.catalog import read_catalog
-from studytrail.sources.scratch import cached
 from studytrail.sources.versioned import KeyedTable
 from studytrail.streaming.runner import drain, stream_table
 

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from studytrail.sources.scratch import shared_folder
+from studytrail.scratch import shared_folder
 from studytrail.sources.sinks import publish_table
 from studytrail.sources.versioned import DELETED, KeyedTable, VersionedTable, touched_by
 from tests.comparison import assert_same_rows
