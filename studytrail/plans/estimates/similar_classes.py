@@ -1,31 +1,33 @@
 """Finds courses with nearly the same students, such as labs, cross-listings and duplicates.
 
-Courses with equal classes are first folded into one. MinHash bands then propose pairs of classes,
-and each proposal is counted out exactly. No class is ever gathered into a list.
+Courses with equal classes are first folded into one. Classes are then proposed to each other by
+their rarest members, screened by MinHash signatures and counted out exactly. Only the screen can
+lose a pair. No class is ever gathered into a list.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studytrail.operators.enrollments import class_lists, taken_enrollments
 from studytrail.operators.pairs import tiled_pairs
-from studytrail.operators.skew import with_group_stats
+from studytrail.operators.skew import salted_join, with_group_stats
 from studytrail.scratch import checkpoint
 from studytrail.sources.snapshots import scan_snapshot
 
 MIN_SIMILARITY = 0.5
 
-# A pair of similarity s shares a band by a chance of 1 - (1 - s^3)^30: 98% at 0.5, and all but
-# certainly from 0.7.
-BANDS = 30
-HASHES_PER_BAND = 3
+# Two signatures agree in a place by a chance equal to the classes' similarity. A pair at the least
+# similarity fails the screen about once in a thousand, and one at 0.2 passes it twice in a hundred.
+SIGNATURE_LENGTH = 64
+MIN_AGREEMENTS = 20
 
 
 def similar_classes(members: DataFrame) -> DataFrame:
     """Pairs of courses whose sets of ``user_id`` have a Jaccard similarity of at least a half."""
     members = checkpoint(members)
-    courses = checkpoint(_signatures(members))
+    courses = checkpoint(_summaries(members))
     classes = courses.where(F.col("course_id") == F.col("class_id"))
+    class_members = members.join(classes.select("course_id"), "course_id", "left_semi")
     copies = courses.select("class_id", "size", "course_id")
 
     equal = tiled_pairs(copies, ["class_id", "size"], "course_id").select(
@@ -35,7 +37,7 @@ def similar_classes(members: DataFrame) -> DataFrame:
         F.lit(1.0).alias("similarity"),
     )
     near = (
-        _count_out(_proposals(classes), members)
+        _count_out(_screen(_propose(class_members), classes), members)
         .join(copies.select("class_id", "course_id").toDF("smaller", "one"), "smaller")
         .join(copies.select("class_id", "course_id").toDF("larger", "other"), "larger")
         .select(
@@ -54,38 +56,73 @@ def approx_similar_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_classes(class_lists(taken_enrollments(enrollments)))
 
 
-def _signatures(members: DataFrame) -> DataFrame:
-    """Each course's ``size``, ``bands``, and as ``class_id`` the least course with equal users."""
-    hashes = [F.xxhash64(F.lit(seed), "user_id") for seed in range(BANDS * HASHES_PER_BAND)]
-    bands = (
-        F.xxhash64(*map(F.min, hashes[start : start + HASHES_PER_BAND]))
-        for start in range(0, len(hashes), HASHES_PER_BAND)
-    )
+def _summaries(members: DataFrame) -> DataFrame:
+    """Each course's ``size``, ``signature`` and ``class_id``: the least course with equal users."""
+    hashes = [F.xxhash64(F.lit(seed), "user_id") for seed in range(SIGNATURE_LENGTH)]
     # Sums of hashes don't depend on the order of the members, so they fingerprint the set.
     content = F.struct(*(F.sum(one.cast("decimal(38,0)")) for one in hashes[:2]))
     courses = members.groupBy("course_id").agg(
-        F.count("*").alias("size"), content.alias("content"), F.array(*bands).alias("bands")
+        F.count("*").alias("size"),
+        content.alias("content"),
+        F.array(*map(F.min, hashes)).alias("signature"),
     )
     first_copy = F.min("course_id").alias("class_id")
     return with_group_stats(checkpoint(courses), ["content"], [first_copy], ["course_id"])
 
 
-def _proposals(classes: DataFrame) -> DataFrame:
-    """The pairs of classes that agree in a band and are close enough in size to be similar."""
-    banded = classes.select(F.explode("bands").alias("band"), "size", "class_id")
-    pairs = tiled_pairs(banded, ["band"], "class_id")
-    smaller, larger = F.least("a", "b"), F.greatest("a", "b")
+def _propose(members: DataFrame) -> DataFrame:
+    """Pairs of a ``smaller`` and a ``larger`` class, among which are all similar ones.
+
+    Similar classes share so many members that the rarest of these is among the rarer ones of each
+    (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). So a user who is enrolled
+    everywhere, and comes last everywhere, doesn't bring all classes together.
+    """
+
+    def with_position(histogram: DataFrame) -> DataFrame:
+        whole_class = Window.partitionBy("course_id")
+        rarer = F.sum("tied").over(whole_class.orderBy("frequency")) - F.col("tied")
+        return histogram.withColumns({"size": F.sum("tied").over(whole_class), "rarer": rarer})
+
+    def may_come_first(shared_part: float) -> Column:
+        return F.col("size") - F.col("rarer") >= shared_part * F.col("size")
+
+    frequency, tied = F.count("*").alias("frequency"), F.count("*").alias("tied")
+    members = checkpoint(with_group_stats(members, ["user_id"], [frequency], ["course_id"]))
+    placed = with_group_stats(
+        members, ["course_id", "frequency"], [tied], ["user_id"], with_position
+    ).withColumn("class", F.struct("size", "course_id"))
+    as_larger = checkpoint(placed.where(may_come_first(MIN_SIMILARITY)))
+    as_smaller = as_larger.where(may_come_first(2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)))
+
+    smaller, larger = F.col("smaller"), F.col("larger")
+    meetings = salted_join(
+        as_larger.select("user_id", F.col("class").alias("larger")),
+        as_smaller.select("user_id", F.col("class").alias("smaller")),
+        ["user_id"],
+        spread_by=["larger"],
+    )
     return (
-        pairs.where(smaller["size"] >= MIN_SIMILARITY * larger["size"])
+        meetings.where((smaller < larger) & (smaller["size"] >= MIN_SIMILARITY * larger["size"]))
         .select(
-            smaller["class_id"].alias("smaller"),
-            larger["class_id"].alias("larger"),
+            smaller["course_id"].alias("smaller"),
+            larger["course_id"].alias("larger"),
             (smaller["size"] + larger["size"]).alias("sizes"),
         )
         .distinct()
     )
 
 
+def _screen(proposals: DataFrame, classes: DataFrame) -> DataFrame:
+    """The proposals whose signatures agree well enough to be worth counting out."""
+    signatures = classes.select("course_id", "signature")
+    return (
+        proposals.join(signatures.toDF("smaller", "one"), "smaller")
+        .join(signatures.toDF("larger", "other"), "larger")
+        .where(F.size(F.array_intersect("one", "other")) >= MIN_AGREEMENTS)
+        .select(*proposals.columns)
+    )
+
+
 def _count_out(proposals: DataFrame, members: DataFrame) -> DataFrame:
     """Look each member of the smaller class up in the larger, and keep the similar pairs."""
     shared = F.col("shared_students")
