@@ -27,8 +27,8 @@ def store_request_dumps(spark: SparkSession, landing: str, catalog: str, out: st
         log.commit(pending)
         return shape
 
-    dumps = landed_dumps(spark, landing, "requests")
-    return [add(dump_seq) for dump_seq in dumps if not log.has_reached(dump_seq)]
+    stored = {commit.version for commit in log.commits()}
+    return [add(dump) for dump in landed_dumps(spark, landing, "requests") if dump not in stored]
 
 
 def store_dump_lines(spark: SparkSession, landing: str, out: str) -> DataFrame:
@@ -40,7 +40,7 @@ def store_dump_lines(spark: SparkSession, landing: str, out: str) -> DataFrame:
 def store_catalog(spark: SparkSession, catalog: str, schema_version: int, out: str) -> DataFrame:
     """Add a landed catalog document to the table ``schema_catalog``, unless it has that version."""
     versions = snapshot_table(spark, out, "schema_catalog")
-    if versions.version() != schema_version:
+    if schema_version not in {commit.version for commit in versions.commits()}:
         document = scan_catalog_document(spark, catalog)
         number = F.lit(schema_version).cast("bigint").alias("schema_version")
         versions.append(document.select(number, "schema_json"), schema_version)

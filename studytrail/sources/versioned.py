@@ -2,8 +2,8 @@
 
 Spark can't safely overwrite a table that it is reading, and a stopped overwrite loses the table.
 So every write goes to a folder of its own and counts only once an empty marker of the same name
-exists in ``_commits``. Writes carry ascending version numbers, such as a dump's or a batch's, by
-which a restarted job tells what it has done already. A table has one writer at a time.
+exists in ``_commits``. Writes carry version numbers, such as a dump's or a batch's, by which a
+restarted job tells what it has done already. A table has one writer at a time.
 """
 
 import uuid
@@ -56,7 +56,7 @@ class VersionedTable:
         self.schema = schema
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first. Fails if the path holds something else."""
+        """The finished writes by version. Fails if the path holds something else."""
         names = files.list_names(self.spark, f"{self.path}/{_COMMITS}")
         if not names:
             content = files.list_names(self.spark, self.path)
@@ -65,7 +65,7 @@ class VersionedTable:
         return sorted(Commit.parse(name) for name in names)
 
     def version(self) -> int | None:
-        """The version of the last finished write, if there is one."""
+        """The highest version of a finished write, if there is one."""
         commits = self.commits()
         return commits[-1].version if commits else None
 
@@ -76,13 +76,15 @@ class VersionedTable:
 
     def read(self, after: int | None = None) -> DataFrame:
         """The table's rows, or only those written by versions later than ``after``."""
-        folders = [
-            f"{self.path}/{commit.name}"
-            for commit in self.live_commits()
-            if after is None or commit.version > after
-        ]
+        live = self.live_commits()
+        return self.scan([commit for commit in live if after is None or commit.version > after])
+
+    def scan(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of some writes. Without a declared schema, the last write's is used."""
+        folders = [f"{self.path}/{commit.name}" for commit in commits]
         if folders:
-            return self.spark.read.load(folders, "parquet", self.schema)
+            schema = self.schema or self.spark.read.parquet(folders[-1]).schema
+            return self.spark.read.schema(schema).parquet(*folders)
         if self.schema is None:
             raise FileNotFoundError(f"no complete version of {self.path}")
         return self.spark.createDataFrame([], self.schema).limit(0)
@@ -96,9 +98,13 @@ class VersionedTable:
         self.commit(self.prepare(rows, version, ADDED))
 
     def prepare(self, rows: DataFrame, version: int, kind: str = FULL) -> Commit:
-        """Write ``rows`` without showing them to readers; ``commit`` does that."""
-        if self.has_reached(version):
-            raise ValueError(f"{self.path} already has version {version} or a later one")
+        """Write ``rows`` without showing them to readers; ``commit`` does that.
+
+        No version may come twice, and only additions may come out of order among each other.
+        """
+        for done in self.commits():
+            if done.version == version or (done.version > version and FULL in (kind, done.kind)):
+                raise ValueError(f"{self.path} already has version {done.version}")
         files.make_folder(self.spark, f"{self.path}/{_COMMITS}")
         pending = Commit(version, kind, uuid.uuid4().hex)
         rows.write.parquet(f"{self.path}/{pending.name}")
@@ -145,8 +151,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        stored = self.log.read()
-        return self._newest(stored) if len(self.log.live_commits()) > 1 else self._present(stored)
+        live = self.log.live_commits()
+        stored = self.log.scan(live)
+        return self._newest(stored) if len(live) > 1 else self._present(stored)
 
     def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, which holds some or all keys.

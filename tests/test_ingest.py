@@ -26,6 +26,14 @@ def test_each_request_dump_is_added_once(spark, tmp_path, catalog, stop_before_c
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
 
 
+def test_a_dump_that_lands_after_a_later_one_is_added_too(spark, tmp_path, catalog):
+    for dump_seq in (2, 1):
+        land_dump(tmp_path / "landing", "requests", dump_seq, [REQUEST])
+        store_request_dumps(spark, f"{tmp_path}/landing", catalog, str(tmp_path))
+    stored = scan_snapshot(spark, str(tmp_path), "requests")
+    assert_same_rows(stored.select("dump_seq"), [(1,), (2,)])
+
+
 def test_text_ids_from_dumps_meet_the_numeric_ids_of_exports(spark, tmp_path, catalog):
     out = str(tmp_path / "tables")
     land_dump(tmp_path / "landing", "requests", 1, [REQUEST])

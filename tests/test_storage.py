@@ -25,11 +25,14 @@ def test_only_committed_writes_are_read(spark, tmp_path):
     assert {Path(path).name.split(".")[0] for path in table.unused_folders()} == {"v8", "v11"}
 
 
-def test_versions_must_ascend(spark, tmp_path):
+def test_no_write_may_repeat_a_version_or_go_behind_a_replacement(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(1), 5)
-    with pytest.raises(ValueError, match="already has version"):
-        table.append(spark.range(1), 5)
+    table.append(spark.range(1), 7)
+    refused = [(table.append, 4), (table.append, 5), (table.replace, 6), (table.append, 7)]
+    for write, version in refused:
+        with pytest.raises(ValueError, match="already has version"):
+            write(spark.range(1), version)
 
 
 def test_a_folder_with_other_content_is_refused(spark, tmp_path):
