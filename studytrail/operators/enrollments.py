@@ -112,10 +112,17 @@ def sort_by_join_key(user_logins: DataFrame, tie_breakers: Sequence[str] = ()) -
 def term_enrollments(
     enrollments: DataFrame, sections: DataFrame, terms: DataFrame, term: str = CURRENT_TERM
 ) -> DataFrame:
-    """The active student enrollments in the sections of a term."""
-    in_term = filter_term(join_section_terms(sections, terms), term)
+    """The active student enrollments in the sections of a term.
+
+    With semi-joins, Spark knows that the term's sections are no more than all sections, and doesn't
+    shuffle the enrollments when those are few.
+    """
+    terms = terms.select(
+        F.col("id").alias("enrollment_term_id"), F.col("sis_source_id").alias("sis_source_id_term")
+    )
+    in_term = sections.join(filter_term(terms, term), "enrollment_term_id", "left_semi")
     return filter_students(filter_active(enrollments)).join(
-        in_term, F.col("course_section_id") == F.col("id_section"), "left_semi"
+        in_term.select(F.col("id").alias("course_section_id")), "course_section_id", "left_semi"
     )
 
 
