@@ -11,7 +11,11 @@ from studytrail.sources.snapshots import scan_snapshots
 
 
 def effective_grading_standard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each course's standard: its own first one, or that of the nearest account above."""
+    """Resolve each course's standard: its own first one, or that of the nearest account above.
+
+    ``distance`` is 0 for the course, 1 for its account and one more per parent. The ``source`` is
+    ``none`` if the walk ends without finding a standard.
+    """
     courses, accounts = scan_snapshots(spark, data_dir, "courses", "accounts")
     first = F.get("grading_standards", 0)
     standard = [first["id"].alias("standard_id"), first["title"].alias("title")]
@@ -49,7 +53,10 @@ def effective_grading_standard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grading_standard_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per account and term the courses with a standard of their own, and their students."""
+    """Count per account and term the courses with a standard of their own, and their students.
+
+    These are the students whom a change to an account's standard would not reach.
+    """
     courses, enrollments = scan_snapshots(spark, data_dir, "courses", "enrollment_dim")
     # As one struct, accounts and terms that are null match themselves in the join below.
     courses = courses.select(
@@ -80,7 +87,11 @@ def grading_standard_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grading_scheme_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the standards that hold the same set of grades under different ids and titles."""
+    """Find the standards that hold the same set of grades under different ids and titles.
+
+    Order and repeats of grades don't matter. ``copies`` counts the standards with that set, and
+    ``first_standard_id`` is the one to merge them into.
+    """
     standards = (
         _read_standards(spark, data_dir)
         .withColumn("grades", F.sort_array(F.array_distinct("grades")))

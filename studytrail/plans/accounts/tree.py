@@ -9,7 +9,10 @@ from studytrail.sources.snapshots import scan_snapshot, scan_snapshots
 
 
 def account_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each account's path from the top of its tree, and show orphaned and cyclic branches."""
+    """Give each account's path from the top of its tree, and show orphaned and cyclic branches.
+
+    ``descendants`` counts the other accounts whose path holds this one.
+    """
     paths = upward_paths(scan_snapshot(spark, data_dir, "accounts"))
     below = (
         paths.select(F.explode("path").alias("account_id"))

@@ -64,7 +64,11 @@ def activity_stage_counts(
 def namesake_collisions(
     spark: SparkSession, data_dir: str, *, term: str = CURRENT_TERM
 ) -> DataFrame:
-    """List the students who share a report row, and whether a namesake masks their inactivity."""
+    """List the students who share a report row, and whether a namesake masks their inactivity.
+
+    ``masked`` is true where the report shows a later activity under the name than the student's
+    own.
+    """
     dimensions = read_dimensions(spark, data_dir)
     activity = user_activity(dimensions.term_enrollments(term), dimensions.users, dimensions.logins)
     students = checkpoint(
@@ -92,7 +96,10 @@ def namesake_collisions(
 def students_missing_from_report(
     spark: SparkSession, data_dir: str, *, term: str = CURRENT_TERM
 ) -> DataFrame:
-    """List the term's students who get no row in the report, with the reason."""
+    """List the term's students who get no row in the report, with the reason.
+
+    The ``reason`` is the first of ``unknown_user``, ``no_login`` and ``no_name`` that applies.
+    """
     dimensions = read_dimensions(spark, data_dir)
     students = (
         drop_null_keys(dimensions.term_enrollments(term), ["user_id"])
@@ -117,7 +124,10 @@ def students_missing_from_report(
 
 
 def section_term_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sections that sit in another term than their course, and their students' number."""
+    """List the sections that sit in another term than their course, and their students' number.
+
+    The activity report goes by the section, so these students appear under the other term.
+    """
     enrollments, sections, terms, courses = scan_snapshots(
         spark, data_dir, "enrollment_dim", "course_section_dim", "enrollment_term_dim", "courses"
     )
@@ -144,7 +154,12 @@ def section_term_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_activity_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each active enrollment's recorded last activity with its last logged request."""
+    """Compare each active enrollment's recorded last activity with its last logged request.
+
+    The platform updates its record lazily, so ``status`` tells whether the report can be trusted
+    for an enrollment: the two times agree within an hour, the record is behind or ahead, or one or
+    both are missing.
+    """
     enrollments, requests = scan_snapshots(spark, data_dir, "enrollment_dim", "requests")
     pair = ["user_id", "course_id"]
     records = drop_null_keys(filter_active(enrollments), pair).select(

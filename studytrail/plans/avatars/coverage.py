@@ -34,7 +34,10 @@ SUBSTITUTE_EXTENSIONS = ("jpg", "jpeg", "png", "gif")
 def avatar_coverage_by_course(
     spark: SparkSession, data_dir: str, *, term: str = CURRENT_TERM
 ) -> DataFrame:
-    """Count each course's students with a real picture, only placeholders, or no known profile."""
+    """Count each course's students with a real picture, only placeholders, or no known profile.
+
+    A student with several logins has a picture if any of their profiles has one.
+    """
     logins, responses = scan_snapshots(spark, data_dir, "pseudonym_dim", "api_responses")
     pictured = F.col("has_picture")
     profiles = found_profiles(responses).select(
@@ -62,7 +65,11 @@ def avatar_coverage_by_course(
 
 
 def photo_roster_gaps(spark: SparkSession, data_dir: str, *, term: str = CURRENT_TERM) -> DataFrame:
-    """List the SIS ids that are on the photo roster or enrolled in the term, but not both."""
+    """List the SIS ids that are on the photo roster or enrolled in the term, but not both.
+
+    ``not_on_roster`` students would never get a photo. ``not_enrolled`` and ``unknown_id`` entries
+    cost calls for nothing.
+    """
     roster, logins = scan_snapshots(spark, data_dir, "roster", "pseudonym_dim")
     students = read_term_enrollments(spark, data_dir, term).select("user_id").distinct()
     students = students.withColumn("is_enrolled", F.lit(True))
@@ -90,7 +97,11 @@ def photo_roster_gaps(spark: SparkSession, data_dir: str, *, term: str = CURRENT
 
 
 def photo_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find photos under another case or extension for students whose expected file is missing."""
+    """Find photos under another case or extension for students whose expected file is missing.
+
+    ``file_name`` is the best of a student's ``candidates``, which saves asking them for a new
+    photo.
+    """
     roster, responses = scan_snapshots(spark, data_dir, "roster", "api_responses")
     photos = existing_photos(responses)
     name = F.col("file_name")

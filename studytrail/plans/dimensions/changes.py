@@ -122,7 +122,10 @@ def extend_history(history: KeyedTable, snapshot: DataFrame, dumps: DimensionDum
 def enrollment_snapshot_changes(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Store the inserts, updates and deletes that the newest dump would make to the enrollments."""
+    """Store the inserts, updates and deletes that the newest dump would make to the enrollments.
+
+    The stored snapshot is left as it is, so a dump can be looked over before it is applied.
+    """
     snapshot, dumps = _read_dimension(spark, data_dir, "enrollment_dim")
     _, newest = next(dumps.pictures(dumps.numbers[::-1]), (None, snapshot))
     changes = snapshot_changes(snapshot, newest).select(
@@ -148,7 +151,11 @@ def login_snapshot_upsert(
 def enrollment_state_history(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Keep one row for each run of dumps in which an enrollment had the same state and section."""
+    """Keep one row for each run of dumps in which an enrollment had the same state and section.
+
+    ``valid_from_seq`` is null for a run that began in the stored snapshot, and ``valid_to_seq``,
+    the first dump after the run, is null while it lasts.
+    """
     path = f"{out or scratch_folder(spark, 'history')}/enrollment_history"
     history = KeyedTable(spark, path, HISTORY_SCHEMA, keys=["id", "version"])
     extend_history(history, *_read_dimension(spark, data_dir, "enrollment_dim"))

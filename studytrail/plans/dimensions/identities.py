@@ -47,5 +47,9 @@ def identity_clusters(logins: DataFrame) -> DataFrame:
 
 
 def duplicate_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the user ids that chains of shared SIS ids and login names show to be one person."""
+    """Group the user ids that chains of shared SIS ids and login names show to be one person.
+
+    Outer spaces, and the case of ASCII letters in login names, are ignored. A cluster is named by
+    its least user id.
+    """
     return identity_clusters(scan_snapshot(spark, data_dir, "pseudonym_dim"))

@@ -62,7 +62,11 @@ def with_class_standing(students: DataFrame) -> DataFrame:
 def student_course_engagement(
     spark: SparkSession, data_dir: str, *, term: str = CURRENT_TERM
 ) -> DataFrame:
-    """Compare each student's activity in a course with that of their class."""
+    """Compare each student's activity in a course with that of their class.
+
+    Students without a request are included with zeros. ``class_rank`` is 1 for the most requests,
+    and ties share it.
+    """
     requests = dedupe_requests(read_requests(spark, data_dir), *_PAIR, "ts", required=_PAIR)
     activity = requests.groupBy(*_PAIR).agg(
         F.count("*").alias("requests"),
@@ -118,7 +122,10 @@ def inactive_student_alerts(
 
 
 def instructor_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each course's days on which students worked and no staff had looked in for a week."""
+    """Count each course's days on which students worked and no staff had looked in for a week.
+
+    Teachers and assistants are staff, also if they are enrolled as students too.
+    """
     enrollments, requests = scan_snapshots(spark, data_dir, "enrollment_dim", "requests")
     is_staff = F.col("is_staff")
     members = (
@@ -160,7 +167,10 @@ def instructor_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unenrolled_course_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users who were served a course in which they have no active enrollment."""
+    """Find the users who were served a course in which they have no active enrollment.
+
+    Only requests that succeeded count, so each row is access that someone should look into.
+    """
     enrollments, requests = scan_snapshots(spark, data_dir, "enrollment_dim", "requests")
     served = (
         dedupe_requests(requests.where(F.col("http_status") < 400), *_PAIR, "ts", required=_PAIR)

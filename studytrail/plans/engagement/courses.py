@@ -19,7 +19,11 @@ WRITING_METHODS = ("POST", "PUT", "DELETE")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of the users who started a course in a week are back in each later week."""
+    """Show how many of the users who started a course in a week are back in each later week.
+
+    A user's cohort is the week of their first request in the course. Members may skip weeks and
+    return.
+    """
     requests = drop_null_keys(read_requests(spark, data_dir), ["user_id", "course_id", "ts"])
     weeks = requests.select("course_id", "user_id", week_of("ts").alias("week")).distinct()
     first_week = F.min("week").over(Window.partitionBy("course_id", "user_id"))
@@ -41,7 +45,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each course a zero-filled daily series with a weekly mean and week-on-week change."""
+    """Give each course a zero-filled daily series with a weekly mean and week-on-week change.
+
+    A series runs on for six days after a request, but not past the end of the log.
+    """
     requests = drop_null_keys(read_requests(spark, data_dir), ["course_id", "ts"])
     daily = (
         dedupe_requests(requests, "course_id", day_of("ts").alias("day"), "user_id")
@@ -69,7 +76,10 @@ def course_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_tool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how every course's requests divide among kinds of tools, unused courses included."""
+    """Show how every course's requests divide among kinds of tools, unused courses included.
+
+    ``contributors`` counts the users who changed something rather than only read.
+    """
     courses, requests = scan_snapshots(spark, data_dir, "courses", "requests")
     tool, uses = F.col("controller"), F.col("count")
     kind = F.coalesce(

@@ -24,7 +24,11 @@ _IN_COURSE = ["user_id", "course_id", "ts"]
 
 
 def weekly_engagement_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the weeks, silent ones too, in which a user's activity fell far below their average."""
+    """Flag the weeks, silent ones too, in which a user's activity fell far below their average.
+
+    ``previous_requests`` covers the four weeks before, and ``ratio`` sets the week against their
+    mean. Weeks start on Monday, and none after the end of the log is flagged.
+    """
     requests = drop_null_keys(read_requests(spark, data_dir), _IN_COURSE)
     weekly = (
         dedupe_requests(requests, "user_id", week_of("ts").alias("week"))
@@ -51,7 +55,11 @@ def weekly_engagement_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user's longest run of days with work in a course, and their longest break."""
+    """Give each user's longest run of days with work in a course, and their longest break.
+
+    Of equally long streaks, the earliest is named. A break counts the idle days between two active
+    ones.
+    """
     requests = drop_null_keys(read_requests(spark, data_dir), _IN_COURSE)
     days = requests.select("user_id", day_of("ts").alias("day")).distinct()
     in_order = Window.partitionBy("user_id").orderBy("day")
@@ -117,7 +125,10 @@ def sessionize(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 
 def study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each user's requests into study sessions, with length, courses, first and last tool."""
+    """Cut each user's requests into study sessions, with length, courses, first and last tool.
+
+    A pause of more than 30 minutes ends a session; the browser's own session id plays no role.
+    """
     return sessionize(read_requests(spark, data_dir))
 
 

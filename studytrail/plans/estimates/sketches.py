@@ -67,7 +67,10 @@ def approx_request_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each week's most requested pages without counting every distinct one."""
+    """Find each week's most requested pages without counting every distinct one.
+
+    Every page with 0.2% of a week's requests is reported, and none with less than 0.1%.
+    """
     requests = dedupe_requests(
         read_requests(spark, data_dir),
         week_of("ts").alias("week_start"),

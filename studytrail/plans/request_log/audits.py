@@ -38,7 +38,11 @@ def dump_batches(requests: DataFrame) -> DataFrame:
 
 
 def request_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each dump's repeated, redelivered and unusable rows, and the size of its summary."""
+    """Count each dump's repeated, redelivered and unusable rows, and the size of its summary.
+
+    ``n_rows`` counts deliveries. The other counts are of the dump's distinct requests, and
+    ``n_redelivered`` of those that an earlier dump had brought already.
+    """
     requests = read_requests(spark, data_dir)
     lacks_key = F.isnull("user_id") | F.isnull("course_id") | F.isnull("timestamp_day")
     distinct = F.col("requests")
@@ -59,7 +63,11 @@ def request_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_merge_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the daily counts that the established merge rule gets wrong, and by how much."""
+    """List the daily counts that the established merge rule gets wrong, and by how much.
+
+    The rule is replayed over all dumps and compared with counting each request once. A positive
+    ``drift`` is an overcount.
+    """
 
     def merge(archived: Column, batch: Column) -> Column:
         return F.when(archived == batch, archived).otherwise(archived + batch)
@@ -77,7 +85,11 @@ def summary_merge_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of each day's requests was known after each dump."""
+    """Show what share of each day's requests was known after each dump.
+
+    Late rows keep arriving for weeks, so this tells when a day's counts can be trusted. A request
+    arrives with the first dump that holds it.
+    """
     dated = drop_null_keys(read_requests(spark, data_dir), ["timestamp_day"])
     arrivals = (
         fingerprinted(dated, "timestamp_day", "dump_seq")
@@ -94,7 +106,10 @@ def request_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the request ids that stand on differing rows, and the columns in which those differ."""
+    """List the request ids that stand on differing rows, and the columns in which those differ.
+
+    The daily summary counts each of an id's ``variants`` as a request of its own.
+    """
     requests = drop_null_keys(read_requests(spark, data_dir), ["id"])
     # Fingerprints find the few such ids. Stored, their size is known when the join is planned, so
     # that whole rows are shuffled only for them.

@@ -50,7 +50,11 @@ def fast_requests(requests: DataFrame, min_rate: int) -> DataFrame:
 
 
 def request_bursts(spark: SparkSession, data_dir: str, *, min_rate: int = BURST_RATE) -> DataFrame:
-    """Find the days on which a user sent requests faster than a person can."""
+    """Find the days on which a user sent requests faster than a person can.
+
+    A request's rate is the number of the user's requests in the 60 seconds up to it. Such bursts
+    come from scripts and inflate the activity counts.
+    """
     return (
         fast_requests(read_requests(spark, data_dir), min_rate)
         .groupBy("user_id", day_of("ts").alias("activity_date"))
@@ -63,7 +67,11 @@ def request_bursts(spark: SparkSession, data_dir: str, *, min_rate: int = BURST_
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each day's greatest number of browser sessions that were open at the same moment."""
+    """Give each day's greatest number of browser sessions that were open at the same moment.
+
+    A session is open from its first to its last request of the day, both included. The peak is what
+    capacity has to be planned for.
+    """
     sessions = (
         drop_null_keys(read_requests(spark, data_dir), ["session_id", "ts"])
         .groupBy(day_of("ts").alias("activity_date"), "session_id")

@@ -13,7 +13,11 @@ from studytrail.sources.snapshots import scan_snapshots
 
 
 def route_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group URLs into routes and give each route's traffic, users and errors by HTTP method."""
+    """Group URLs into routes and give each route's traffic, users and errors by HTTP method.
+
+    A route is a path with its numeric ids taken out, so that one failing page shows across all
+    courses.
+    """
     requests = dedupe_requests(
         read_requests(spark, data_dir),
         url_route(F.col("url")).alias("route"),
@@ -59,7 +63,10 @@ def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_courses_per_account(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFrame:
-    """Give each account's most used courses of every week, by users and then by requests."""
+    """Give each account's most used courses of every week, by users and then by requests.
+
+    A course counts only for the account that it is listed under, not for those above.
+    """
     requests, courses = scan_snapshots(spark, data_dir, "requests", "courses")
     week = week_of("ts").alias("week_start")
     required = ["course_id", "user_id", "ts"]

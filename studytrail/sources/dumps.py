@@ -157,11 +157,17 @@ def scan_tsv(
 
 
 def scan_latest_dump(
-    spark: SparkSession, landing: str, catalog: Catalog, table: str, strict: bool = False
+    spark: SparkSession,
+    landing: str,
+    catalog: Catalog,
+    table: str,
+    strict: bool = False,
+    dump_seq: int | None = None,
 ) -> DataFrame:
-    """A table's newest dump at full width, with the catalog's names and types."""
-    folder = dump_folder(landing, table, newest_dump(spark, landing, table))
-    return scan_tsv(spark, folder, catalog[table], strict)
+    """A table's newest dump, or the given one, at full width with the catalog's names and types."""
+    if dump_seq is None:
+        dump_seq = newest_dump(spark, landing, table)
+    return scan_tsv(spark, dump_folder(landing, table, dump_seq), catalog[table], strict)
 
 
 def quarantine_dump(checked: DataFrame, quarantine: str, table: str, dump_seq: int) -> int:

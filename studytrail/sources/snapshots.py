@@ -7,9 +7,14 @@ Parquet in ``<root>/<table>.parquet``. Where both exist, the versioned one count
 from pyspark.sql import DataFrame, SparkSession
 
 from studytrail.session import run_concurrently
+from studytrail.sources import files
 from studytrail.sources.versioned import VersionedTable
 
 
+class MissingTableError(FileNotFoundError):
+    """A table has never been stored completely."""
+
+
 def snapshot_table(spark: SparkSession, root: str, table: str) -> VersionedTable:
     """The versions of a table. Those of a snapshot are numbered by the dump that each came from."""
     return VersionedTable(spark, f"{root}/{table}")
@@ -25,6 +30,8 @@ def scan_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
     versions = snapshot_table(spark, root, table)
     if versions.version() is not None:
         return versions.read()
+    if not files.exists(spark, plain_table(root, table)):
+        raise MissingTableError(f"there is no table {table} in {root}")
     return spark.read.parquet(plain_table(root, table))
 
 

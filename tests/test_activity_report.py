@@ -15,6 +15,7 @@ from studytrail.plans.activity.report import (
 )
 from studytrail.plans.dimensions.refresh import nightly_refresh_and_report
 from studytrail.plans.inputs import Dimensions, read_dimensions
+from studytrail.sources.snapshots import MissingTableError
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_same_rows
 from tests.landed_files import land_dump, read_csv, read_parquet
@@ -151,6 +152,14 @@ def test_listings_are_stored_in_order(spark, many_partitions, sample_dir, tmp_pa
     assert all(ranks.index(rank) + 1 == rank for rank in ranks)
 
 
+def test_nothing_is_exported_while_a_snapshot_is_missing(spark, tmp_path, catalog):
+    land_dump(tmp_path / "landing", "user_dim", 1, CAMPUS["user_dim"])
+    folders = [f"{tmp_path}/landing", catalog, f"{tmp_path}/snapshots", f"{tmp_path}/out"]
+    with pytest.raises(MissingTableError, match="enrollment_dim"):
+        nightly_refresh_and_report(spark, *folders, "2022.Fall", date(2022, 10, 3))
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_nightly_job_resumes_after_a_stop(spark, tmp_path, catalog, stop_before_commit):
     for name, rows in CAMPUS.items():
         land_dump(tmp_path / "landing", name, 1, rows)
