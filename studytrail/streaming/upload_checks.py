@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.photos import is_upload_confirmed
 from studytrail.functions.times import day_of, time_slot
+from studytrail.operators.skew import with_group_stats
 from studytrail.sources.ledger import Ledger
 from studytrail.sources.versioned import KeyedTable, touched_by
 from studytrail.streaming.runner import drain, stream_table
@@ -51,13 +52,19 @@ def file_by_slot(responses: DataFrame) -> DataFrame:
 
 
 def match_checks(filed: DataFrame) -> DataFrame:
-    """Each upload with the latest check of its subject that was still fresh, if there is one."""
-    in_order = Window.partitionBy(*_CELL).orderBy("fetched_at", "is_upload", "response_id")
-    check = F.when(~F.col("is_upload"), F.struct("response_id", "fetched_at"))
-    latest = F.col("latest_check")
-    fresh = F.when(latest["fetched_at"] >= F.col("fetched_at") - FRESHNESS, latest)
+    """Each upload with the latest check of its subject that was still fresh, if there is one.
+
+    Checks are carried forward over distinct instants, so a flood of retries isn't sorted together.
+    """
+
+    def carry_forward(instants: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy(*_CELL).orderBy("fetched_at")
+        return instants.withColumn("check", F.max("check").over(so_far))
+
+    check = F.max(F.when(~F.col("is_upload"), F.struct("fetched_at", "response_id"))).alias("check")
+    fresh = F.when(F.col("check.fetched_at") >= F.col("fetched_at") - FRESHNESS, F.col("check"))
     return (
-        filed.withColumn("latest_check", F.last(check, ignorenulls=True).over(in_order))
+        with_group_stats(filed, [*_CELL, "fetched_at"], [check], ["response_id"], carry_forward)
         .where("is_upload")
         .select(
             "response_id",
