@@ -18,7 +18,7 @@ from studytrail.scratch import scratch_folder
 from studytrail.sources.catalog import current_catalog
 from studytrail.sources.dumps import QUARANTINE, quarantine_dump
 from studytrail.sources.sinks import publish_table
-from studytrail.sources.snapshots import scan_snapshots
+from studytrail.sources.snapshots import scan_snapshots, snapshot_table
 from studytrail.sources.versioned import KeyedTable, VersionedTable
 
 HISTORY_SCHEMA = (
@@ -31,19 +31,20 @@ _LINE_ORDER = ("file_name", "line_no")
 
 
 class DimensionDumps:
-    """The dumps of one dimension, within a table of numbered raw lines."""
+    """The dumps of one dimension, within a table of numbered raw lines.
 
-    def __init__(self, lines: DataFrame, catalog: Catalog, table: str):
+    ``seed_version`` places the stored snapshot among them: at the dump that it came from, or before
+    all of them if that is unknown.
+    """
+
+    def __init__(self, lines: DataFrame, catalog: Catalog, table: str, snapshot_dump: int | None):
         self.table = table
         self._catalog = catalog
         self._lines = lines.where(F.col("table_name") == table)
         found = self._lines.select("dump_seq").distinct().collect()
         self.numbers = sorted(row.dump_seq for row in found)
-
-    @property
-    def seed_version(self) -> int:
-        """A table version for the stored snapshot, which precedes all dumps."""
-        return min(self.numbers, default=0) - 1
+        before_all = min(self.numbers, default=0) - 1
+        self.seed_version = before_all if snapshot_dump is None else snapshot_dump
 
     def checked(self, dump_seq: int) -> DataFrame:
         """The checked lines of one dump."""
@@ -166,7 +167,8 @@ def _read_dimension(
     spark: SparkSession, data_dir: str, table: str
 ) -> tuple[DataFrame, DimensionDumps]:
     snapshot, lines = scan_snapshots(spark, data_dir, table, "dump_lines")
-    dumps = DimensionDumps(lines, current_catalog(spark, data_dir), table)
+    snapshot_dump = snapshot_table(spark, data_dir, table).version()
+    dumps = DimensionDumps(lines, current_catalog(spark, data_dir), table, snapshot_dump)
     return ids_as_text(project_dimension(snapshot, table)), dumps
 
 

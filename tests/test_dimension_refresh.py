@@ -7,7 +7,7 @@ from studytrail.operators.shapes import Shape
 from studytrail.plans.dimensions.changes import enrollment_state_history, login_snapshot_upsert
 from studytrail.plans.dimensions.quality import dump_quarantine
 from studytrail.plans.dimensions.refresh import describe_snapshots, refresh_dimensions
-from studytrail.sources.snapshots import scan_snapshot
+from studytrail.sources.snapshots import scan_snapshot, write_snapshot
 from tests.awkward_tables import DUMP_COLUMNS, write_tables
 from tests.comparison import assert_same_rows
 from tests.landed_files import land_dump, write_catalog
@@ -137,6 +137,15 @@ def test_the_history_grows_by_one_dump_at_a_time(spark, tmp_path):
     assert_same_rows(extend(first | second), expected)
 
 
+def test_a_history_from_a_refreshed_snapshot_skips_earlier_dumps(spark, tmp_path):
+    lines = numbered("enrollment_dim", {7: ["1\t\t10"], 8: ["1\t\t11"], 9: ["1\t\t12"]})
+    stored = [{"id": 1, "course_section_id": 11}]
+    data_dir = write_tables(tmp_path, enrollment_dim=stored, dump_lines=lines)
+    write_snapshot(scan_snapshot(spark, data_dir, "enrollment_dim"), data_dir, "enrollment_dim", 8)
+    history = enrollment_state_history(spark, data_dir).drop("workflow_state")
+    assert_same_rows(history, [("1", 1, "11", None, 9), ("1", 2, "12", 9, None)])
+
+
 def test_quarantining_again_adds_no_line_twice(spark, tmp_path):
     lines = numbered("role_dim", {7: ['"broken', '"broken', "1"]})
     data_dir = write_tables(tmp_path / "data", dump_lines=lines)
