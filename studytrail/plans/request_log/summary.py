@@ -22,7 +22,7 @@ from studytrail.operators.request_log import (
     summary_deliveries,
 )
 from studytrail.operators.shapes import Shape
-from studytrail.scratch import checkpoint, materialize
+from studytrail.scratch import materialize
 from studytrail.session import run_concurrently
 from studytrail.sources import files
 from studytrail.sources.catalog import read_catalog
@@ -116,7 +116,7 @@ def update_request_summary(
 
     def count(dump_seq: int) -> tuple[DataFrame, Shape]:
         deliveries, shape = _load_dump(spark, landing, columns, archive, dump_seq)
-        return checkpoint(count_per_day(deliveries.distinct())), shape
+        return materialize(count_per_day(deliveries.distinct())), shape
 
     shapes = []
     for dump_seq, (batch, dump_shape) in zip(pending, run_concurrently(spark, count, pending)):
@@ -150,7 +150,7 @@ def update_request_summary_exact(
 
 def export_archive(spark: SparkSession, archive: str, out: str, term: str, year: str) -> Shape:
     """Export the whole history in an archive and return its size."""
-    summary = checkpoint(scan_archive_or_empty(spark, archive))
+    summary = materialize(scan_archive_or_empty(spark, archive))
     export_requests_csv(summary, out, term, year)
     return Shape("archive", summary.count(), len(summary.columns))
 
