@@ -78,6 +78,17 @@ def test_dump_files_count_once_however_late_they_land(spark, tmp_path, catalog):
     assert VersionedTable(spark, f"{state}/quarantine").read().count() == 1
 
 
+def test_a_request_counts_once_whether_it_comes_as_a_line_or_typed(spark, tmp_path, catalog):
+    request = {"id": "a", "ts": datetime(2022, 9, 1, 8), "timestamp_day": "2022-09-01"}
+    request |= {"user_id": 1, "course_id": 7, "http_status": 200, "dump_seq": 1}
+    land_dump(tmp_path / "lines", "requests", 1, [request])
+    land_parquet(tmp_path / "typed", "requests", [request, request | {"http_status": 500}])
+    archive = f"{tmp_path}/archive"
+    stream_request_dumps(spark, f"{tmp_path}/lines", f"{tmp_path}/a", catalog, archive=archive)
+    counts = stream_request_counts(spark, f"{tmp_path}/typed", f"{tmp_path}/b", archive=archive)
+    assert_same_rows(counts, [("1", "7", "2022-09-01", 2)])
+
+
 def test_last_seen(stream_with_a_stop):
     table = stream_with_a_stop(stream_last_seen, "requests", DELIVERIES, "last_seen")
     expected = []
