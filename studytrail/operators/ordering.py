@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytrail.operators.skew import with_group_stats
-from studytrail.scratch import checkpoint
+from studytrail.scratch import checkpoint, materialize
 
 
 def sort_by_group_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,5 +64,32 @@ def with_sort_rank(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str
     return ranked.drop("_range", "_ties")
 
 
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``position``: each row's number within its group in the given order, from 0.
+
+    Null is a group too, nulls sort last, and rows that tie get successive numbers. A window over
+    ``keys`` would sort each group in one task. Here a large group is cut into ranges that are
+    numbered side by side, each starting after the group's rows in the earlier ranges.
+    """
+    in_order = _ascending([*keys, *order])
+    numbered = materialize(
+        rows.repartitionByRange(*in_order)
+        .sortWithinPartitions(*in_order)
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        numbered.groupBy(*keys, "_range")
+        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+        .select(
+            F.struct(*keys, "_range").alias("_piece"),
+            (F.zeroifnull(F.sum("_rows").over(earlier)) - F.col("_first")).alias("_shift"),
+        )
+    )
+    return numbered.join(shifts, F.struct(*keys, "_range") == F.col("_piece")).select(
+        *rows.columns, (F.col("_row") + F.col("_shift")).alias("position")
+    )
+
+
 def _ascending(keys: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(key) for key in keys]

@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studytrail.session import shuffle_partitions
+
 _SALT = "_salt"
 
 
@@ -53,5 +55,5 @@ def salted_join(
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(rows.sparkSession)
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), slices).cast("int"))
