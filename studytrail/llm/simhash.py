@@ -183,11 +183,10 @@ def _pairs_in_shard(shard: pa.Table, max_distance: int) -> Iterator[Links]:
     for query, resident in candidates(residents, points, _HALVES[half], reach):
         close = np.bitwise_count(query ^ resident) <= max_distance
         query, resident = query[close], resident[close]
-        # Two residents find each other twice, and both trees find a pair close in both halves.
+        # Two residents find each other twice, and a pair belongs to the first tree sure to find it.
         is_visitor = residents[np.searchsorted(residents, query, "right") - 1] != query
-        new = is_visitor | (query < resident)
-        if half:
-            new &= np.bitwise_count((query ^ resident) & np.uint64(_HALVES[0])) > reach
+        finder = np.bitwise_count((query ^ resident) & np.uint64(_HALVES[0])) > reach
+        new = (is_visitor | (query < resident)) & (finder == half)
         yield query[new].view(np.int64), resident[new].view(np.int64)
 
 
