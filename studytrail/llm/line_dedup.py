@@ -125,5 +125,7 @@ def _windows(anchor: Column, min_lines: int, min_words: int) -> Column:
         )
         return F.when(selects, fields)
 
-    reaches = [(up, down) for up in range(min_lines) for down in range(min_lines - up)]
+    # Windows of two lines also cover the blank ones between them.
+    longest = max(min_lines, 2)
+    reaches = [(up, down) for up in range(longest) for down in range(longest - up)]
     return F.array_compact(F.array(*(window(*reach) for reach in reaches)))
