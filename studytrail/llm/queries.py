@@ -113,13 +113,14 @@ def shard_assignments(spark: SparkSession, data_dir: str, out: str | None = None
 def importance_sample(
     spark: SparkSession, data_dir: str, max_target_documents: int = MAX_TARGET_DOCUMENTS
 ) -> DataFrame:
-    """Draw the documents that read most like those labelled good and not toxic.
+    """Draw the documents that read most like those labelled as being of good quality.
 
     At most ``max_target_documents`` of them make the target model. As large a share of the corpus
-    is ``kept`` as they have among the labels, and everything if there are no labels.
+    is ``kept`` as they have among the labels, and everything if there are no labels. This is no
+    filter for toxic text: a few such words hardly change a document's weight.
     """
     docs, labels = scan_snapshots(spark, data_dir, "documents", "labels")
-    is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    is_good = F.col("quality") == 1
     good = bounded_sample(labels.where(is_good).select("doc_id").distinct(), max_target_documents)
     target = docs.join(F.broadcast(good), "doc_id", "left_semi")
     share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
