@@ -5,15 +5,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studytrail.registry import JOBS, QUERIES
+from studytrail.registry import DAILY_REPORTS, JOBS, QUERIES
 from studytrail.session import build_session
 from studytrail.sources.sinks import publish_table
 
-COMMANDS = {command.__name__: command for command in (*JOBS, *QUERIES)}
+COMMANDS = {command.__name__: command for command in (*JOBS, *DAILY_REPORTS, *QUERIES)}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -62,7 +62,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     kind, *_ = get_args(parameter.annotation) or (parameter.annotation,)
     convert = {date: date.fromisoformat, DataFrame: str}.get(kind, kind)
     flag = f"--{parameter.name.replace('_', '-')}"
-    if parameter.default is parameter.empty:
+    if kind is bool:
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif get_origin(parameter.annotation) is Sequence:
+        parser.add_argument(flag, type=convert, nargs="*", default=parameter.default)
+    elif parameter.default is parameter.empty:
         hint = "a CSV file with a header" if kind is DataFrame else None
         parser.add_argument(flag, type=convert, required=True, help=hint)
     else:

@@ -14,6 +14,6 @@ ACADEMIC_ACCOUNT_ID = 126
 PHOTO_BASE_URL = "https://photos.campus.example/"
 PHOTO_EXTENSION = "jpg"
 
-# The day as of which alerts and audits are made, and the first day that models may not learn from.
-RUN_DATE = date(2022, 11, 14)
+# The day as of which the term's standing is recorded, and the first that models may not learn from.
+CENSUS_DATE = date(2022, 11, 14)
 MODEL_CUTOFF = date(2022, 10, 31)

@@ -6,6 +6,7 @@ nothing. Spark's CSV reader repairs broken quoting silently and knows only one n
 lines are read as text and taken apart here.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -51,7 +52,9 @@ LOADED_TYPES = {
 }
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^\t]*+'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'{_OPEN_FIELD}"|(?!")[^\t]*+'
+_OPEN_LINE = rf"\A(?:(?:{_FIELD})\t)*+{_OPEN_FIELD}\z"
 _WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:\t(?:{_FIELD}))*+\z"
 _FIELD_AND_TAB = rf"\G({_FIELD})\t"
 
@@ -72,7 +75,9 @@ def without_line_end(text: Column) -> Column:
 
 def normalize_nulls(text: Column, extra_nulls: Sequence[str] = EXTRA_NULLS) -> Column:
     """Null for a null marker, otherwise the text as it stands."""
-    return F.when(~text.isin(NULL_MARKER, *extra_nulls), text)
+    # As one literal, the markers keep the plans of wide tables small and quick to build.
+    markers = F.from_json(F.lit(json.dumps([NULL_MARKER, *extra_nulls])), "array<string>")
+    return F.when(~F.array_contains(markers, text), text)
 
 
 def split_fields(line: Column) -> Column:
@@ -87,6 +92,25 @@ def split_fields(line: Column) -> Column:
     return F.when(is_plain, F.split(line, "\t")).when(is_well_quoted, unquoted)
 
 
+def ends_inside_quotes(line: Column, separator: str = "\t") -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(_OPEN_LINE.replace(r"\t", separator))
+
+
+def split_record(record: Column, separator: str = "\t") -> Column:
+    """Like ``split_fields``, but slower, for a record whose quoted fields may hold line breaks."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.substr(field, F.lit(2), F.length(field) - 2)
+        undoubled = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), undoubled).otherwise(field)
+
+    pattern = F.lit(_FIELD_AND_TAB.replace(r"\t", separator))
+    fields = F.regexp_extract_all(F.concat(record, F.lit(separator)), pattern)
+    is_well_quoted = record.rlike(_WELL_QUOTED_LINE.replace(r"\t", separator))
+    return F.when(is_well_quoted, F.transform(fields, unquoted))
+
+
 def parse_field(text: Column, loaded_type: str) -> Column:
     """A field's value in its loaded type, or null if the text doesn't fit that type."""
     match loaded_type:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Everything up to the next number that is not inside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+
 
 def json_members(text: Column) -> Column:
     """The top-level members of a JSON object as a map; null for any other text."""
@@ -28,13 +31,28 @@ def extract_json_fields(text: Column, names: Sequence[str]) -> Column:
     return _parse_whole(text, f"struct<{fields}>")
 
 
+def member_text(text: Column, name: str) -> Column:
+    """A top-level member of a JSON object, with a number exactly as it is written there."""
+
+    def exact(value: Column) -> Column:
+        # Spark has passed a number with a fraction or exponent through a double. It is read again
+        # from a copy of the text in which all numbers are strings.
+        quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+        again = extract_json_fields(quoted, [name])[name]
+        return F.when(value.rlike(r'\A(?:-?[0-9]+\.|"-?Infinity")'), again).otherwise(value)
+
+    return F.transform(F.array(extract_json_fields(text, [name])[name]), exact)[0]
+
+
 def _parse_whole(text: Column, shape: str) -> Column:
     """Parse text that is exactly one JSON value of the given shape.
 
     On its own, ``from_json`` ignores whatever follows the first value and takes an object for an
-    array of one. It does neither for an item inside a list, so the text is made one.
+    array of one. It does neither for an item inside a list, so the text is made one. A text that
+    closes that list itself gives as many items with another one after it as without.
     """
     listed = F.concat(F.lit("["), text, F.lit(", null]"))
     parsed = F.array(F.from_json(listed, f"array<{shape}>", _STANDARD_JSON))
+    is_one_item = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     # The lambda names the parsed list, so that it can be used twice without parsing twice.
-    return F.transform(parsed, lambda items: F.when(F.size(items) == 2, items[0]))[0]
+    return F.transform(parsed, lambda both: F.when((F.size(both) == 2) & is_one_item, both[0]))[0]

@@ -1,17 +1,20 @@
 """From the raw lines of dumps to typed rows, and to the lines that can't be loaded."""
 
 from collections.abc import Mapping, Sequence
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.functions.dump_format import EXTRA_NULLS, normalize_nulls, parse_field, split_fields
+from studytrail.functions.dump_format import (
+    EXTRA_NULLS,
+    normalize_nulls,
+    parse_field,
+    split_fields,
+    split_record,
+)
 
-# Spark compiles the type checks into one method, and the JVM runs an overlong method ten times more
-# slowly. So more checks than this are put inside a lambda, which Spark doesn't compile.
-_MAX_COMPILED_CHECKS = 5
+FAULT = "_fault"
 
 
 class DumpColumn(NamedTuple):
@@ -25,10 +28,13 @@ Catalog = Mapping[str, Sequence[DumpColumn]]
 
 
 def check_lines(
-    lines: DataFrame, catalog: Catalog, extra_nulls: Sequence[str] = EXTRA_NULLS
+    lines: DataFrame,
+    catalog: Catalog,
+    extra_nulls: Sequence[str] = EXTRA_NULLS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Take each ``raw_line`` that isn't blank apart into ``fields``, and ``check_records``."""
-    split = _evaluated_once(split_fields(F.col("raw_line")))
+    split = _evaluated_once((split_record if multi_line else split_fields)(F.col("raw_line")))
     records = lines.where(F.col("raw_line") != "").withColumn("fields", split)
     return check_records(records, catalog, extra_nulls)
 
@@ -46,9 +52,9 @@ def check_records(
     for name, columns in catalog.items():
         width = F.when(table == name, len(columns)).otherwise(width)
         misfit = F.when(table == name, _first_misfit(columns, extra_nulls)).otherwise(misfit)
-    n_checks = sum(column.loaded_type != "string" for column in chain(*catalog.values()))
-    if n_checks > _MAX_COMPILED_CHECKS:
-        misfit = F.transform(F.array(table), lambda _: misfit)[0]
+    # Spark would compile all type checks into one method, and the JVM runs an overlong method ten
+    # times more slowly. Inside a lambda they are not compiled.
+    misfit = F.transform(F.array(table), lambda _: misfit)[0]
     fits_width = F.size("fields") <= width
     reason = (
         F.when(width.isNull(), "unknown_table")
@@ -99,11 +105,30 @@ def apply_schema(
     return records.select(*values, *keep)
 
 
-def check_table(lines: DataFrame, catalog: Catalog, table: str) -> DataFrame:
+def with_faults(
+    checked: DataFrame,
+    columns: Sequence[DumpColumn],
+    keep: Sequence[str] = (),
+    extra_nulls: Sequence[str] = EXTRA_NULLS,
+) -> DataFrame:
+    """All lines as typed rows, with a bad one's file, text and reason in ``FAULT``."""
+    fault = F.struct("file_name", "raw_line", "column_name", "reason")
+    marked = checked.withColumn(FAULT, F.when(F.isnotnull("reason"), fault))
+    return apply_schema(marked, columns, keep=[*keep, FAULT], extra_nulls=extra_nulls)
+
+
+def check_table(
+    lines: DataFrame,
+    catalog: Catalog,
+    table: str,
+    extra_nulls: Sequence[str] = EXTRA_NULLS,
+    multi_line: bool = False,
+) -> DataFrame:
     """``check_lines`` for the lines of one table, which the catalog must list."""
     if table not in catalog:
         raise ValueError(f"the catalog has no table {table}")
-    return check_lines(lines.where(F.col("table_name") == table), {table: catalog[table]})
+    own = lines.where(F.col("table_name") == table)
+    return check_lines(own, {table: catalog[table]}, extra_nulls, multi_line)
 
 
 def _evaluated_once(value: Column) -> Column:

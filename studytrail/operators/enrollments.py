@@ -12,6 +12,7 @@ from studytrail.defaults import CURRENT_TERM
 from studytrail.functions.times import EPOCH, wall_clock
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import sort_by_group_keys
+from studytrail.operators.skew import salted_join
 
 # Enrollment states and types as the platform spells them.
 ACTIVE, COMPLETED = "active", "completed"
@@ -90,8 +91,12 @@ def join_enrollment_sections(
 
 
 def join_enrollment_users(enrollments: DataFrame, user_logins: DataFrame) -> DataFrame:
-    """One row per enrollment and login of its user, or one with nulls if there is no login."""
-    return enrollments.join(user_logins, "user_id", "left")
+    """One row per enrollment and login of its user, or one with nulls if there is no login.
+
+    The logins come from a join on the same key, so Spark couldn't split a hot user on its own.
+    """
+    own = [name for name in enrollments.columns if name not in _SECTION_COLUMNS]
+    return salted_join(enrollments, user_logins, ["user_id"], spread_by=own, how="left")
 
 
 def project_enrollment_detail(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

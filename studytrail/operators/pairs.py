@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studytrail.functions.ids import id_order
 from studytrail.operators.skew import with_group_stats
 
 BLOCK_SIZE = 256
@@ -40,7 +41,7 @@ def tiled_pairs(
         F.explode(F.sequence(F.lit(0), block)).alias("_tile_row"),
         block.alias("_tile_column"),
     )
-    in_order = F.col(f"_first.{member}") < F.col(f"_second.{member}")
+    in_order = id_order(f"_first.{member}") < id_order(f"_second.{member}")
     return (
         first.join(second, [*group, "_tile_row", "_tile_column"])
         .where(in_order | (F.col("_tile_row") != F.col("_tile_column")))

@@ -21,18 +21,21 @@ def request_columns(requests: DataFrame) -> list[str]:
     return [name for name in requests.columns if name != "dump_seq"]
 
 
-def fingerprinted(requests: DataFrame, *columns: str | Column) -> DataFrame:
-    """The given columns of every row, and 128 bits that identify its request.
+def fingerprint(names: Sequence[str]) -> list[Column]:
+    """128 bits, in two columns, that identify a request by the named columns.
 
     Shuffling these instead of whole rows leaves URLs and user agents at the scan. Two of a trillion
     different requests share a fingerprint by a chance of about one in 10^15.
     """
-    names = sorted(request_columns(requests))
-    values = [F.col(name) for name in names]
+    values = [F.col(name) for name in sorted(names)]
     # Spark's hashes skip nulls, so which values are null is hashed as well.
     content = [*(value.isNull() for value in values), *values]
-    halves = (F.xxhash64(F.lit(half), *content).alias(half) for half in FINGERPRINT)
-    return requests.select(*columns, *halves)
+    return [F.xxhash64(F.lit(half), *content).alias(half) for half in FINGERPRINT]
+
+
+def fingerprinted(requests: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns of every row, and the fingerprint of its request."""
+    return requests.select(*columns, *fingerprint(request_columns(requests)))
 
 
 def dedupe_requests(
@@ -46,10 +49,15 @@ def dedupe_requests(
     return fingerprinted(requests, *columns).distinct().drop(*FINGERPRINT)
 
 
+def summary_columns(names: Sequence[str]) -> list[str | Column]:
+    """What the daily summary needs of a request that consists of the named columns."""
+    return [*SUMMARY_KEYS, F.isnotnull("id").alias("has_id"), *fingerprint(names)]
+
+
 def summary_deliveries(requests: DataFrame, *columns: str) -> DataFrame:
     """The rows that have a user, course and day, cut to what the daily summary needs of them."""
-    has_id = F.isnotnull("id").alias("has_id")
-    return fingerprinted(drop_null_keys(requests, SUMMARY_KEYS), *columns, *SUMMARY_KEYS, has_id)
+    needed = summary_columns(request_columns(requests))
+    return drop_null_keys(requests, SUMMARY_KEYS).select(*columns, *needed)
 
 
 def count_per_day(distinct: DataFrame, *per: str) -> DataFrame:

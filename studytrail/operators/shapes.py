@@ -1,10 +1,10 @@
 """Row and column counts of a job's stages."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,13 @@ class Shape(NamedTuple):
     n_cols: int
 
 
+def measured(rows: DataFrame, stage: str) -> tuple[DataFrame, Callable[[], Shape]]:
+    """``rows``, and a function that gives their size once they have been written."""
+    size = Observation()
+    counted = rows.observe(size, F.count("*").alias("n_rows"))
+    return counted, lambda: Shape(stage, size.get["n_rows"], len(rows.columns))
+
+
 def stage_shapes(stages: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named stage, with the fields of ``Shape``."""
     shapes = (

@@ -7,7 +7,7 @@ from studytrail.functions.text import names_where
 from studytrail.operators.enrollments import filter_active, filter_students
 from studytrail.operators.hierarchy import ancestry
 from studytrail.operators.skew import salted_join, with_group_stats
-from studytrail.sources.snapshots import scan_snapshots
+from studytrail.plans.inputs import read_tables
 
 
 def effective_grading_standard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def effective_grading_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     ``distance`` is 0 for the course, 1 for its account and one more per parent. The ``source`` is
     ``none`` if the walk ends without finding a standard.
     """
-    courses, accounts = scan_snapshots(spark, data_dir, "courses", "accounts")
+    courses, accounts = read_tables(spark, data_dir, "courses", "accounts")
     first = F.get("grading_standards", 0)
     standard = [first["id"].alias("standard_id"), first["title"].alias("title")]
     owners = accounts.where(_has_standards()).select(F.col("id").alias("ancestor_id"), *standard)
@@ -57,7 +57,7 @@ def grading_standard_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These are the students whom a change to an account's standard would not reach.
     """
-    courses, enrollments = scan_snapshots(spark, data_dir, "courses", "enrollment_dim")
+    courses, enrollments = read_tables(spark, data_dir, "courses", "enrollment_dim")
     # As one struct, accounts and terms that are null match themselves in the join below.
     courses = courses.select(
         F.col("id").alias("course_id"),
@@ -132,7 +132,7 @@ def _read_standards(spark: SparkSession, data_dir: str) -> DataFrame:
             F.posexplode("grading_standards").alias("position", "standard"),
         )
 
-    accounts, courses = scan_snapshots(spark, data_dir, "accounts", "courses")
+    accounts, courses = read_tables(spark, data_dir, "accounts", "courses")
     listed = F.array_compact(F.coalesce("standard.scheme", F.array()))
     # Adding zero turns a negative zero into the ordinary one.
     grades = F.transform(listed, lambda grade: grade.withField("cutoff", grade.cutoff + 0.0))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from studytrail.operators.hierarchy import ancestry, upward_paths
 from studytrail.operators.request_log import dedupe_requests
-from studytrail.sources.snapshots import scan_snapshot, scan_snapshots
+from studytrail.plans.inputs import read_tables
+from studytrail.sources.snapshots import scan_snapshot
 
 
 def account_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def account_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The log is reduced to one row per account and user before it is handed up the tree.
     """
-    accounts, courses, requests = scan_snapshots(spark, data_dir, "accounts", "courses", "requests")
+    accounts, courses, requests = read_tables(spark, data_dir, "accounts", "courses", "requests")
     above = ancestry(accounts)
     courses = courses.select(F.col("id").alias("course_id"), "account_id")
     offered = (

@@ -19,9 +19,8 @@ from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.shapes import stage_shapes
 from studytrail.operators.skew import salted_join, with_group_stats
 from studytrail.plans.activity.report import user_activity
-from studytrail.plans.inputs import read_dimensions
+from studytrail.plans.inputs import read_dimensions, read_tables
 from studytrail.scratch import checkpoint
-from studytrail.sources.snapshots import scan_snapshots
 
 # How far the platform's note of the last activity may be from the log and still agree with it.
 ACTIVITY_TOLERANCE = timedelta(hours=1)
@@ -128,7 +127,7 @@ def section_term_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The activity report goes by the section, so these students appear under the other term.
     """
-    enrollments, sections, terms, courses = scan_snapshots(
+    enrollments, sections, terms, courses = read_tables(
         spark, data_dir, "enrollment_dim", "course_section_dim", "enrollment_term_dim", "courses"
     )
     section_terms = terms.select(
@@ -160,7 +159,7 @@ def last_activity_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     for an enrollment: the two times agree within an hour, the record is behind or ahead, or one or
     both are missing.
     """
-    enrollments, requests = scan_snapshots(spark, data_dir, "enrollment_dim", "requests")
+    enrollments, requests = read_tables(spark, data_dir, "enrollment_dim", "requests")
     pair = ["user_id", "course_id"]
     records = drop_null_keys(filter_active(enrollments), pair).select(
         F.col("id").alias("enrollment_id"), *pair, F.col("last_activity_at").alias("recorded_at")

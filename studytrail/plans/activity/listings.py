@@ -18,10 +18,9 @@ from studytrail.operators.enrollments import (
     sort_enrollment_detail,
 )
 from studytrail.operators.ordering import with_sort_rank
-from studytrail.plans.inputs import Dimensions, read_dimensions
+from studytrail.plans.inputs import Dimensions, read_dimensions, read_tables
 from studytrail.scratch import checkpoint, scratch_folder
 from studytrail.sources.sinks import publish_table
-from studytrail.sources.snapshots import scan_snapshots
 
 
 def enrollment_detail(dimensions: Dimensions, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,9 +46,9 @@ def enrollment_detail_sorted(
 
 def user_logins_sorted(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Publish all users' logins in the order of user id as text, with each row's rank."""
-    users, logins = scan_snapshots(spark, data_dir, "user_dim", "pseudonym_dim")
+    users, logins = read_tables(spark, data_dir, "user_dim", "pseudonym_dim")
     logins = logins.withColumn("login_id", F.col("id"))
-    directory = ids_as_text(join_user_logins(users, logins, keep=["login_id"]))
+    directory = checkpoint(ids_as_text(join_user_logins(users, logins, keep=["login_id"])))
     ranked = with_sort_rank(directory, ["user_id"], spread_by=["login_id"])
     in_order = sort_by_join_key(ranked, tie_breakers=["login_id"])
     return publish_table(in_order, f"{out or scratch_folder(spark, 'logins')}/user_logins")

@@ -157,7 +157,7 @@ def describe_photos(listing: DataFrame, roster: DataFrame) -> DataFrame:
     name = F.col("file_name")
     students = roster_students(roster).withColumn("on_roster", F.lit(True))
     files = listing.withColumn("sis_id", F.substring_index(name, ".", 1))
-    return files.join(students, "sis_id", "left").select(
+    return salted_join(files, students, ["sis_id"], ["file_name"], "left").select(
         name,
         "size_bytes",
         "sis_id",

@@ -16,10 +16,11 @@ from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import latest_per_key
 from studytrail.scratch import scratch_folder
 from studytrail.sources.catalog import current_catalog
+from studytrail.sources.daily import KeyedTable
 from studytrail.sources.dumps import QUARANTINE, quarantine_dump
 from studytrail.sources.sinks import publish_table
 from studytrail.sources.snapshots import scan_snapshots, snapshot_table
-from studytrail.sources.versioned import KeyedTable, VersionedTable
+from studytrail.sources.versioned import VersionedTable
 
 HISTORY_SCHEMA = (
     "id string, version int, workflow_state string, course_section_id string, "

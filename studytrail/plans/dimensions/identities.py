@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studytrail.functions.ids import id_order
 from studytrail.functions.text import ascii_lower
 from studytrail.operators.components import connected_components
 from studytrail.operators.nulls import drop_null_keys
@@ -37,13 +38,14 @@ def identity_links(logins: DataFrame) -> DataFrame:
 
 def identity_clusters(logins: DataFrame) -> DataFrame:
     """Each user with the least user of all those chained to them, and the number of these."""
-    clusters = connected_components(identity_links(logins)).toDF("user_id", "cluster_id")
+    clusters = connected_components(identity_links(logins)).toDF("user_id", "component")
     users = drop_null_keys(logins, ["user_id"]).select("user_id").distinct()
     members = users.join(clusters, "user_id", "left").withColumn(
-        "cluster_id", F.coalesce("cluster_id", "user_id")
+        "component", F.coalesce("component", "user_id")
     )
-    size = F.count("*").alias("cluster_size")
-    return with_group_stats(members, ["cluster_id"], [size], spread_by=["user_id"])
+    least, size = F.min(id_order("user_id"))["id"], F.count("*")
+    facts = [least.alias("cluster_id"), size.alias("cluster_size")]
+    return with_group_stats(members, ["component"], facts, spread_by=["user_id"]).drop("component")
 
 
 def duplicate_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """Checks that the stored tables agree with each other."""
 
+from collections import defaultdict
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytrail.defaults import RUN_DATE
+from studytrail.defaults import CENSUS_DATE
+from studytrail.functions.ids import id_order
 from studytrail.functions.text import names_where
 from studytrail.functions.times import wall_clock
 from studytrail.operators.enrollments import filter_active
 from studytrail.operators.skew import with_group_stats
-from studytrail.sources.snapshots import scan_snapshots
+from studytrail.plans.inputs import read_tables
+from studytrail.scratch import materialize
 
 # Each referring column and the table whose id it holds.
 FOREIGN_KEYS = {
@@ -27,9 +30,8 @@ FOREIGN_KEYS = {
 }
 
 
-def orphan_counts(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
-    """One row that counts how often ``column`` is null or holds no ``id`` of ``targets``."""
-    uses = rows.groupBy(F.col(column).alias("value")).count()
+def orphan_counts(uses: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row that totals the ``count`` of each ``value`` that is null or no id of ``targets``."""
     resolved = uses.join(targets.select("id"), F.col("value") == F.col("id"), "left")
     is_orphan = F.isnotnull("value") & F.isnull("id")
 
@@ -46,26 +48,33 @@ def orphan_counts(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame
 
 def dimension_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null and dangling ids in each column that points at another table."""
-    names = sorted({*FOREIGN_KEYS.values(), *(key.split(".")[0] for key in FOREIGN_KEYS)})
-    tables = dict(zip(names, scan_snapshots(spark, data_dir, *names)))
+    referring = defaultdict(list)
+    for key in FOREIGN_KEYS:
+        table, column = key.split(".")
+        use = F.struct(F.lit(key).alias("reference"), F.col(column).alias("value"))
+        referring[table].append(use)
+    names = sorted({*FOREIGN_KEYS.values(), *referring})
+    tables = dict(zip(names, read_tables(spark, data_dir, *names)))
+    # All of a table's references are counted in one scan of it.
+    references = (tables[name].select(F.inline(F.array(*own))) for name, own in referring.items())
+    uses = materialize(reduce(DataFrame.union, references).groupBy("reference", "value").count())
     audits = []
     for key, target in FOREIGN_KEYS.items():
-        table, column = key.split(".")
-        counts = orphan_counts(tables[table], column, tables[target])
+        counts = orphan_counts(uses.where(F.col("reference") == key), tables[target])
         audits.append(counts.select(F.lit(key).alias("reference"), "*"))
     return reduce(DataFrame.unionByName, audits)
 
 
 def enrollment_anomalies(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """List the active enrollments that the registrar should close, merge or correct.
 
-    ``term_ended``: the section's term ended before the run date. ``repeated``: an enrollment with a
-    lower id has the same user, section and type. ``other_course``: the section belongs to another
-    course than the enrollment names.
+    ``term_ended``: the section's term ended before the run date, by default today. ``repeated``: an
+    enrollment with a lower id has the same user, section and type. ``other_course``: the section
+    belongs to another course than the enrollment names.
     """
-    enrollments, sections, terms = scan_snapshots(
+    enrollments, sections, terms = read_tables(
         spark, data_dir, "enrollment_dim", "course_section_dim", "enrollment_term_dim"
     )
     ends = terms.select(F.col("id").alias("enrollment_term_id"), "date_end")
@@ -75,12 +84,12 @@ def enrollment_anomalies(
         "date_end",
     )
     seat = ["user_id", "course_section_id", "type"]
-    first = F.min("id").alias("first")
+    first = F.min(id_order("id"))["id"].alias("first")
     active = with_group_stats(filter_active(enrollments), seat, [first], spread_by=["id"])
     has_seat = F.isnotnull("user_id") & F.isnotnull("course_section_id")
     anomalies = names_where(
         {
-            "term_ended": F.col("date_end") < wall_clock(run_date),
+            "term_ended": F.col("date_end") < wall_clock(run_date or date.today()),
             "repeated": has_seat & (F.col("id") != F.col("first")),
             "other_course": F.col("course_id") != F.col("section_course_id"),
         }
@@ -91,3 +100,8 @@ def enrollment_anomalies(
         .select(F.col("id").alias("enrollment_id"), *seat, "course_id", "anomalies")
         .where(F.size("anomalies") > 0)
     )
+
+
+def census_enrollment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the enrollment anomalies as of the term's census date."""
+    return enrollment_anomalies(spark, data_dir, run_date=CENSUS_DATE)

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studytrail.plans.request_log.summary import SUMMARY_SCHEMA, summary_table
+from studytrail.plans.request_log.summary import (
+    SUMMARY_SCHEMA,
+    summary_table,
+    update_request_summary,
+)
 from studytrail.sources.feather import import_feather
-from studytrail.sources.sinks import publish_table
-from studytrail.sources.snapshots import plain_table
+from studytrail.sources.snapshots import store_table
+from studytrail.sources.versioned import BEFORE_ALL_DUMPS, FULL
 
 
 def import_feather_archive(
@@ -16,16 +20,33 @@ def import_feather_archive(
     ``schema`` is in DDL form. Importing again replaces the table, and a file that doesn't fit
     fails the job before anything is replaced.
     """
-    return publish_table(import_feather(spark, source, schema), plain_table(out, table))
+    return store_table(import_feather(spark, source, schema), out, table)
 
 
 def import_request_archive(
-    spark: SparkSession, source: str, archive: str, through_dump: int
+    spark: SparkSession,
+    source: str,
+    landing: str,
+    catalog: str,
+    archive: str,
+    term_rows: DataFrame,
+    out: str,
+    *,
+    archived_through: int = BEFORE_ALL_DUMPS,
+    through_dump: int | None = None,
 ) -> DataFrame:
-    """Start the request archive from a Feather summary of the dumps up to ``through_dump``."""
+    """Start the request archive from a Feather summary, and continue it with the landed dumps.
+
+    An archive that exists is never replaced, so the same command can be run after every dump; the
+    rest is ``update_request_summary``. If the landing folder still has dumps that the summary
+    holds, ``archived_through`` names the last of them.
+    """
     summary = summary_table(spark, archive)
     if summary.log.version() is None:
-        summary.upsert(import_feather(spark, source, SUMMARY_SCHEMA), through_dump)
-    elif summary.log.commits()[0].version != through_dump:
+        summary.upsert(import_feather(spark, source, SUMMARY_SCHEMA), archived_through, FULL)
+    elif summary.log.commits()[0][:2] != (archived_through, FULL):
         raise ValueError(f"{archive} was started from other dumps")
+    update_request_summary(
+        spark, landing, catalog, archive, term_rows, out, through_dump=through_dump
+    )
     return summary.read()

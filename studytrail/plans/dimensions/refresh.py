@@ -1,12 +1,14 @@
 """Turns landed dimension dumps into the typed, narrowed snapshots that reports read."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studytrail.functions.dump_format import EXTRA_NULLS
 from studytrail.functions.times import format_time
 from studytrail.operators.dimensions import KEPT_COLUMNS, project_dimension, require_kept_columns
 from studytrail.operators.shapes import Shape
@@ -14,7 +16,7 @@ from studytrail.plans.activity.report import student_last_activity
 from studytrail.session import run_concurrently
 from studytrail.sources.catalog import read_catalog
 from studytrail.sources.dumps import QUARANTINE, LandedDump, landed_dumps
-from studytrail.sources.snapshots import snapshot_table, write_unless_empty
+from studytrail.sources.snapshots import snapshot_size, snapshot_table, write_unless_empty
 
 log = logging.getLogger(__name__)
 
@@ -25,13 +27,22 @@ _DESCRIPTION_SCHEMA = (
 
 
 def refresh_dimensions(
-    spark: SparkSession, landing: str, catalog: str, out: str, *, through_dump: int | None = None
+    spark: SparkSession,
+    landing: str,
+    catalog: str,
+    out: str,
+    *,
+    through_dump: int | None = None,
+    extra_nulls: Sequence[str] = EXTRA_NULLS,
+    multi_line: bool = False,
 ) -> list[Shape]:
     """Replace each dimension's snapshot by the good rows of its newest landed dump.
 
-    A dump without good rows is passed over: the snapshot stays, or takes an earlier dump that it
-    had missed. Bad lines go to ``<out>/quarantine``. A dump that is stored already is not read
-    again, so a restart does only what is left. ``through_dump`` ignores later dumps.
+    All dumps later than the snapshot are applied in order, and the bad lines of each go to
+    ``<out>/quarantine``. One without good rows leaves the snapshot as it is. A dump that is stored
+    already is not read again, so a restart does only what is left. ``through_dump`` ignores later
+    dumps, ``extra_nulls`` are the further texts that mean null, and ``multi_line`` allows line
+    breaks in quoted fields.
 
     Returns the size of each table's newest dump, which is 0 rows if it was empty or missing.
     """
@@ -39,22 +50,19 @@ def refresh_dimensions(
     require_kept_columns(columns)
 
     def load(table: str, dump_seq: int) -> int:
-        dump = LandedDump(spark, landing, columns, table, dump_seq)
-        n_rows = dump.quarantine(f"{out}/{QUARANTINE}")
-        rows = project_dimension(dump.rows(), table)
-        if not write_unless_empty(rows, out, table, dump_seq, n_rows):
-            log.warning("Dump %d of %s has no good rows", dump_seq, table)
-        return n_rows
+        dump = LandedDump(spark, landing, columns, table, dump_seq, extra_nulls, multi_line)
+        with dump.decoded(KEPT_COLUMNS[table], f"{out}/{QUARANTINE}") as (rows, shape):
+            kept = project_dimension(rows, table)
+            if not write_unless_empty(kept, out, table, dump_seq, shape.n_rows):
+                log.warning("Dump %d of %s has no good rows", dump_seq, table)
+        return shape.n_rows
 
     def refresh(table: str) -> Shape:
-        snapshot = snapshot_table(spark, out, table)
-        sizes = []
-        for dump_seq in reversed(landed_dumps(spark, landing, table, through_dump)):
-            is_stored = snapshot.has_reached(dump_seq)
-            sizes.append(snapshot.read().count() if is_stored else load(table, dump_seq))
-            if is_stored or sizes[-1] > 0:
-                break
-        return Shape(table, sizes[0] if sizes else 0, len(KEPT_COLUMNS[table]))
+        landed = landed_dumps(spark, landing, table, through_dump)
+        sizes = [load(table, dump) for dump in snapshot_table(spark, out, table).lacks(landed)]
+        if landed and not sizes:
+            sizes.append(snapshot_size(spark, out, table))
+        return Shape(table, sizes[-1] if sizes else 0, len(KEPT_COLUMNS[table]))
 
     return run_concurrently(spark, refresh, KEPT_COLUMNS)
 
@@ -67,13 +75,17 @@ def nightly_refresh_and_report(
     out: str,
     term: str,
     run_date: date,
+    *,
+    extra_nulls: Sequence[str] = EXTRA_NULLS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Refresh the snapshots, then export the term's student activity report from them.
 
     The report starts only when every snapshot is complete, and fails if one has never been
     stored. After a stop, run the job again.
     """
-    for shape in refresh_dimensions(spark, landing, catalog, snapshots):
+    dump_format = {"extra_nulls": extra_nulls, "multi_line": multi_line}
+    for shape in refresh_dimensions(spark, landing, catalog, snapshots, **dump_format):
         log.info("Newest dump of %s: %d rows, %d columns", *shape)
     return student_last_activity(spark, snapshots, term=term, run_date=run_date, out=out)
 
@@ -94,7 +106,7 @@ def describe_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
             .select(
                 F.lit(table).alias("table_name"),
                 "column_name",
-                F.lit(dump_seq).alias("snapshot_dump_seq"),
+                F.lit(dump_seq).try_cast("int").alias("snapshot_dump_seq"),
                 "n_rows",
                 "n_null",
                 "min_value",

@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studytrail.defaults import CURRENT_TERM, RUN_DATE
+from studytrail.defaults import CENSUS_DATE, CURRENT_TERM
+from studytrail.functions.ids import id_order
 from studytrail.functions.times import day_of, run_stamp, wall_clock
 from studytrail.operators.enrollments import (
     ACTIVE,
@@ -19,10 +20,9 @@ from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.pairs import tiled_pairs
 from studytrail.operators.request_log import dedupe_requests
 from studytrail.operators.skew import salted_join, with_group_stats
-from studytrail.plans.inputs import read_requests, read_term_enrollments
+from studytrail.plans.inputs import read_requests, read_tables, read_term_enrollments
 from studytrail.scratch import checkpoint, scratch_folder
 from studytrail.sources.sinks import publish_table
-from studytrail.sources.snapshots import scan_snapshots
 
 # A visit by a teacher or assistant covers its own day and the days after it, this many in all.
 ATTENDED_DAYS = 7
@@ -83,15 +83,17 @@ def inactive_student_alerts(
     data_dir: str,
     *,
     term: str = CURRENT_TERM,
-    run_date: date = RUN_DATE,
+    run_date: date | None = None,
     max_idle_days: int = 14,
     out: str | None = None,
 ) -> DataFrame:
     """Store the students who have stayed away from a course too long, with the teachers to tell.
 
-    Only what happened before the run date counts, so a late rerun gives the same alerts.
+    Only what happened before the run date, by default today, counts. So a late rerun for the same
+    date gives the same alerts.
     """
-    enrollments, requests = scan_snapshots(spark, data_dir, "enrollment_dim", "requests")
+    run_date = run_date or date.today()
+    enrollments, requests = read_tables(spark, data_dir, "enrollment_dim", "requests")
     run_time = wall_clock(run_date)
 
     def last_before_run(rows: DataFrame, time: str) -> DataFrame:
@@ -106,10 +108,10 @@ def inactive_student_alerts(
         .where(last_seen.isNull() | (last_seen < run_time - timedelta(days=max_idle_days)))
     )
     teachers = (
-        filter_active(enrollments)
+        drop_null_keys(filter_active(enrollments), ["user_id"])
         .where(F.col("type") == TEACHER)
         .groupBy("course_id")
-        .agg(F.sort_array(F.collect_set("user_id")).alias("teacher_ids"))
+        .agg(F.sort_array(F.collect_set(id_order("user_id")))["id"].alias("teacher_ids"))
     )
     alerts = salted_join(idle, teachers, ["course_id"], ["user_id"], "left").select(
         *_PAIR,
@@ -121,12 +123,19 @@ def inactive_student_alerts(
     return publish_table(alerts, f"{out}/inactive_students_{run_stamp(run_date)}")
 
 
+def census_inactive_students(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
+    """Store the alerts about inactive students as of the term's census date."""
+    return inactive_student_alerts(spark, data_dir, run_date=CENSUS_DATE, out=out)
+
+
 def instructor_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each course's days on which students worked and no staff had looked in for a week.
 
     Teachers and assistants are staff, also if they are enrolled as students too.
     """
-    enrollments, requests = scan_snapshots(spark, data_dir, "enrollment_dim", "requests")
+    enrollments, requests = read_tables(spark, data_dir, "enrollment_dim", "requests")
     is_staff = F.col("is_staff")
     members = (
         drop_null_keys(filter_active(enrollments), _PAIR)
@@ -171,7 +180,7 @@ def unenrolled_course_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only requests that succeeded count, so each row is access that someone should look into.
     """
-    enrollments, requests = scan_snapshots(spark, data_dir, "enrollment_dim", "requests")
+    enrollments, requests = read_tables(spark, data_dir, "enrollment_dim", "requests")
     served = (
         dedupe_requests(requests.where(F.col("http_status") < 400), *_PAIR, "ts", required=_PAIR)
         .groupBy(*_PAIR)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from studytrail.functions.times import day_of, week_of
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import dedupe_requests
-from studytrail.plans.inputs import read_requests
-from studytrail.sources.snapshots import scan_snapshots
+from studytrail.plans.inputs import read_requests, read_tables
+from studytrail.scratch import materialize
 
 # The log's controllers by kind of tool, and the HTTP methods with which users change something.
 TOOL_KINDS = {
@@ -50,7 +50,7 @@ def course_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     A series runs on for six days after a request, but not past the end of the log.
     """
     requests = drop_null_keys(read_requests(spark, data_dir), ["course_id", "ts"])
-    daily = (
+    daily = materialize(
         dedupe_requests(requests, "course_id", day_of("ts").alias("day"), "user_id")
         .groupBy("course_id", "day")
         .agg(F.count("*").alias("requests"), F.count_distinct("user_id").alias("users"))
@@ -60,7 +60,7 @@ def course_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     def total(name: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(name)).otherwise(0))
 
-    last_day = requests.agg(F.max(day_of("ts"))).scalar()
+    last_day = daily.agg(F.max("day")).scalar()
     # Handing each day on to the days that look back at it also brings the quiet days about.
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(7))))
@@ -80,7 +80,7 @@ def course_tool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``contributors`` counts the users who changed something rather than only read.
     """
-    courses, requests = scan_snapshots(spark, data_dir, "courses", "requests")
+    courses, requests = read_tables(spark, data_dir, "courses", "requests")
     tool, uses = F.col("controller"), F.col("count")
     kind = F.coalesce(
         *(F.when(tool.isin(*tools), name) for name, tools in TOOL_KINDS.items()), F.lit("other")
@@ -89,18 +89,19 @@ def course_tool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{name}_requests": F.sum(F.when(kind == name, uses)) for name in (*TOOL_KINDS, "other")
     }
     most_used = F.min_by(tool, F.when(tool.isNotNull(), F.struct(-uses, tool)))
-    usage = (
-        dedupe_requests(requests, "course_id", "controller", required=["course_id"])
-        .groupBy("course_id", "controller")
+    writer = F.when(F.col("http_method").isin(*WRITING_METHODS), F.col("user_id")).alias("writer")
+    cells = materialize(
+        dedupe_requests(requests, "course_id", "controller", writer, required=["course_id"])
+        .groupBy("course_id", "controller", "writer")
         .count()
-        .groupBy("course_id")
-        .agg(*(total.alias(name) for name, total in totals.items()), most_used.alias("top_tool"))
     )
-    contributors = (
-        requests.where(F.col("http_method").isin(*WRITING_METHODS))
+    usage = (
+        cells.groupBy("course_id", "controller")
+        .agg(F.sum(uses).alias("count"))
         .groupBy("course_id")
-        .agg(F.count_distinct("user_id").alias("contributors"))
+        .agg(*(total.alias(name) for name, total in totals.items()), most_used.alias("top_tool"))
     )
+    contributors = cells.groupBy("course_id").agg(F.count_distinct("writer").alias("contributors"))
     counts = [*totals, "contributors"]
     return (
         courses.select(F.col("id").alias("course_id"))

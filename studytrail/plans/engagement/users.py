@@ -6,14 +6,22 @@ holds no more rows than the calendar has periods, even for an account that a scr
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studytrail.functions.times import day_of, seconds_between, time_slot, week_of
+from studytrail.functions.times import (
+    EPOCH,
+    day_of,
+    seconds_between,
+    time_slot,
+    wall_clock,
+    week_of,
+)
 from studytrail.operators.intervals import SESSION_GAP, number_sessions
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import dedupe_requests
 from studytrail.plans.inputs import read_requests
+from studytrail.scratch import materialize
 
 # A week is a drop if it has at most this share of the mean of the weeks before it.
 DROP_RATIO = 0.25
@@ -30,7 +38,7 @@ def weekly_engagement_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     mean. Weeks start on Monday, and none after the end of the log is flagged.
     """
     requests = drop_null_keys(read_requests(spark, data_dir), _IN_COURSE)
-    weekly = (
+    weekly = materialize(
         dedupe_requests(requests, "user_id", week_of("ts").alias("week"))
         .groupBy("user_id", "week")
         .count()
@@ -46,11 +54,11 @@ def weekly_engagement_drops(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     usual = F.col("previous_requests") / LOOKBACK_WEEKS
-    last_day = requests.agg(F.max(day_of("ts"))).scalar()
+    last_week = weekly.agg(F.max("week")).scalar()
     return weeks.where(
         (F.col("previous_requests") >= MIN_PREVIOUS_REQUESTS)
         & (F.col("requests") <= usual * DROP_RATIO)
-        & (F.col("week_start") <= last_day)
+        & (F.col("week_start") <= last_week)
     ).withColumn("ratio", F.col("requests") / usual)
 
 
@@ -90,13 +98,24 @@ def user_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessionize(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per run of a user's requests without a pause longer than ``gap``.
 
-    The sessions' bounds follow from times alone; each request then finds its session by its slot.
-    Of tools used at the same instant, the least name counts.
+    The log is read once, into a row per user, course and slot of the clock. The sessions' bounds
+    follow from those rows' times. Of tools used at the same instant, the least name counts.
     """
-    timed = drop_null_keys(requests, ["user_id", "ts"])
-    slot = time_slot(F.col("ts"), gap).alias("slot")
-    slots = timed.groupBy("user_id", slot).agg(
-        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at")
+    tool, first, last = F.col("controller"), F.col("first_at"), F.col("last_at")
+    earliness = wall_clock(EPOCH) - F.col("ts")
+    pieces = materialize(
+        dedupe_requests(requests, *_IN_COURSE, "controller", required=["user_id", "ts"])
+        .groupBy("user_id", time_slot(F.col("ts"), gap).alias("slot"), "course_id")
+        .agg(
+            F.count("*").alias("requests"),
+            F.min("ts").alias("first_at"),
+            F.max("ts").alias("last_at"),
+            F.min_by(tool, F.struct("ts", tool.isNull(), tool)).alias("first_tool"),
+            F.min_by(tool, F.struct(earliness, tool.isNull(), tool)).alias("last_tool"),
+        )
+    )
+    slots = pieces.groupBy("user_id", "slot").agg(
+        F.min(first).alias("started_at"), F.max(last).alias("ended_at")
     )
     session = Window.partitionBy("user_id", "session_no")
     bounds = number_sessions(slots, ["user_id"], gap).withColumns(
@@ -105,21 +124,15 @@ def sessionize(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
             "ended_at": F.max("ended_at").over(session),
         }
     )
-
-    def tool_at(time: str) -> Column:
-        return F.min(F.when(F.col("ts") == F.col(time), F.col("controller")))
-
     return (
-        dedupe_requests(timed, *_IN_COURSE, "controller")
-        .select("*", slot)
-        .join(bounds, ["user_id", "slot"])
+        pieces.join(bounds, ["user_id", "slot"])
         .groupBy("user_id", "started_at", "ended_at", "session_no")
         .agg(
-            F.count("*").alias("requests"),
+            F.sum("requests").alias("requests"),
             F.count_distinct("course_id").alias("courses"),
             seconds_between(F.col("started_at"), F.col("ended_at")).alias("duration_seconds"),
-            tool_at("started_at").alias("entry_tool"),
-            tool_at("ended_at").alias("exit_tool"),
+            F.min(F.when(first == F.col("started_at"), F.col("first_tool"))).alias("entry_tool"),
+            F.min(F.when(last == F.col("ended_at"), F.col("last_tool"))).alias("exit_tool"),
         )
     )
 

@@ -8,6 +8,7 @@ lose a pair. No class is ever gathered into a list.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from studytrail.functions.ids import id_order
 from studytrail.operators.enrollments import class_lists, taken_enrollments
 from studytrail.operators.pairs import tiled_pairs
 from studytrail.operators.skew import salted_join, with_group_stats
@@ -41,8 +42,8 @@ def similar_classes(members: DataFrame) -> DataFrame:
         .join(copies.select("class_id", "course_id").toDF("smaller", "one"), "smaller")
         .join(copies.select("class_id", "course_id").toDF("larger", "other"), "larger")
         .select(
-            F.least("one", "other").alias("course_a"),
-            F.greatest("one", "other").alias("course_b"),
+            F.least(id_order("one"), id_order("other"))["id"].alias("course_a"),
+            F.greatest(id_order("one"), id_order("other"))["id"].alias("course_b"),
             "shared_students",
             "similarity",
         )

@@ -1,40 +1,47 @@
 """Makes the stored tables that queries read, other than the snapshots, from landed files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytrail.operators.dimensions import KEPT_COLUMNS
+from studytrail.functions.dump_format import EXTRA_NULLS
 from studytrail.operators.shapes import Shape
 from studytrail.sources.catalog import read_catalog, scan_catalog_document
 from studytrail.sources.dumps import QUARANTINE, LandedDump, landed_dumps, scan_numbered_lines
 from studytrail.sources.exports import scan_entities, scan_roster
-from studytrail.sources.sinks import publish_table
-from studytrail.sources.snapshots import plain_table, snapshot_table
-from studytrail.sources.versioned import ADDED, Commit
-
-
-def store_request_dumps(spark: SparkSession, landing: str, catalog: str, out: str) -> list[Shape]:
+from studytrail.sources.snapshots import snapshot_table, store_table
+
+
+def store_request_dumps(
+    spark: SparkSession,
+    landing: str,
+    catalog: str,
+    out: str,
+    *,
+    extra_nulls: Sequence[str] = EXTRA_NULLS,
+    multi_line: bool = False,
+) -> list[Shape]:
     """Add the request dumps that came since the last run to the table ``requests``."""
     columns = read_catalog(spark, catalog)
     log = snapshot_table(spark, out, "requests")
 
     def add(dump_seq: int) -> Shape:
-        def write(rows: DataFrame) -> Commit:
-            return log.prepare(rows.withColumn("dump_seq", F.lit(dump_seq)), dump_seq, ADDED)
-
-        dump = LandedDump(spark, landing, columns, "requests", dump_seq)
-        pending, shape = dump.load(write, f"{out}/{QUARANTINE}")
-        log.commit(pending)
+        dump = LandedDump(spark, landing, columns, "requests", dump_seq, extra_nulls, multi_line)
+        with dump.decoded(dump.columns, f"{out}/{QUARANTINE}") as (rows, shape):
+            log.append(rows.withColumn("dump_seq", F.lit(dump_seq)), dump_seq)
         return shape
 
-    stored = {commit.version for commit in log.commits()}
-    return [add(dump) for dump in landed_dumps(spark, landing, "requests") if dump not in stored]
+    return list(map(add, log.lacks(landed_dumps(spark, landing, "requests"))))
 
 
 def store_dump_lines(spark: SparkSession, landing: str, out: str) -> DataFrame:
-    """Store the landed dimension dumps line by line as the table ``dump_lines``."""
-    lines = scan_numbered_lines(spark, landing, list(KEPT_COLUMNS))
-    return publish_table(lines, plain_table(out, "dump_lines"), ["table_name", "dump_seq"])
+    """Store every landed dump file line by line as the table ``dump_lines``.
+
+    Nothing is trimmed or checked, and a file without bytes gives one null line. Each run replaces
+    the table, which stays readable until the new one is complete.
+    """
+    return store_table(scan_numbered_lines(spark, landing), out, "dump_lines")
 
 
 def store_catalog(spark: SparkSession, catalog: str, schema_version: int, out: str) -> DataFrame:
@@ -50,4 +57,4 @@ def store_catalog(spark: SparkSession, catalog: str, schema_version: int, out: s
 def store_export(spark: SparkSession, source: str, table: str, out: str) -> DataFrame:
     """Store an export as the table ``accounts``, ``courses``, ``api_responses`` or ``roster``."""
     rows = scan_roster(spark, source) if table == "roster" else scan_entities(spark, source, table)
-    return publish_table(rows, plain_table(out, table))
+    return store_table(rows, out, table)

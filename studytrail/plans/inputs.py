@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studytrail.operators.dimensions import project_dimension
+from studytrail.operators.dimensions import ids_as_text, project_dimension
 from studytrail.operators.enrollments import term_enrollments
 from studytrail.sources.snapshots import scan_snapshot, scan_snapshots
 
@@ -25,15 +25,29 @@ class Dimensions(NamedTuple):
         return term_enrollments(self.enrollments, self.sections, self.terms, term)
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Stored tables whose ids all have one type, so that any of them can be compared.
+
+    Ids from dumps are text, which need not be a number. If one table has such ids, those of the
+    others are turned into text too.
+    """
+    tables = scan_snapshots(spark, data_dir, *names)
+    # A request's own id is always text, so it is the user's that tells.
+    types = (dict(table.dtypes) for table in tables)
+    if any(own.get("user_id", own.get("id")) == "string" for own in types):
+        return list(map(ids_as_text, tables))
+    return tables
+
+
 def read_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
     """The five snapshots. One that lacks a kept column is an error."""
     tables = (*_TERM_TABLES, "user_dim", "pseudonym_dim")
-    return Dimensions(*map(project_dimension, scan_snapshots(spark, data_dir, *tables), tables))
+    return Dimensions(*map(project_dimension, read_tables(spark, data_dir, *tables), tables))
 
 
 def read_term_enrollments(spark: SparkSession, data_dir: str, term: str) -> DataFrame:
     """The active student enrollments of a term."""
-    return term_enrollments(*scan_snapshots(spark, data_dir, *_TERM_TABLES), term)
+    return term_enrollments(*read_tables(spark, data_dir, *_TERM_TABLES), term)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ that lie close together in a student's order of enrollment, so the work grows in
 enrollments, and students are never scored against the whole catalog.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studytrail.functions.ids import id_order
 from studytrail.operators.enrollments import taken_enrollments
 from studytrail.operators.nulls import drop_null_keys
-from studytrail.operators.ordering import top_per_group, with_sort_rank
+from studytrail.operators.ordering import top_per_group, with_position, with_sort_rank
 from studytrail.operators.skew import with_group_stats
 from studytrail.scratch import checkpoint, scratch_folder
 from studytrail.sources.sinks import publish_table
@@ -27,9 +28,6 @@ CONTEXT = 4
 SHRINKAGE = 5
 MIN_CONFIDENCE = 0.05
 
-# A history longer than any student's is dealt into strands of about this length, ordered apart.
-_STRAND_LENGTH = 1000
-
 _PAIR = ["user_id", "course_id"]
 
 
@@ -38,7 +36,7 @@ def split_history(enrollments: DataFrame) -> DataFrame:
     courses = (
         drop_null_keys(taken_enrollments(enrollments), _PAIR)
         .groupBy(*_PAIR)
-        .agg(F.max(F.col("id").cast("bigint")).alias("enrollment_id"))
+        .agg(F.max(id_order("id")).alias("enrollment_id"))
     )
     tested = F.when(F.count("*") >= MIN_COURSES_FOR_TEST, F.max("enrollment_id")).alias("tested")
     return with_group_stats(courses, ["user_id"], [tested], ["course_id"]).select(
@@ -50,17 +48,17 @@ def split_history(enrollments: DataFrame) -> DataFrame:
 
 def learn_rules(history: DataFrame, popularity: DataFrame) -> DataFrame:
     """For each ``course_id``, the ``related`` courses and the ``confidence`` in each."""
-    strands = F.ceil(F.count("*") / _STRAND_LENGTH).alias("strands")
-    strand = F.pmod(F.xxhash64("course_id"), "strands")
-    in_order = Window.partitionBy("user_id", strand).orderBy("enrollment_id")
-    steps = [step for step in range(-CONTEXT, CONTEXT + 1) if step != 0]
-    nearby = F.array(*(F.lead("course_id", step).over(in_order) for step in steps))
+    placed = with_position(history.select(*_PAIR, "enrollment_id"), ["user_id"], ["enrollment_id"])
+    ahead = F.explode(F.sequence(F.col("position") + 1, F.col("position") + CONTEXT))
+    earlier = placed.select("user_id", F.col("course_id").alias("earlier"), ahead.alias("position"))
+    both_ways = (
+        F.struct(F.col(one).alias("course_id"), F.col(other).alias("related"))
+        for one, other in (("course_id", "earlier"), ("earlier", "course_id"))
+    )
     confidence = F.col("count") / (F.col("students") + SHRINKAGE)
     return (
-        with_group_stats(history, ["user_id"], [strands], spread_by=["enrollment_id"])
-        .withColumn("nearby", nearby)
-        .select("course_id", F.explode("nearby").alias("related"))
-        .where(F.isnotnull("related"))
+        placed.join(earlier, ["user_id", "position"])
+        .select(F.inline(F.array(*both_ways)))
         .groupBy("course_id", "related")
         .count()
         .join(popularity, "course_id")
@@ -82,7 +80,7 @@ def recommend(history: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
         .agg(F.sum(F.col("score").cast("decimal(12,11)")).cast("double").alias("score"))
         .join(history, _PAIR, "left_anti")
     )
-    return top_per_group(candidates, ["user_id"], [F.desc("score"), F.asc("course_id")], n)
+    return top_per_group(candidates, ["user_id"], [F.desc("score"), id_order("course_id")], n)
 
 
 def course_recommendations(
@@ -101,9 +99,8 @@ def course_recommendations(
 
 def _popular_courses(history: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
     """For each student, enough of the top courses that ``n`` are new, scored below any rule."""
-    chart = with_sort_rank(
-        popularity.withColumn("rarity", -F.col("students")), ["rarity", "course_id"], ["course_id"]
-    )
+    order = {"rarity": -F.col("students"), "course": id_order("course_id")}
+    chart = with_sort_rank(popularity.withColumns(order), list(order), ["course_id"])
     depths = history.groupBy("user_id").agg((F.count("*") + n).alias("depth"))
     chart = chart.where(F.col("sort_rank") <= depths.agg(F.max("depth")).scalar())
     score = MIN_CONFIDENCE / 10 / F.col("sort_rank")

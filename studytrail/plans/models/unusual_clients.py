@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.times import time_slot
-from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import dedupe_requests
 from studytrail.plans.inputs import read_requests
+from studytrail.scratch import materialize
 
 # For each signal, the value up to which it is no evidence and the value at which it is proof.
 SIGNAL_SCALES = {
@@ -30,6 +30,8 @@ UNUSUAL_SCORE = 0.5
 # A share is taken over this many requests more than there are, so that a handful proves nothing.
 _SHARE_SHRINKAGE = 10
 
+_ORIGINS = ["remote_ip", "user_agent"]
+
 
 def client_signals(requests: DataFrame) -> DataFrame:
     """Each user's number of ``requests`` and their signals, rolled up from minutes to days."""
@@ -38,13 +40,16 @@ def client_signals(requests: DataFrame) -> DataFrame:
         "user_id",
         time_slot(F.col("ts"), timedelta(minutes=1)).alias("minute"),
         F.isnull("session_id").alias("lacks_session"),
+        *(F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in _ORIGINS),
         required=["user_id", "ts"],
     )
+    minutes, count = materialize(distinct.groupBy(*distinct.columns).count()), F.col("count")
+    sessionless = F.sum(count * F.col("lacks_session").cast("int"))
     totals = [F.sum(name).alias(name) for name in ("requests", "sessionless")]
     sessionless_share = F.sum("sessionless") / (F.sum("requests") + _SHARE_SHRINKAGE)
     pace = (
-        distinct.groupBy("user_id", "minute")
-        .agg(F.count("*").alias("requests"), F.count_if("lacks_session").alias("sessionless"))
+        minutes.groupBy("user_id", "minute")
+        .agg(F.sum(count).alias("requests"), sessionless.alias("sessionless"))
         .groupBy("user_id", F.floor(F.col("minute") / 60).alias("hour"))
         .agg(*totals, F.max("requests").alias("peak"))
         .groupBy("user_id", F.floor(F.col("hour") / 24))
@@ -57,7 +62,7 @@ def client_signals(requests: DataFrame) -> DataFrame:
             sessionless_share.alias("sessionless_share"),
         )
     )
-    return pace.join(_variety(requests), "user_id", "left").fillna(0)
+    return pace.join(_variety(minutes), "user_id", "left").fillna(0)
 
 
 def score_signals(signals: DataFrame) -> DataFrame:
@@ -81,16 +86,15 @@ def unusual_client_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_signals(client_signals(read_requests(spark, data_dir)))
 
 
-def _variety(requests: DataFrame) -> DataFrame:
+def _variety(minutes: DataFrame) -> DataFrame:
     """The most addresses, and the most user agents, that each user had within one clock hour."""
 
     def peak(source: str) -> Column:
         return F.max(F.when(F.col("source") == source, F.col("values")))
 
     return (
-        drop_null_keys(requests, ["user_id", "ts"])
-        .withColumn("hour", time_slot(F.col("ts"), timedelta(hours=1)))
-        .unpivot(["user_id", "hour"], ["remote_ip", "user_agent"], "source", "value")
+        minutes.withColumn("hour", F.floor(F.col("minute") / 60))
+        .unpivot(["user_id", "hour"], _ORIGINS, "source", "value")
         .groupBy("user_id", "hour", "source")
         .agg(F.count_distinct("value").alias("values"))
         .groupBy("user_id")

@@ -19,18 +19,22 @@ def dump_batches(requests: DataFrame) -> DataFrame:
     """What each dump brings for each user, course and day, any of which may be null.
 
     ``requests`` counts the distinct requests and ``new`` those that no earlier dump held. The two
-    ``*_with_id`` columns count the same among requests that have an id.
+    ``*_with_id`` columns count the same among requests that have an id. The row whose keys are all
+    null also has the dump's whole number of ``deliveries``.
     """
     request = [*SUMMARY_KEYS, "has_id", *FINGERPRINT]
     deliveries = (
         fingerprinted(requests, *SUMMARY_KEYS, F.isnotnull("id").alias("has_id"), "dump_seq")
-        .groupBy(*request)
-        .agg(F.collect_set("dump_seq").alias("dumps"))
+        .withColumn("whole_dump", F.col("dump_seq"))
+        .groupingSets([request, ["whole_dump"]], *request, "whole_dump")
+        .agg(F.collect_set("dump_seq").alias("dumps"), F.count("*").alias("deliveries"))
         .withColumn("dump_seq", F.explode("dumps"))
     )
-    is_new = F.col("dump_seq") == F.array_min("dumps")
+    is_request = F.isnull("whole_dump")
+    is_new = is_request & (F.col("dump_seq") == F.array_min("dumps"))
     return deliveries.groupBy(*SUMMARY_KEYS, "dump_seq").agg(
-        F.count("*").alias("requests"),
+        F.sum(F.when(~is_request, F.col("deliveries"))).alias("deliveries"),
+        F.count_if(is_request).alias("requests"),
         F.count_if(is_new).alias("new"),
         F.count_if("has_id").alias("requests_with_id"),
         F.count_if(is_new & F.col("has_id")).alias("new_with_id"),
@@ -43,13 +47,13 @@ def request_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_rows`` counts deliveries. The other counts are of the dump's distinct requests, and
     ``n_redelivered`` of those that an earlier dump had brought already.
     """
-    requests = read_requests(spark, data_dir)
     lacks_key = F.isnull("user_id") | F.isnull("course_id") | F.isnull("timestamp_day")
     distinct = F.col("requests")
-    contents = (
-        dump_batches(requests)
+    return (
+        dump_batches(read_requests(spark, data_dir))
         .groupBy("dump_seq")
         .agg(
+            F.sum("deliveries").alias("n_rows"),
             F.sum(distinct).alias("n_distinct"),
             F.sum(distinct - F.col("new")).alias("n_redelivered"),
             F.sum(F.when(lacks_key, distinct).otherwise(0)).alias("n_null_key"),
@@ -59,7 +63,6 @@ def request_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("timestamp_day").alias("last_day"),
         )
     )
-    return requests.groupBy("dump_seq").agg(F.count("*").alias("n_rows")).join(contents, "dump_seq")
 
 
 def summary_merge_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import sort_by_group_keys
 from studytrail.operators.request_log import daily_request_counts, request_columns
 from studytrail.plans.inputs import read_requests
-from studytrail.scratch import checkpoint, scratch_folder
+from studytrail.scratch import checkpoint, materialize, scratch_folder
 from studytrail.sources.sinks import publish_csv, publish_table
 from studytrail.sources.snapshots import scan_snapshots
 
@@ -43,12 +43,15 @@ def summary_by_term(daily_counts: DataFrame, terms: DataFrame) -> DataFrame:
         day_of("date_start").alias("starts"),
         F.coalesce(day_of("date_end"), F.lit(_LAST_DAY).cast("date")).alias("ends"),
     )
-    # Listing each term under its years turns the range join into one on equal keys.
-    years = spans.withColumn("year", F.explode(F.sequence(F.year("starts"), F.year("ends"))))
-    days = daily_counts.withColumn("day", parse_day(F.col("timestamp_day")))
-    in_term = [F.year("day") == F.col("year"), F.col("day").between(F.col("starts"), F.col("ends"))]
+    days = materialize(daily_counts.withColumn("day", parse_day(F.col("timestamp_day"))))
+    # The log's distinct days are one short list, from which each term picks those that it holds.
+    calendar = days.agg(F.collect_set("day")).scalar()
+    held = F.filter("calendar", lambda day: day.between(F.col("starts"), F.col("ends")))
+    term_days = spans.withColumn("calendar", calendar).select(
+        "term_id", "sis_term_id", F.explode(held).alias("day")
+    )
     return (
-        days.join(years, in_term)
+        days.join(term_days, "day")
         .groupBy("term_id", "user_id", "course_id", "sis_term_id")
         .agg(
             F.sum("requests").alias("requests"),

@@ -1,17 +1,22 @@
 """Keeps the archive of requests per user, course and day up to date from request dumps.
 
 There are two ways to do so, and an archive must stay with one. The established rule needs only the
-counts but can be off; the exact one remembers every request. Both write only the keys that a dump
-touches.
+counts but can be off; the exact one remembers every request and the dumps that delivered it. Both
+read only the days that a dump touches, and write only its keys.
 """
 
 import logging
 import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from studytrail.operators.decoding import Catalog
+from studytrail.functions.dump_format import EXTRA_NULLS
+from studytrail.functions.times import parse_day
 from studytrail.operators.dimensions import ids_as_text
+from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import sort_by_group_keys
 from studytrail.operators.request_log import (
     FINGERPRINT,
@@ -19,17 +24,18 @@ from studytrail.operators.request_log import (
     SUMMARY_KEYS,
     count_per_day,
     merge_summaries,
+    summary_columns,
     summary_deliveries,
 )
-from studytrail.operators.shapes import Shape
+from studytrail.operators.shapes import Shape, measured
 from studytrail.scratch import materialize
-from studytrail.session import run_concurrently
 from studytrail.sources import files
 from studytrail.sources.catalog import read_catalog
+from studytrail.sources.daily import DELETED, REWRITTEN, KeyedTable
 from studytrail.sources.dumps import QUARANTINE, LandedDump, landed_dumps, newest_dump
 from studytrail.sources.ledger import Ledger
 from studytrail.sources.sinks import publish_csv
-from studytrail.sources.versioned import KeyedTable, touched_by
+from studytrail.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -37,19 +43,19 @@ REQUESTS = "requests"
 
 _KEY_SCHEMA = "user_id string, course_id string, timestamp_day string"
 SUMMARY_SCHEMA = f"{_KEY_SCHEMA}, requests bigint"
+CORRECTIONS_SCHEMA = f"{_KEY_SCHEMA}, requests_before bigint, requests_after bigint"
 _COUNTED_SCHEMA = f"{_KEY_SCHEMA}, has_id boolean, {FINGERPRINT_SCHEMA}"
 
 # The tables inside an archive.
-_COUNTS, _COUNTED = "counts", "counted"
+_COUNTS, _COUNTED, CORRECTIONS = "counts", "counted", "corrections"
 
 
 def summary_table(spark: SparkSession, archive: str) -> KeyedTable:
     """The counts in an archive. Fails if the location holds anything but an archive."""
-    foreign = set(files.list_names(spark, archive)) - {_COUNTS, _COUNTED, QUARANTINE}
+    foreign = set(files.list_names(spark, archive)) - {_COUNTS, _COUNTED, CORRECTIONS, QUARANTINE}
     if foreign:
         raise ValueError(f"{archive} is not a request archive: it holds {min(foreign)}")
-    keys = ["timestamp_day", "user_id", "course_id"]
-    return KeyedTable(spark, f"{archive}/{_COUNTS}", SUMMARY_SCHEMA, keys)
+    return KeyedTable(spark, f"{archive}/{_COUNTS}", SUMMARY_SCHEMA, SUMMARY_KEYS, _day())
 
 
 def scan_archive_or_empty(spark: SparkSession, archive: str) -> DataFrame:
@@ -64,14 +70,65 @@ def merge_batch(batch: DataFrame, archive: str, dump_seq: int) -> None:
         raise ValueError(f"{archive} is kept by the exact rule")
     summary = summary_table(spark, archive)
     if not summary.log.has_reached(dump_seq):
-        archived = summary.lookup(batch.select(*SUMMARY_KEYS), touched_by(batch, "timestamp_day"))
+        archived = summary.lookup(batch.select(*SUMMARY_KEYS))
         summary.upsert(merge_summaries(archived, batch), dump_seq)
 
 
+class ExactArchive:
+    """A ledger of the counted requests, and the counts that follow from it.
+
+    The ledger is written first. Whatever a stopped run left undone, the next one does.
+    """
+
+    def __init__(self, spark: SparkSession, archive: str):
+        self.summary = summary_table(spark, archive)
+        self.corrections = VersionedTable(spark, f"{archive}/{CORRECTIONS}", CORRECTIONS_SCHEMA)
+        self._counted = Ledger(spark, f"{archive}/{_COUNTED}", _COUNTED_SCHEMA, FINGERPRINT, _day())
+        if self._counted.log.version() is None and self.summary.log.version() is not None:
+            raise ValueError(f"{archive} is kept by the established rule")
+
+    def count(self, deliveries: DataFrame) -> None:
+        """Count those of some summary deliveries whose request hasn't been counted."""
+        self._catch_up()
+        self._counted.record(deliveries)
+        self._catch_up()
+
+    def withdraw(self, dump_seq: int) -> None:
+        """Take out the requests that only this dump delivered."""
+        self._catch_up()
+        self._counted.withdraw(dump_seq)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        if self.summary.log.version() == self._counted.log.version():
+            return
+        version, kind, _ = self._counted.log.commits()[-1]
+        if kind == REWRITTEN:
+            changes = self._corrected(version)
+        else:
+            changes = self.summary.plus(count_per_day(self._counted.unreflected(self.summary)))
+        self.summary.upsert(changes, version)
+
+    def _corrected(self, version: int) -> DataFrame:
+        """Count the days of a withdrawal again, and store and return what that changes."""
+        before, after = F.col("requests_before"), F.col("requests_after")
+        if not self.corrections.has_reached(version):
+            days = self._counted.log.days_changed_by(version)
+            stored = self.summary.read(days).withColumnRenamed("requests", "requests_before")
+            counts = count_per_day(self._counted.rows(days).distinct())
+            counts = counts.withColumnRenamed("requests", "requests_after")
+            both = stored.join(counts, list(SUMMARY_KEYS), "left")
+            self.corrections.append(both.where(~before.eqNullSafe(after)), version)
+        corrections = self.corrections.read(after=version - 1)
+        return corrections.withColumns({"requests": after, DELETED: after.isNull()})
+
+
 def merge_requests_exact(requests: DataFrame, archive: str) -> None:
     """Count those of ``requests`` that the archive hasn't counted, however they are delivered."""
+    delivery = {"dump_seq"}.intersection(requests.columns)
     # With ids as text, a request has one fingerprint whether it came as a dump line or typed.
-    _count_new(summary_deliveries(ids_as_text(requests)), archive)
+    deliveries = summary_deliveries(ids_as_text(requests), *delivery)
+    ExactArchive(requests.sparkSession, archive).count(deliveries)
 
 
 def current_term(term_rows: DataFrame) -> tuple[str, str]:
@@ -82,13 +139,14 @@ def current_term(term_rows: DataFrame) -> tuple[str, str]:
     return str(first.term), str(first.year)
 
 
-def export_requests_csv(summary: DataFrame, out: str, term: str, year: str) -> str:
-    """Write a summary in key order and return the path. The term only names the export."""
+def export_requests_csv(summary: DataFrame, out: str, term: str, year: str) -> Shape:
+    """Write a whole summary in key order and return its size. The term only names the export."""
     name = f"{term}{year}_requests"
     if not re.fullmatch(r"\w[\w. -]*", name):
         raise ValueError(f"{name!r} can't name an export")
-    publish_csv(sort_by_group_keys(summary, SUMMARY_KEYS), f"{out}/{name}")
-    return f"{out}/{name}"
+    rows, shape = measured(sort_by_group_keys(summary, SUMMARY_KEYS), "archive")
+    publish_csv(rows, f"{out}/{name}")
+    return shape()
 
 
 def update_request_summary(
@@ -100,29 +158,35 @@ def update_request_summary(
     out: str,
     *,
     through_dump: int | None = None,
+    extra_nulls: Sequence[str] = EXTRA_NULLS,
+    multi_line: bool = False,
 ) -> list[Shape]:
     """Merge the newest request dump into the archive by the established rule, and export it all.
 
     The rule is not safe to repeat, so the archive records its last dump with each write. Only later
-    dumps are merged: usually just the newest, and after missed runs each in turn.
-    ``through_dump`` ignores later dumps.
+    dumps are merged: usually just the newest, and after missed runs each in turn. The rule has no
+    place for a dump that lands after a later one was merged. ``through_dump`` ignores later dumps,
+    ``extra_nulls`` are the further texts that mean null, and ``multi_line`` allows line breaks in
+    quoted fields.
 
-    Returns the sizes of each dump, of its daily counts and of the archive.
+    Returns the sizes of each dump, of its daily counts and of the archive, after a
+    ``skipped dump <n>`` without rows for every dump that came too late.
     """
     term, year = current_term(term_rows)
     columns = read_catalog(spark, catalog)
-    landed = landed_dumps(spark, landing, REQUESTS, through_dump)
-    pending = _unmerged(landed, summary_table(spark, archive))
-
-    def count(dump_seq: int) -> tuple[DataFrame, Shape]:
-        deliveries, shape = _load_dump(spark, landing, columns, archive, dump_seq)
-        return materialize(count_per_day(deliveries.distinct())), shape
-
+    merged = summary_table(spark, archive).log
     shapes = []
-    for dump_seq, (batch, dump_shape) in zip(pending, run_concurrently(spark, count, pending)):
-        merge_batch(batch, archive, dump_seq)
-        shapes += [dump_shape, Shape(f"batch {dump_seq}", batch.count(), len(batch.columns))]
-    return [*shapes, export_archive(spark, archive, out, term, year)]
+    for dump_seq in merged.lacks(landed_dumps(spark, landing, REQUESTS, through_dump)):
+        if merged.has_reached(dump_seq):
+            log.warning("Dump %d landed after later ones were merged and is not counted", dump_seq)
+            shapes.append(Shape(f"skipped dump {dump_seq}", 0, 0))
+            continue
+        dump = LandedDump(spark, landing, columns, REQUESTS, dump_seq, extra_nulls, multi_line)
+        with _deliveries(dump, archive) as (deliveries, dump_shape):
+            batch, batch_shape = measured(count_per_day(deliveries.distinct()), f"batch {dump_seq}")
+            merge_batch(materialize(batch), archive, dump_seq)
+        shapes += [dump_shape, batch_shape()]
+    return [*shapes, export_requests_csv(scan_archive_or_empty(spark, archive), out, term, year)]
 
 
 def update_request_summary_exact(
@@ -134,6 +198,8 @@ def update_request_summary_exact(
     out: str | None = None,
     *,
     dump_seq: int | None = None,
+    extra_nulls: Sequence[str] = EXTRA_NULLS,
+    multi_line: bool = False,
 ) -> list[Shape]:
     """Fold a request dump, by default the newest, into the exact archive, and export that.
 
@@ -143,42 +209,34 @@ def update_request_summary_exact(
     term, year = current_term(term_rows)
     if dump_seq is None:
         dump_seq = newest_dump(spark, landing, REQUESTS)
-    deliveries, shape = _load_dump(spark, landing, read_catalog(spark, catalog), archive, dump_seq)
-    _count_new(deliveries, archive)
-    return [shape] if out is None else [shape, export_archive(spark, archive, out, term, year)]
-
+    columns, exact = read_catalog(spark, catalog), ExactArchive(spark, archive)
+    dump = LandedDump(spark, landing, columns, REQUESTS, dump_seq, extra_nulls, multi_line)
+    with _deliveries(dump, archive) as (deliveries, shape):
+        exact.count(deliveries.withColumn("dump_seq", F.lit(dump_seq)))
+    if out is None:
+        return [shape]
+    return [shape, export_requests_csv(exact.summary.read(), out, term, year)]
 
-def export_archive(spark: SparkSession, archive: str, out: str, term: str, year: str) -> Shape:
-    """Export the whole history in an archive and return its size."""
-    summary = materialize(scan_archive_or_empty(spark, archive))
-    export_requests_csv(summary, out, term, year)
-    return Shape("archive", summary.count(), len(summary.columns))
 
+def withdraw_request_dump(spark: SparkSession, archive: str, dump_seq: int) -> DataFrame:
+    """Take a faulty dump back out of an exact archive, and give the counts that this corrects.
 
-def _unmerged(landed: list[int], summary: KeyedTable) -> list[int]:
-    """The dumps that come after the last merged one. The rule has no place for an earlier one."""
-    merged = [commit.version for commit in summary.log.commits()]
-    if not merged:
-        return landed
-    missed = [dump for dump in landed if merged[0] < dump < merged[-1] and dump not in merged]
-    if missed:
-        log.warning("Dumps %s landed after later ones were merged and are not counted", missed)
-    return [dump for dump in landed if dump > merged[-1]]
+    Requests that another dump delivered too stay, and the landed files aren't needed. A key that is
+    left without requests has a null ``requests_after``. The corrections are also added to
+    ``<archive>/corrections``. Afterwards, a mended delivery of the dump can be folded in.
+    """
+    exact = ExactArchive(spark, archive)
+    reported = exact.summary.log.version()
+    exact.withdraw(dump_seq)
+    return exact.corrections.read(after=reported)
 
 
-def _load_dump(
-    spark: SparkSession, landing: str, catalog: Catalog, archive: str, dump_seq: int
-) -> tuple[DataFrame, Shape]:
+@contextmanager
+def _deliveries(dump: LandedDump, archive: str) -> Iterator[tuple[DataFrame, Shape]]:
     """A dump's summary deliveries and its size. Its bad lines are quarantined."""
-    dump = LandedDump(spark, landing, catalog, REQUESTS, dump_seq)
-    return dump.load(lambda rows: materialize(summary_deliveries(rows)), f"{archive}/{QUARANTINE}")
+    with dump.decoded(summary_columns(dump.columns), f"{archive}/{QUARANTINE}") as (rows, shape):
+        yield drop_null_keys(rows, SUMMARY_KEYS), shape
 
 
-def _count_new(deliveries: DataFrame, archive: str) -> None:
-    spark = deliveries.sparkSession
-    summary = summary_table(spark, archive)
-    counted = Ledger(spark, f"{archive}/{_COUNTED}", _COUNTED_SCHEMA, FINGERPRINT, "timestamp_day")
-    if counted.log.version() is None and summary.log.version() is not None:
-        raise ValueError(f"{archive} is kept by the established rule")
-    new, version = counted.admit(deliveries, summary)
-    summary.upsert(summary.plus(count_per_day(new), touched_by(new, "timestamp_day")), version)
+def _day() -> Column:
+    return parse_day(F.col("timestamp_day"))

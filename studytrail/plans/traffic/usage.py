@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studytrail.functions.ids import id_order
 from studytrail.functions.text import url_route
 from studytrail.functions.times import week_of
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.ordering import top_per_group
 from studytrail.operators.request_log import dedupe_requests
-from studytrail.plans.inputs import read_requests
-from studytrail.sources.snapshots import scan_snapshots
+from studytrail.plans.inputs import read_requests, read_tables
 
 
 def route_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rollup_code`` tells a totalled column from a real null: 4 for the term, 2 for the account and
     1 for the tool. The log is reduced per user before it is joined and multiplied into subtotals.
     """
-    requests, courses = scan_snapshots(spark, data_dir, "requests", "courses")
+    requests, courses = read_tables(spark, data_dir, "requests", "courses")
     cell = ["course_id", "controller", "user_id"]
     places = courses.select(F.col("id").alias("course_id"), "term.sis_term_id", "account_id")
     axes = ["sis_term_id", "account_id", "controller"]
@@ -67,7 +67,7 @@ def top_courses_per_account(spark: SparkSession, data_dir: str, *, n: int = 3) -
 
     A course counts only for the account that it is listed under, not for those above.
     """
-    requests, courses = scan_snapshots(spark, data_dir, "requests", "courses")
+    requests, courses = read_tables(spark, data_dir, "requests", "courses")
     week = week_of("ts").alias("week_start")
     required = ["course_id", "user_id", "ts"]
     weekly = (
@@ -79,7 +79,7 @@ def top_courses_per_account(spark: SparkSession, data_dir: str, *, n: int = 3) -
         F.col("id").alias("course_id"), "account_id", F.col("name").alias("course_name")
     )
     chart = ["account_id", "week_start"]
-    order = [F.desc("users"), F.desc("requests"), F.asc("course_id")]
+    order = [F.desc("users"), F.desc("requests"), id_order("course_id")]
     return top_per_group(weekly.join(listed, "course_id"), chart, order, n).select(
         *chart, "place", "course_id", "course_name", "users", "requests"
     )

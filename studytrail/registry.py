@@ -5,7 +5,15 @@ from studytrail.plans.accounts import listings as account_listings
 from studytrail.plans.accounts import standards, tree
 from studytrail.plans.activity import diagnostics, listings, report
 from studytrail.plans.avatars import coverage, uploads
-from studytrail.plans.dimensions import changes, identities, integrity, legacy, quality, refresh
+from studytrail.plans.dimensions import (
+    changes,
+    erasure,
+    identities,
+    integrity,
+    legacy,
+    quality,
+    refresh,
+)
 from studytrail.plans.engagement import classes, courses, users
 from studytrail.plans.estimates import similar_classes, sketches
 from studytrail.plans.models import (
@@ -42,6 +50,8 @@ JOBS = (
     legacy.import_request_archive,
     summary.update_request_summary,
     summary.update_request_summary_exact,
+    summary.withdraw_request_dump,
+    erasure.erase_deleted_users,
     account_listings.grading_standards_audit,
     account_listings.account_catalog,
     uploads.avatar_worklist,
@@ -58,6 +68,9 @@ JOBS = (
     upload_checks.stream_upload_confirmations,
 )
 
+# Daily reports need only the folder of stored tables, and go by the date on which they run.
+DAILY_REPORTS = (classes.inactive_student_alerts, integrity.enrollment_anomalies)
+
 # Queries need only the folder of stored tables.
 QUERIES = (
     report.student_last_activity,
@@ -74,7 +87,7 @@ QUERIES = (
     quality.dump_column_profile,
     quality.schema_drift_check,
     integrity.dimension_orphan_audit,
-    integrity.enrollment_anomalies,
+    integrity.census_enrollment_anomalies,
     changes.enrollment_snapshot_changes,
     changes.login_snapshot_upsert,
     changes.enrollment_state_history,
@@ -86,7 +99,7 @@ QUERIES = (
     audits.request_day_completeness,
     audits.summary_merge_drift,
     classes.student_course_engagement,
-    classes.inactive_student_alerts,
+    classes.census_inactive_students,
     classes.instructor_presence,
     classes.unenrolled_course_access,
     classes.course_co_enrollment,

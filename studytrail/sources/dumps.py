@@ -5,35 +5,37 @@ it is complete. Files may be compressed, but Spark can't split gzip, so land man
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from typing import TypeVar
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.dump_format import EXTRA_NULLS, without_line_end
 from studytrail.operators.decoding import (
+    FAULT,
     Catalog,
     DumpColumn,
     apply_schema,
     bad_lines,
-    check_lines,
-    check_records,
     check_table,
     good_lines,
+    with_faults,
 )
 from studytrail.operators.shapes import Shape
-from studytrail.scratch import materialize
+from studytrail.scratch import cached
 from studytrail.sources import files
-from studytrail.sources.sinks import publish_table
+from studytrail.sources.sinks import publish
+from studytrail.sources.text_files import file_name, number_lines, scan_lines, scan_records
 
 log = logging.getLogger(__name__)
 
-Written = TypeVar("Written")
-
 # The folder for bad lines within a job's output.
 QUARANTINE = "quarantine"
 
+LINES_SCHEMA = "file_name string, line_no bigint, table_name string, dump_seq int, raw_line string"
+
 _DUMP_PREFIX = "dump_seq="
 
 
@@ -67,69 +69,70 @@ def newest_dump(spark: SparkSession, landing: str, table: str) -> int:
 
 
 class LandedDump:
-    """One dump of a table. No other dump's files are listed or read."""
+    """One dump of a table. No other dump's files are listed or read.
+
+    ``extra_nulls`` and ``multi_line`` are as in ``scan_tsv``.
+    """
 
     def __init__(
-        self, spark: SparkSession, landing: str, catalog: Catalog, table: str, dump_seq: int
+        self,
+        spark: SparkSession,
+        landing: str,
+        catalog: Catalog,
+        table: str,
+        dump_seq: int,
+        extra_nulls: Sequence[str] = EXTRA_NULLS,
+        multi_line: bool = False,
     ):
         self.table = table
         self.dump_seq = dump_seq
-        lines = _scan_lines(spark, dump_folder(landing, table, dump_seq))
-        self._checked = check_table(lines.withColumn("table_name", F.lit(table)), catalog, table)
-        self._columns = catalog[table]
-
-    def rows(self) -> DataFrame:
-        """The good rows, named and typed."""
-        return apply_schema(good_lines(self._checked), self._columns)
-
-    def quarantine(self, folder: str) -> int:
-        """Keep the bad lines in a quarantine folder, and count the good ones."""
-        return quarantine_dump(self._checked, folder, self.table, self.dump_seq)
-
-    def load(self, write: Callable[[DataFrame], Written], quarantine: str) -> tuple[Written, Shape]:
-        """Have ``write`` store the good rows, then quarantine the bad lines if there are any.
-
-        Lines are counted on their way through, so a clean dump is decoded only once. ``write``
-        must not shuffle, because Spark loses the counts of a stage that turns out to be empty.
+        folder = dump_folder(landing, table, dump_seq)
+        checked = _scan_checked(spark, folder, catalog, table, extra_nulls, multi_line)
+        self._typed = with_faults(checked, catalog[table], extra_nulls=extra_nulls)
+        self.columns = [column.name for column in catalog[table]]
+
+    @contextmanager
+    def decoded(
+        self, columns: Sequence[str | Column], quarantine: str
+    ) -> Iterator[tuple[DataFrame, Shape]]:
+        """Quarantine the bad lines, then give some columns of the good rows, and the dump's size.
+
+        The files are read and decoded once; only the wanted columns are cached for the block.
         """
-        watched, counts = _counting(self._checked)
-        written = write(apply_schema(good_lines(watched), self._columns))
-        if counts.get["bad"]:
-            self.quarantine(quarantine)
-        return written, Shape(f"dump {self.dump_seq}", counts.get["good"], len(self._columns))
+        with cached(self._typed.select(*columns, FAULT)) as rows:
+            faults = rows.select(f"{FAULT}.*")
+            n_rows = quarantine_dump(faults, quarantine, self.table, self.dump_seq)
+            shape = Shape(f"dump {self.dump_seq}", n_rows, len(self.columns))
+            yield rows.where(F.isnull(FAULT)).drop(FAULT), shape
+
+
+def scan_table_lines(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """The raw lines of all of a table's dumps, each with a ``place`` that orders it in its file."""
+    folders = [dump_folder(landing, table, dump) for dump in landed_dumps(spark, landing, table)]
+    dump = F.regexp_extract("_metadata.file_path", f"/{_DUMP_PREFIX}(-?[0-9]+)/[^/]+$", 1)
+    return spark.read.text(folders, lineSep="\n").select(
+        file_name(),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.lit(table).alias("table_name"),
+        dump.cast("int").alias("dump_seq"),
+        without_line_end(F.col("value")).alias("raw_line"),
+    )
 
 
-def scan_numbered_lines(spark: SparkSession, landing: str, tables: Sequence[str]) -> DataFrame:
-    """The raw lines of all dumps of some tables, each with its ``line_no`` in its file.
+def scan_numbered_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """The raw lines of all landed files, each with its ``line_no`` in its file.
 
-    A large file is still read in splits; each is numbered on from the splits before it.
+    A line ends at a line feed, a carriage return or both. A file without bytes gives one null line.
+    Files whose names start with a dot or an underscore are markers, not data.
     """
-    reader = spark.read.schema("value string, table_name string, dump_seq int")
-    text = reader.text(landing, lineSep="\n").where(F.col("table_name").isin(*tables))
-    lines = materialize(
-        text.select(
-            "*",
-            "_metadata.file_path",
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("position"),
-        )
-    )
-    split = ["file_path", "file_block_start"]
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
-        .withColumn("last_line_no", F.sum("n_lines").over(in_file))
-    )
-    line_no = F.col("last_line_no") - (F.col("last_position") - F.col("position"))
-    return lines.join(splits, split).select(
-        "file_name",
-        line_no.alias("line_no"),
-        "table_name",
-        "dump_seq",
-        without_line_end(F.col("value")).alias("raw_line"),
-    )
+    text = spark.read.schema("value string, table_name string, dump_seq int").text(landing)
+    lines = number_lines(text).select("file_name", "line_no", "table_name", "dump_seq", "value")
+    empty = []
+    for path in files.empty_files(spark, f"{table_folder(landing, '*')}/{_DUMP_PREFIX}*/[^._]*"):
+        *_, table, dump, name = path.split("/")
+        table = unquote(table.partition("=")[2])
+        empty.append((name, 1, table, int(dump.removeprefix(_DUMP_PREFIX)), None))
+    return spark.createDataFrame(empty, LINES_SCHEMA).coalesce(1).union(lines)
 
 
 def scan_tsv(
@@ -143,16 +146,10 @@ def scan_tsv(
 ) -> DataFrame:
     """The typed rows of files in the dump format. A bad line is skipped, or fails if ``strict``.
 
-    With ``multi_line``, quoted fields may hold line breaks. Files then can't be split, and broken
-    quoting is read past instead of being found.
+    ``extra_nulls`` are the texts that mean null besides the source's own marker. With
+    ``multi_line``, quoted fields may hold line breaks; that costs two shuffles of the lines.
     """
-    table = F.lit(path).alias("table_name")
-    if multi_line:
-        records = _scan_multi_line_records(spark, path, len(columns))
-        checked = check_records(records.select("*", table), {path: columns}, extra_nulls)
-    else:
-        lines = _scan_lines(spark, path)
-        checked = check_lines(lines.select("*", table), {path: columns}, extra_nulls)
+    checked = _scan_checked(spark, path, {path: columns}, path, extra_nulls, multi_line)
     return apply_schema(good_lines(checked, strict), columns, overrides, extra_nulls=extra_nulls)
 
 
@@ -163,38 +160,35 @@ def scan_latest_dump(
     table: str,
     strict: bool = False,
     dump_seq: int | None = None,
+    extra_nulls: Sequence[str] = EXTRA_NULLS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """A table's newest dump, or the given one, at full width with the catalog's names and types."""
     if dump_seq is None:
         dump_seq = newest_dump(spark, landing, table)
-    return scan_tsv(spark, dump_folder(landing, table, dump_seq), catalog[table], strict)
+    folder = dump_folder(landing, table, dump_seq)
+    return scan_tsv(spark, folder, catalog[table], strict, None, extra_nulls, multi_line)
 
 
 def quarantine_dump(checked: DataFrame, quarantine: str, table: str, dump_seq: int) -> int:
     """Keep a dump's bad lines, in place of those kept for it before, and count its good ones."""
-    checked, counts = _counting(checked)
-    bad = bad_lines(checked).drop("table_name", "dump_seq")
-    publish_table(bad, dump_folder(quarantine, table, dump_seq))
+    counts = Observation()
+    good, bad = F.count_if(F.isnull("reason")).alias("good"), F.count("reason").alias("bad")
+    faulty = bad_lines(checked.observe(counts, good, bad)).drop("table_name", "dump_seq")
+    publish(checked.sparkSession, dump_folder(quarantine, table, dump_seq), faulty.write.parquet)
     if counts.get["bad"]:
         log.warning("Quarantined %d lines of %s dump %d", counts.get["bad"], table, dump_seq)
     return counts.get["good"]
 
 
-def _counting(checked: DataFrame) -> tuple[DataFrame, Observation]:
-    counts = Observation()
-    good, bad = F.count_if(F.isnull("reason")).alias("good"), F.count("reason").alias("bad")
-    return checked.observe(counts, good, bad), counts
-
-
-def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    text = spark.read.text(path, lineSep="\n")
-    return text.select("_metadata.file_name", without_line_end(F.col("value")).alias("raw_line"))
-
-
-def _scan_multi_line_records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    # One column more than declared shows up the records that have too many fields.
-    *declared, surplus = names = [f"field_{position}" for position in range(width + 1)]
-    schema = ", ".join(f"{name} string" for name in names)
-    records = spark.read.csv(path, schema, sep="\t", escape='"', multiLine=True)
-    fields = F.concat(F.array(*declared), F.array_compact(F.array(surplus)))
-    return records.select("_metadata.file_name", fields.alias("fields"))
+def _scan_checked(
+    spark: SparkSession,
+    path: str,
+    catalog: Catalog,
+    table: str,
+    extra_nulls: Sequence[str],
+    multi_line: bool,
+) -> DataFrame:
+    records = scan_records(spark, path) if multi_line else scan_lines(spark, path)
+    named = records.select("file_name", "raw_line", F.lit(table).alias("table_name"))
+    return check_table(named, catalog, table, extra_nulls, multi_line)

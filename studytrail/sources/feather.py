@@ -1,7 +1,8 @@
 """Reads Feather files, the format in which snapshots and archives used to be kept.
 
 Executors open the files through Arrow's own file systems and read a range of record batches each,
-so a large file is spread over many tasks and is never in memory whole.
+so a large file is spread over many tasks. Files in the format's first version, which Arrow wrote
+until 2020, have no batches: one task loads such a file whole, and needs the memory for it.
 """
 
 import math
@@ -11,12 +12,13 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.feather
-import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from studytrail.sources.arrow_files import locate
+
 SPLIT_BYTES = 32 * 1024 * 1024
 
 _SPLIT_SCHEMA = "uri string, split bigint, splits bigint"
@@ -105,6 +107,5 @@ def _convert(values: pa.Array, wanted: pa.DataType) -> pa.Array:
 
 
 def _open(uri: str) -> pa.NativeFile:
-    scheme, _, rest = uri.partition(":")
-    file_system, path = pyarrow.fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    file_system, path = locate(uri)
     return file_system.open_input_file(path)

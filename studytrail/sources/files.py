@@ -3,6 +3,8 @@
 There is deliberately no way to delete here: the library leaves that to a retention policy.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files without bytes that match a glob pattern; Spark's readers skip them."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location) or ()
+    return [one.getPath().toString() for one in found if one.getLen() == 0 and one.isFile()]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file. Fails if it exists."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, folder)

@@ -1,51 +1,92 @@
 """A stored memory of what has been counted, for jobs to which no row is too late.
 
 Such a memory grows with the log and can never expire, so it is kept in Parquet and not in
-executors' state stores. Only the periods that a batch touches are read back.
+executors' state stores. Only the days that a batch touches are read back, and of their rows only
+those that a Bloom filter of the batch lets through are shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studytrail.operators.sieve import possibly_among
 from studytrail.scratch import cached
-from studytrail.sources.versioned import KeyedTable, VersionedTable, touched_by
+from studytrail.sources.daily import COMPACT_EVERY, VERSION, DailyTable, KeyedTable
+
+_DUMP, _IS_FIRST = "dump_seq", "is_first"
 
 
 class Ledger:
-    """An append-only set of rows.
+    """A set of rows, each recorded once for every dump that delivered it.
 
-    Rows that agree in the ``identity`` columns are the same row and lie in the same ``period``.
-    Neither may be null.
+    Rows that agree in the ``identity`` columns, which may not be null, are the same row and must
+    have the same ``day``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, identity: Sequence[str], period: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        identity: Sequence[str],
+        day: Column,
+        compact_every: int = COMPACT_EVERY,
     ):
-        self.log = VersionedTable(spark, path, schema)
+        deliveries = f"{schema}, {_DUMP} int, {_IS_FIRST} boolean"
+        self.log = DailyTable(spark, path, deliveries, day, compact_every)
         self._schema = StructType.fromDDL(schema)
         self._identity = list(identity)
-        self._period = period
-
-    def admit(self, rows: DataFrame, result: KeyedTable) -> tuple[DataFrame, int]:
-        """Record the rows that are new.
 
-        Returns all recorded rows that ``result`` doesn't reflect yet, and the version under which
-        to store its update. So a run that stops between the two writes is made good by the next
-        run, whatever rows that one brings.
-        """
-        last = self.log.version()
-        version = 0 if last is None else last + 1
-        rows = rows.to(self._schema)
-        if last is None:
-            self._record(rows.dropDuplicates(self._identity), version)
+    def record(self, rows: DataFrame) -> int:
+        """Record what is new in ``rows``, by ``dump_seq`` if they have one. Returns the version."""
+        version = self.log.next_version()
+        dump = F.col(_DUMP) if _DUMP in rows.columns else F.lit(None)
+        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
+        rows = rows.select(*typed, dump.cast("int").alias(_DUMP))
+        if version == 0:
+            self.log.append(self._unrecorded(rows, self.log.read()), version)
         else:
             with cached(rows):
-                known = self.log.read().where(touched_by(rows, self._period))
-                arrived = rows.dropDuplicates(self._identity)
-                self._record(arrived.join(known, self._identity, "left_anti"), version)
-        return self.log.read(after=result.log.version()), version
+                known = possibly_among(self.log.read(self.log.days_of(rows)), rows, self._identity)
+                self.log.append(self._unrecorded(rows, known), version)
+        return version
+
+    def unreflected(self, result: KeyedTable) -> DataFrame:
+        """The rows that were first recorded after the version that ``result`` has reached.
+
+        Its update is to be stored under the ledger's version. Then a run that stops between the two
+        writes is made good by the next run, whatever rows that one brings.
+        """
+        recorded = self.log.read(after=result.log.version())
+        return recorded.where(_IS_FIRST).select(*self._schema.names)
+
+    def rows(self, days: set[str]) -> DataFrame:
+        """Each row of some days, once for every dump that delivered it."""
+        return self.log.read(days).select(*self._schema.names)
+
+    def withdraw(self, dump_seq: int) -> None:
+        """Forget what a dump delivered, rewriting only its days, if it has any."""
+        delivered = F.col(_DUMP).eqNullSafe(dump_seq)
+        if days := self.log.days_of(self.log.read().where(delivered)):
+            self.log.rewrite(days, ~delivered, self.log.next_version())
 
-    def _record(self, rows: DataFrame, version: int) -> None:
-        self.log.append(rows.sortWithinPartitions(self._period), version)
+    def _unrecorded(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
+        """Each new delivery once, marked if it is the first of its row. It takes one shuffle."""
+        details = [name for name in self._schema.names if name not in self._identity]
+        dump = F.struct(_DUMP)
+        deliveries = (
+            known.unionByName(arrived, allowMissingColumns=True)
+            .groupBy(*self._identity)
+            .agg(
+                *(F.any_value(name).alias(name) for name in details),
+                F.collect_set(dump).alias("dumps"),
+                F.collect_set(F.when(F.isnotnull(VERSION), dump)).alias("recorded"),
+            )
+        )
+        return deliveries.select("*", F.posexplode(F.array_except("dumps", "recorded"))).select(
+            *self._schema.names,
+            f"col.{_DUMP}",
+            (F.size("recorded") + F.col("pos") == 0).alias(_IS_FIRST),
+        )

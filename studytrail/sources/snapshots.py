@@ -4,11 +4,14 @@ A table is either versioned, in ``<root>/<table>``, as the dimension refresh wri
 Parquet in ``<root>/<table>.parquet``. Where both exist, the versioned one counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from studytrail.session import run_concurrently
 from studytrail.sources import files
-from studytrail.sources.versioned import VersionedTable
+from studytrail.sources.versioned import BEFORE_ALL_DUMPS, VersionedTable
+
+_LEAST_DUMP = -(2**31)
 
 
 class MissingTableError(FileNotFoundError):
@@ -41,8 +44,17 @@ def scan_snapshots(spark: SparkSession, root: str, *tables: str) -> list[DataFra
 
 
 def write_snapshot(rows: DataFrame, root: str, table: str, dump_seq: int) -> None:
-    """Replace a snapshot. Until the write is complete, readers see the old one."""
-    snapshot_table(rows.sparkSession, root, table).replace(rows, dump_seq)
+    """Replace a snapshot, noting its size. Until the write is complete, readers see the old one."""
+    snapshot, size = snapshot_table(rows.sparkSession, root, table), Observation()
+    pending = snapshot.prepare(rows.observe(size, F.count("*").alias("n_rows")), dump_seq)
+    snapshot.add_note(pending, size.get)
+    snapshot.commit(pending)
+
+
+def snapshot_size(spark: SparkSession, root: str, table: str) -> int:
+    """The number of rows in a snapshot, without reading them."""
+    snapshot = snapshot_table(spark, root, table)
+    return snapshot.note(snapshot.commits()[-1])["n_rows"]
 
 
 def write_unless_empty(
@@ -56,3 +68,12 @@ def write_unless_empty(
     if not is_empty:
         write_snapshot(rows, root, table, dump_seq)
     return not is_empty
+
+
+def store_table(rows: DataFrame, root: str, table: str) -> DataFrame:
+    """Replace a table that comes from no dump, and return it as stored. Any dump may replace it."""
+    stored = snapshot_table(rows.sparkSession, root, table)
+    if stored.has_reached(_LEAST_DUMP):
+        raise ValueError(f"{table} in {root} is kept up to date from dumps")
+    write_snapshot(rows, root, table, stored.next_version(BEFORE_ALL_DUMPS))
+    return stored.read()

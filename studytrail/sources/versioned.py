@@ -6,25 +6,22 @@ exists in ``_commits``. Writes carry version numbers, such as a dump's or a batc
 restarted job tells what it has done already. A table has one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from studytrail.sources import files
 
 FULL, ADDED = "full", "added"
 
-# An upserted row that is true in this column removes its key.
-DELETED = "_deleted"
+# The version of a table that came from no dump. It is below every dump's number.
+BEFORE_ALL_DUMPS = -(2**32)
 
 _COMMITS = "_commits"
-_VERSION = "_version"
-
-_MAX_LISTED_VALUES = 1000
+_NOTE = "_note.json"
 
 
 class Commit(NamedTuple):
@@ -44,36 +41,82 @@ class Commit(NamedTuple):
         return cls(int(version), kind, token)
 
 
-class VersionedTable:
-    """A table that is replaced or appended to atomically.
+class CommitLog:
+    """The finished writes of a table."""
 
-    With a ``schema`` in DDL form, a table that was never written reads as empty.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.schema = schema
 
-    def commits(self) -> list[Commit]:
+    def commits(self, through: int | None = None) -> list[Commit]:
         """The finished writes by version. Fails if the path holds something else."""
         names = files.list_names(self.spark, f"{self.path}/{_COMMITS}")
         if not names:
             content = files.list_names(self.spark, self.path)
             if content and _COMMITS not in content:
                 raise ValueError(f"{self.path} exists but is not a versioned table")
-        return sorted(Commit.parse(name) for name in names)
+        commits = sorted(map(Commit.parse, names))
+        return [commit for commit in commits if through is None or commit.version <= through]
 
     def version(self) -> int | None:
         """The highest version of a finished write, if there is one."""
         commits = self.commits()
         return commits[-1].version if commits else None
 
+    def next_version(self, first: int = 0) -> int:
+        """The version for the next write of a table whose versions are simply counted."""
+        current = self.version()
+        return first if current is None else current + 1
+
     def has_reached(self, version: int) -> bool:
         """Whether ``version`` or a later one has been written."""
         current = self.version()
         return current is not None and current >= version
 
+    def lacks(self, versions: Sequence[int]) -> list[int]:
+        """Those versions that were neither written nor included in a later full write."""
+        commits = self.commits()
+        written = {commit.version for commit in commits}
+        full = [commit.version for commit in commits if commit.kind == FULL]
+        return [one for one in versions if one not in written and not (full and one < full[-1])]
+
+    def begin(self, version: int, kind: str) -> Commit:
+        """Name the folder for a new write."""
+        files.make_folder(self.spark, f"{self.path}/{_COMMITS}")
+        return Commit(version, kind, uuid.uuid4().hex)
+
+    def add_note(self, pending: Commit, note: dict) -> None:
+        """Keep a few facts with a write that is not committed yet."""
+        files.write_text(self.spark, f"{self.path}/{pending.name}/{_NOTE}", json.dumps(note))
+
+    def note(self, commit: Commit) -> dict:
+        """The facts kept with a write."""
+        return json.loads(files.read_text(self.spark, f"{self.path}/{commit.name}/{_NOTE}"))
+
+    def commit(self, pending: Commit) -> None:
+        """Show a prepared write to readers."""
+        files.create_marker(self.spark, f"{self.path}/{_COMMITS}/{pending.name}")
+
+    def needed_folders(self) -> set[str]:
+        """The names of the writes that readers still use."""
+        return {commit.name for commit in self.commits()}
+
+    def unused_folders(self) -> list[str]:
+        """Replaced and abandoned writes, which may be removed while no job is running."""
+        unused = set(files.list_names(self.spark, self.path)) - {_COMMITS, *self.needed_folders()}
+        return [f"{self.path}/{name}" for name in sorted(unused)]
+
+
+class VersionedTable(CommitLog):
+    """A table that is replaced or appended to atomically.
+
+    With a ``schema`` in DDL form, a table that was never written reads as empty.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        super().__init__(spark, path)
+        self.schema = schema
+
     def read(self, after: int | None = None) -> DataFrame:
         """The table's rows, or only those written by versions later than ``after``."""
         live = self.live_commits()
@@ -105,118 +148,16 @@ class VersionedTable:
         for done in self.commits():
             if done.version == version or (done.version > version and FULL in (kind, done.kind)):
                 raise ValueError(f"{self.path} already has version {done.version}")
-        files.make_folder(self.spark, f"{self.path}/{_COMMITS}")
-        pending = Commit(version, kind, uuid.uuid4().hex)
+        pending = self.begin(version, kind)
         rows.write.parquet(f"{self.path}/{pending.name}")
         return pending
 
-    def commit(self, pending: Commit) -> None:
-        """Show a prepared write to readers."""
-        files.create_marker(self.spark, f"{self.path}/{_COMMITS}/{pending.name}")
-
     def live_commits(self) -> list[Commit]:
         """The last full write and everything added since."""
         commits = self.commits()
         start = max((at for at, commit in enumerate(commits) if commit.kind == FULL), default=0)
         return commits[start:]
 
-    def unused_folders(self) -> list[str]:
-        """Replaced and abandoned writes, which may be removed while no job is running."""
-        needed = {_COMMITS, *(commit.name for commit in self.live_commits())}
-        unused = set(files.list_names(self.spark, self.path)) - needed
-        return [f"{self.path}/{name}" for name in sorted(unused)]
-
-
-class KeyedTable:
-    """A table with one row per non-null key, where an update writes only the rows that change.
-
-    Readers take each key's newest row. Every ``compact_every``-th write stores the whole table
-    again, which bounds their work. Files are sorted by the first key, so a filter on it skips most
-    of the table.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_every: int = 16,
-    ):
-        self.keys = list(keys)
-        self._schema = StructType.fromDDL(schema)
-        self._values = [name for name in self._schema.names if name not in keys]
-        self._compact_every = compact_every
-        self.log = VersionedTable(spark, path, f"{schema}, {DELETED} boolean, {_VERSION} bigint")
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = self.log.live_commits()
-        stored = self.log.scan(live)
-        return self._newest(stored) if len(live) > 1 else self._present(stored)
-
-    def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, which holds some or all keys.
-
-        ``within`` is a condition on the keys that all of them meet, for the scan to skip by.
-        """
-        stored = self.log.read() if within is None else self.log.read().where(within)
-        return self._newest(stored.join(wanted, wanted.columns, "left_semi"))
-
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Store ``changes``, which hold at most one row per key."""
-        changes = changes.select(
-            *(F.col(field.name).cast(field.dataType) for field in self._schema),
-            (F.col(DELETED) if DELETED in changes.columns else F.lit(False)).alias(DELETED),
-            F.lit(version).cast("bigint").alias(_VERSION),
-        )
-        if len(self.log.live_commits()) < self._compact_every:
-            self.log.append(changes.sortWithinPartitions(self.keys[0]), version)
-            return
-        whole = self._newest(self.log.read().unionByName(changes)).withColumns(
-            {DELETED: F.lit(False), _VERSION: F.lit(version).cast("bigint")}
-        )
-        self.log.replace(whole.orderBy(*self.keys), version)
-
-    def plus(self, increments: DataFrame, within: Column | None = None) -> DataFrame:
-        """For each key among ``increments``, the stored counts plus those of all its rows there.
-
-        Finding the stored rows and adding up take a single shuffle. ``within`` is as in ``lookup``.
-        """
-        stored = self.log.read() if within is None else self.log.read().where(within)
-        is_increment = F.isnull(_VERSION)
-
-        def total(name: str) -> Column:
-            before = F.max_by(F.when(~F.col(DELETED), F.col(name)), _VERSION)
-            return (F.zeroifnull(before) + F.sum(F.when(is_increment, F.col(name)))).alias(name)
-
-        counts = [name for name in increments.columns if name not in self.keys]
-        return (
-            stored.unionByName(increments, allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(*map(total, counts))
-            .where(F.isnotnull(counts[0]))
-        )
-
-    def _newest(self, stored: DataFrame) -> DataFrame:
-        newest = [F.max_by(name, _VERSION).alias(name) for name in (*self._values, DELETED)]
-        return self._present(stored.groupBy(*self.keys).agg(*newest))
-
-    def _present(self, stored: DataFrame) -> DataFrame:
-        return stored.where(~F.col(DELETED)).select(*self._schema.names)
-
-
-def touched_by(rows: DataFrame, period: str) -> Column:
-    """A filter for the values of ``period``, such as days, that occur in ``rows``.
-
-    Being a list of literals, it reaches the Parquet scan of another table. With too many values
-    to list, it lets everything through.
-    """
-    found = rows.select(F.col(period).cast("string")).distinct().take(_MAX_LISTED_VALUES + 1)
-    if len(found) > _MAX_LISTED_VALUES:
-        return F.lit(True)
-    values = [value for (value,) in found]
-    data_type = rows.schema[period].dataType.simpleString()
-    if data_type != "string":
-        values = [F.lit(value).cast(data_type) for value in values]
-    return F.col(period).isin(values)
+    def needed_folders(self) -> set[str]:
+        """The names of the live writes."""
+        return {commit.name for commit in self.live_commits()}

@@ -13,7 +13,8 @@ from studytrail.functions.times import day_of, wall_clock
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import FINGERPRINT, FINGERPRINT_SCHEMA, fingerprinted
 from studytrail.scratch import checkpoint
-from studytrail.sources.versioned import KeyedTable, VersionedTable
+from studytrail.sources.daily import KeyedTable
+from studytrail.sources.versioned import VersionedTable
 from studytrail.streaming.runner import STREAM_SCHEMAS, drain, stream_table
 
 # A day closes once earlier dumps have brought a request this long after the day's end.
@@ -52,7 +53,7 @@ def stream_closed_day_counts(
     to ``<state>/late_rows``, and only the requests of open days are remembered.
     """
     requests = stream_table(spark, landing, "requests", files_per_batch)
-    counts = KeyedTable(spark, f"{state}/day_counts", SCHEMA, _COURSE_DAY)
+    counts = KeyedTable(spark, f"{state}/day_counts", SCHEMA, _COURSE_DAY, F.col("activity_date"))
     late_rows = VersionedTable(spark, f"{state}/late_rows", STREAM_SCHEMAS["requests"])
     open_requests = VersionedTable(spark, f"{state}/open_requests", _OPEN_SCHEMA)
 

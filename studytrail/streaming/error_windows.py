@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from studytrail.functions.times import day_of
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import FINGERPRINT, FINGERPRINT_SCHEMA, fingerprinted
+from studytrail.sources.daily import KeyedTable
 from studytrail.sources.ledger import Ledger
-from studytrail.sources.versioned import KeyedTable
 from studytrail.streaming.runner import drain, stream_table
 
 WINDOW, SLIDE = "1 hour", "15 minutes"
@@ -20,7 +20,7 @@ SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, requests bigint, server_errors bigint, "
     "error_share double, alert boolean"
 )
-_LEDGER_SCHEMA = f"day date, ts timestamp_ntz, failed boolean, {FINGERPRINT_SCHEMA}"
+_LEDGER_SCHEMA = f"ts timestamp_ntz, failed boolean, {FINGERPRINT_SCHEMA}"
 
 
 def stream_error_windows(
@@ -28,11 +28,13 @@ def stream_error_windows(
 ) -> DataFrame:
     """Keep the requests and server errors of each sliding hour, corrected when late rows come."""
     requests = stream_table(spark, landing, "requests", files_per_batch)
-    counted = Ledger(spark, f"{state}/counted", _LEDGER_SCHEMA, FINGERPRINT, period="day")
-    windows = KeyedTable(spark, f"{state}/windows", SCHEMA, ["window_start", "window_end"])
+    counted = Ledger(spark, f"{state}/counted", _LEDGER_SCHEMA, FINGERPRINT, day_of("ts"))
+    bounds = ["window_start", "window_end"]
+    windows = KeyedTable(spark, f"{state}/windows", SCHEMA, bounds, day_of("window_start"))
 
     def store(batch: DataFrame, _: int) -> None:
-        new, version = counted.admit(batch, windows)
+        version = counted.record(batch)
+        new = counted.unreflected(windows)
         total, errors = F.col("requests"), F.col("server_errors")
         increments = (
             new.groupBy(F.window("ts", WINDOW, SLIDE))
@@ -52,5 +54,5 @@ def stream_error_windows(
 
     failed = F.col("http_status").between(500, 599).alias("failed")
     timed = drop_null_keys(requests, ["ts"])
-    drain(fingerprinted(timed, day_of("ts").alias("day"), "ts", failed), state, store)
+    drain(fingerprinted(timed, "ts", failed), state, store)
     return windows.read()

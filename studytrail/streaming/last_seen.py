@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.session import session_settings
-from studytrail.sources.versioned import KeyedTable
+from studytrail.sources.daily import KeyedTable
 from studytrail.streaming.runner import drain, stream_table
 
 SCHEMA = (

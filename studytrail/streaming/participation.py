@@ -8,8 +8,8 @@ from studytrail.functions.times import week_of
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.plans.inputs import read_term_enrollments
 from studytrail.scratch import materialize
+from studytrail.sources.daily import KeyedTable
 from studytrail.sources.ledger import Ledger
-from studytrail.sources.versioned import KeyedTable, touched_by
 from studytrail.streaming.runner import drain, stream_table
 
 SCHEMA = (
@@ -34,9 +34,9 @@ def stream_section_participation(
     """
     requests = stream_table(spark, landing, "requests", files_per_batch)
     enrollments = read_term_enrollments(spark, snapshots, term)
-    identity = [*_SECTION_WEEK, "user_id"]
-    seen = Ledger(spark, f"{state}/participants", _LEDGER_SCHEMA, identity, period="week_start")
-    weeks = KeyedTable(spark, f"{state}/section_weeks", SCHEMA, _SECTION_WEEK)
+    identity, week = [*_SECTION_WEEK, "user_id"], F.col("week_start")
+    seen = Ledger(spark, f"{state}/participants", _LEDGER_SCHEMA, identity, week)
+    weeks = KeyedTable(spark, f"{state}/section_weeks", SCHEMA, _SECTION_WEEK, week)
     seats = materialize(
         drop_null_keys(enrollments, ["user_id"])
         .select(F.col("course_section_id").alias("section_id"), "user_id", "course_id")
@@ -47,9 +47,10 @@ def stream_section_participation(
     )
 
     def store(batch: DataFrame, _: int) -> None:
-        new, version = seen.admit(batch.distinct().join(seats, ["user_id", "course_id"]), weeks)
+        version = seen.record(batch.distinct().join(seats, ["user_id", "course_id"]))
+        new = seen.unreflected(weeks)
         increments = new.groupBy(*_SECTION_WEEK).agg(F.count("*").alias("participants"))
-        totals = weeks.plus(increments, touched_by(new, "week_start")).join(sizes, "section_id")
+        totals = weeks.plus(increments).join(sizes, "section_id")
         share = F.col("participants") / F.col("students")
         weeks.upsert(totals.withColumn("participation", share), version)
 

@@ -5,13 +5,18 @@ archive lies in the state folder unless an existing exact archive is named.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from studytrail.operators.decoding import apply_schema, bad_lines, check_table, good_lines
+from studytrail.operators.decoding import FAULT, bad_lines, check_table, with_faults
+from studytrail.operators.nulls import drop_null_keys
+from studytrail.operators.request_log import SUMMARY_KEYS, summary_columns
 from studytrail.plans.request_log.summary import (
     REQUESTS,
+    ExactArchive,
     merge_requests_exact,
     scan_archive_or_empty,
 )
+from studytrail.scratch import cached
 from studytrail.sources.catalog import read_catalog
 from studytrail.sources.versioned import VersionedTable
 from studytrail.streaming.runner import drain, stream_dump_lines, stream_table
@@ -42,15 +47,18 @@ def stream_request_dumps(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count each request in the arriving dump files once; bad lines go to a quarantine table."""
-    archive = archive or f"{state}/archive"
+    exact = ExactArchive(spark, archive or f"{state}/archive")
     columns = read_catalog(spark, catalog)
     quarantine = VersionedTable(spark, f"{state}/quarantine")
 
-    def store(checked: DataFrame, batch_id: int) -> None:
-        if quarantine.version() != batch_id:
-            quarantine.append(bad_lines(checked), batch_id)
-        merge_requests_exact(apply_schema(good_lines(checked), columns[REQUESTS]), archive)
+    def store(decoded: DataFrame, batch_id: int) -> None:
+        with cached(decoded):
+            if quarantine.version() != batch_id:
+                quarantine.append(bad_lines(decoded.select("dump_seq", f"{FAULT}.*")), batch_id)
+            exact.count(drop_null_keys(decoded.where(F.isnull(FAULT)), SUMMARY_KEYS))
 
     lines = stream_dump_lines(spark, landing, REQUESTS, files_per_batch)
-    drain(check_table(lines, columns, REQUESTS), state, store)
-    return scan_archive_or_empty(spark, archive)
+    typed = with_faults(check_table(lines, columns, REQUESTS), columns[REQUESTS], ["dump_seq"])
+    needed = summary_columns([column.name for column in columns[REQUESTS]])
+    drain(typed.select(*needed, "dump_seq", FAULT), state, store)
+    return exact.summary.read()

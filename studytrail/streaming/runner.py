@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from studytrail.functions.dump_format import without_line_end
-from studytrail.sources.dumps import table_folder
+from studytrail.sources.dumps import LINES_SCHEMA, table_folder
 from studytrail.sources.exports import ENTITY_SCHEMAS
+from studytrail.sources.text_files import file_name
 
 STREAM_SCHEMAS = {
     "requests": (
@@ -16,9 +17,7 @@ STREAM_SCHEMAS = {
         "session_id string, url string, controller string, http_method string, "
         "http_status bigint, user_agent string, remote_ip string, dump_seq int"
     ),
-    "dump_lines": (
-        "file_name string, line_no bigint, table_name string, dump_seq int, raw_line string"
-    ),
+    "dump_lines": LINES_SCHEMA,
     "api_responses": ENTITY_SCHEMAS["api_responses"],
 }
 
@@ -36,7 +35,7 @@ def stream_dump_lines(
     """The raw lines of a table's tab-separated dump files as they land."""
     reader = _reader(spark, "value string, dump_seq int", files_per_batch)
     return reader.text(table_folder(landing, table), lineSep="\n").select(
-        "_metadata.file_name",
+        file_name(),
         F.lit(table).alias("table_name"),
         "dump_seq",
         without_line_end(F.col("value")).alias("raw_line"),

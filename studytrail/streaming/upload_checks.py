@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.photos import is_upload_confirmed
 from studytrail.functions.times import day_of, time_slot
-from studytrail.operators.skew import with_group_stats
+from studytrail.operators.sieve import possibly_among
+from studytrail.operators.skew import salted_join, with_group_stats
+from studytrail.scratch import checkpoint
+from studytrail.sources.daily import KeyedTable
 from studytrail.sources.ledger import Ledger
-from studytrail.sources.versioned import KeyedTable, touched_by
 from studytrail.streaming.runner import drain, stream_table
 
 # How old a profile check may be at the time of the upload.
@@ -82,14 +84,16 @@ def stream_upload_confirmations(
 ) -> DataFrame:
     """Keep each upload with its check. Either may come first; a late check corrects the row."""
     responses = stream_table(spark, landing, "api_responses", files_per_batch)
-    seen = Ledger(spark, f"{state}/responses", _LEDGER_SCHEMA, ["response_id", "slot"], "day")
-    uploads = KeyedTable(spark, f"{state}/uploads", SCHEMA, ["response_id"])
+    key = ["response_id"]
+    seen = Ledger(spark, f"{state}/responses", _LEDGER_SCHEMA, [*key, "slot"], F.col("day"))
+    uploads = KeyedTable(spark, f"{state}/uploads", SCHEMA, key, day_of("uploaded_at"))
 
     def store(batch: DataFrame, _: int) -> None:
-        new, version = seen.admit(batch, uploads)
-        same_days = seen.log.read().where(touched_by(new, "day"))
-        touched = same_days.join(new.select(*_CELL).distinct(), _CELL, "left_semi")
-        uploads.upsert(match_checks(touched), version)
+        version = seen.record(batch)
+        new = seen.unreflected(uploads)
+        nearby = possibly_among(seen.rows(seen.log.days_of(new)), new, _CELL)
+        touched = salted_join(nearby, new.select(*_CELL).distinct(), _CELL, spread_by=key)
+        uploads.upsert(match_checks(checkpoint(touched)), version)
 
     drain(file_by_slot(responses), state, store)
     return uploads.read()

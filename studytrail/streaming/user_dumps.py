@@ -8,7 +8,7 @@ from studytrail.operators.dimensions import KEPT_COLUMNS
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.scratch import cached
 from studytrail.sources.catalog import read_catalog
-from studytrail.sources.versioned import KeyedTable
+from studytrail.sources.daily import KeyedTable
 from studytrail.streaming.runner import drain, stream_table
 
 # The place of the winning line is stored, so that a later batch can tell whether it is newer.

@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytrail.functions.times import day_of, time_slot, wall_clock
+from studytrail.functions.times import day_of, time_slot
 from studytrail.operators.intervals import SESSION_GAP, number_sessions
 from studytrail.operators.nulls import drop_null_keys
 from studytrail.operators.request_log import FINGERPRINT, FINGERPRINT_SCHEMA, fingerprinted
+from studytrail.sources.daily import DELETED, KeyedTable
 from studytrail.sources.ledger import Ledger
-from studytrail.sources.versioned import DELETED, KeyedTable
 from studytrail.streaming.runner import drain, stream_table
 
 SCHEMA = (
     "user_id bigint, course_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
     "requests bigint"
 )
-_LEDGER_SCHEMA = (
-    f"day date, user_id bigint, course_id bigint, ts timestamp_ntz, {FINGERPRINT_SCHEMA}"
-)
+_LEDGER_SCHEMA = f"user_id bigint, course_id bigint, ts timestamp_ntz, {FINGERPRINT_SCHEMA}"
 _PAIR = ["user_id", "course_id"]
 
 
@@ -57,18 +55,18 @@ def stream_course_visits(
     Spark's session windows would need a watermark, and with it a point at which rows are too late.
     """
     requests = stream_table(spark, landing, "requests", files_per_batch)
-    counted = Ledger(spark, f"{state}/counted", _LEDGER_SCHEMA, FINGERPRINT, period="day")
-    # With the end as first key, visits that ended long before a batch are skipped by the scan.
-    visits = KeyedTable(spark, f"{state}/visits", SCHEMA, ["ended_at", *_PAIR])
+    counted = Ledger(spark, f"{state}/counted", _LEDGER_SCHEMA, FINGERPRINT, day_of("ts"))
+    # Filed under their end, the visits that ended before a batch's first day are not read.
+    visits = KeyedTable(spark, f"{state}/visits", SCHEMA, ["ended_at", *_PAIR], day_of("ended_at"))
 
     def store(batch: DataFrame, _: int) -> None:
-        new, version = counted.admit(batch, visits)
-        (earliest,) = new.agg(F.min("ts")).first()
-        if earliest is not None:
-            within_reach = F.col("ended_at") >= wall_clock(earliest) - SESSION_GAP
-            nearby = visits.lookup(new.select(*_PAIR).distinct(), within_reach)
+        version = counted.record(batch)
+        new = counted.unreflected(visits)
+        (first_day,) = new.agg((F.min("ts") - SESSION_GAP).cast("date").cast("string")).first()
+        if first_day is not None:
+            nearby = visits.lookup(new.select(*_PAIR).distinct(), visits.log.days_from(first_day))
             visits.upsert(changed_visits(nearby, new), version)
 
     in_course = drop_null_keys(requests, [*_PAIR, "ts"])
-    drain(fingerprinted(in_course, day_of("ts").alias("day"), *_PAIR, "ts"), state, store)
+    drain(fingerprinted(in_course, *_PAIR, "ts"), state, store)
     return visits.read()
