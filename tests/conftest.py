@@ -4,8 +4,8 @@ from contextlib import contextmanager
 import pytest
 
 from studytrail.session import build_session, session_settings
-from studytrail.sources.versioned import VersionedTable
-from tests.awkward_tables import AwkwardTables
+from studytrail.sources.versioned import CommitLog
+from tests.awkward_tables import AwkwardTables, write_tables
 from tests.landed_files import write_catalog
 
 
@@ -29,14 +29,20 @@ def spark():
     session.stop()
 
 
+def given_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +56,12 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a query on the given rows, with all other tables empty."""
+    return lambda query, **tables: query(spark, write_tables(tmp_path / "given", **tables))
+
+
 @pytest.fixture
 def catalog(tmp_path):
     return write_catalog(tmp_path)
@@ -61,7 +73,7 @@ def stop_before_commit(monkeypatch):
 
     @contextmanager
     def stopping(table):
-        commit = VersionedTable.commit
+        commit = CommitLog.commit
 
         def commit_or_stop(self, pending):
             if self.path.endswith(f"/{table}"):
@@ -69,7 +81,7 @@ def stop_before_commit(monkeypatch):
             commit(self, pending)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(VersionedTable, "commit", commit_or_stop)
+            patch.setattr(CommitLog, "commit", commit_or_stop)
             yield
 
     return stopping
