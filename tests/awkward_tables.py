@@ -30,6 +30,8 @@ TABLES = {
     "requests": "id ts:time timestamp_day user_id:long course_id:long session_id url controller "
     "http_method http_status:long user_agent remote_ip dump_seq:int",
     "dump_lines": "file_name line_no:long table_name dump_seq:int raw_line",
+    "request_lines": "file_name line_no:long table_name dump_seq:int raw_line",
+    "request_archive": "user_id:long course_id:long timestamp_day requests:long",
     "schema_catalog": "schema_version:long published_at:time schema_json",
     "user_dim": "id:long local_id:long global_id name sortable_name",
     "pseudonym_dim": "id:long local_id:long user_id:long sis_user_id unique_name "
@@ -47,7 +49,7 @@ TABLES = {
 
 DUMP_COLUMNS = {
     "user_dim": "id:bigint local_id:bigint name:varchar created_at:timestamp "
-    "sortable_name:varchar global_id:varchar",
+    "sortable_name:varchar global_id:varchar workflow_state:enum",
     "pseudonym_dim": "id:bigint local_id:bigint user_id:bigint last_request_at:timestamp "
     "last_login_at:timestamp current_login_at:timestamp login_count:int single_sign_on:boolean "
     "sis_user_id:varchar unique_name:varchar",
@@ -130,6 +132,8 @@ class AwkwardTables:
             courses=self.courses(),
             roster=[{"sis_id": self.pick(SIS_IDS)} for _ in range(120)],
             api_responses=self.api_responses(),
+            request_lines=self.request_lines(),
+            request_archive=self.request_archive(),
             **snapshots,
         )
 
@@ -191,6 +195,7 @@ class AwkwardTables:
         return {
             "user_dim": [
                 {"id": n, "local_id": n, "name": pick(NAMES), "sortable_name": pick(NAMES)}
+                | {"workflow_state": ["registered", "deleted", "Deleted"][n % 3]}
                 for n in range(1, 38)
             ],
             "pseudonym_dim": [
@@ -273,6 +278,27 @@ class AwkwardTables:
             for position, line in enumerate(lines)
         ]
 
+    def request_lines(self) -> list[dict]:
+        rows = [row | {"user_id": self.pick([1, 1, 2, "01", "x7"])} for row in self.requests()]
+        return [
+            {
+                "file_name": f"requests {row['dump_seq']}+{position % 2}%.tsv",
+                "line_no": position + 1,
+                "table_name": "requests",
+                "dump_seq": row["dump_seq"],
+                "raw_line": (self.line("requests", row) or "").replace("\n", ""),
+            }
+            for position, row in enumerate(rows + rows[::4])
+            if row["dump_seq"] < 4
+        ]
+
+    def request_archive(self) -> list[dict]:
+        return [
+            {"user_id": 1, "course_id": n, "timestamp_day": day, "requests": n % 3}
+            for n in range(1, 12)
+            for day in ("2022-10-03", "2022-10-04", "2022-02-30", "a/b", "")
+        ]
+
     def schema_catalog(self) -> list[dict]:
         entries = [{"name": "name"}, {"type": "int"}, None, {"name": "id", "type": "INT"}, 3]
         odd = {"user_dim": {"columns": [*entries, {"name": "id", "type": "text"}]}, "note": "hi"}

@@ -120,10 +120,13 @@ def test_the_last_matching_option_wins_and_a_rerun_replaces_the_outputs(spark, t
     assert [row["sis_id"] for row in read_json_lines(tmp_path / "uploads_to_retry")] == ["P2"]
 
 
-def test_the_photo_folder_is_listed_without_reading_images(spark, tmp_path, capsys):
+def test_the_photo_folder_is_listed_without_reading_images(spark, tmp_path):
     (tmp_path / "photos").mkdir()
     for name in ("P1.JPG", "P1.jpg.tmp", "p1.bmp", "P 2"):
         (tmp_path / "photos" / name).write_text("abc")
+    # A sparse file, which takes no room and is too large for Spark to read as an image.
+    with (tmp_path / "photos" / "vast.gif").open("wb") as vast:
+        vast.truncate(2**32)
     inventory = photo_folder_inventory(spark, f"{tmp_path}/photos", write_roster(tmp_path, "P1"))
     assert_same_rows(
         inventory,
@@ -132,7 +135,6 @@ def test_the_photo_folder_is_listed_without_reading_images(spark, tmp_path, caps
             ("P1.jpg.tmp", 3, "P1", "tmp", None, False, True),
             ("p1.bmp", 3, "p1", "bmp", "image/bmp", False, False),
             ("P 2", 3, "P 2", None, None, False, False),
+            ("vast.gif", 2**32, "vast", "gif", "image/gif", True, False),
         ],
     )
-    inventory.explain("formatted")
-    assert "ReadSchema: struct<path:string,length:bigint>" in capsys.readouterr().out

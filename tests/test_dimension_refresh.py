@@ -7,6 +7,8 @@ from studytrail.operators.shapes import Shape
 from studytrail.plans.dimensions.changes import enrollment_state_history, login_snapshot_upsert
 from studytrail.plans.dimensions.quality import dump_quarantine
 from studytrail.plans.dimensions.refresh import describe_snapshots, refresh_dimensions
+from studytrail.sources.catalog import read_catalog
+from studytrail.sources.dumps import LandedDump
 from studytrail.sources.snapshots import scan_snapshot, write_snapshot
 from tests.awkward_tables import DUMP_COLUMNS, write_tables
 from tests.comparison import assert_same_rows
@@ -17,10 +19,11 @@ from tests.landed_files import land_dump, write_catalog
 def refresh(spark, tmp_path, catalog):
     """Lands dumps of the roles, given by number, and refreshes the snapshots."""
 
-    def run(dumps):
+    def run(dumps, **options):
+        landing = str(tmp_path / "landing")
         for dump_seq, rows in dumps.items():
             land_dump(tmp_path / "landing", "role_dim", dump_seq, rows)
-        return refresh_dimensions(spark, str(tmp_path / "landing"), catalog, str(tmp_path / "out"))
+        return refresh_dimensions(spark, landing, catalog, str(tmp_path / "out"), **options)
 
     return run
 
@@ -63,6 +66,31 @@ def test_a_missed_dump_is_taken_up_when_the_newest_is_empty(spark, tmp_path, ref
     assert role_ids(spark, tmp_path) == ["2"]
 
 
+def test_the_bad_lines_of_every_unapplied_dump_are_quarantined(spark, tmp_path, refresh):
+    refresh({7: ["1", '"seven'], 8: ["2", '"eight']})
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine").select("dump_seq", "raw_line")
+    assert_same_rows(quarantined, [(7, '"seven'), (8, '"eight')])
+    assert role_ids(spark, tmp_path) == ["2"]
+
+
+def test_a_dump_is_read_once_for_its_good_and_its_bad_lines(spark, tmp_path, catalog):
+    land_dump(tmp_path, "role_dim", 7, ["1", '"broken'])
+    dump = LandedDump(spark, str(tmp_path), read_catalog(spark, catalog), "role_dim", 7)
+    with dump.decoded(["id"], f"{tmp_path}/quarantine") as (rows, shape):
+        next(tmp_path.glob("*/dump_seq=7/*.tsv")).write_text("changed\n")
+        assert_same_rows(rows, [("1",)])
+        assert shape.n_rows == spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
+
+
+def test_records_with_line_breaks_are_stored_and_quarantined_whole(spark, tmp_path, refresh):
+    lines = ['1\t-\t"', "", 'a ""b""', '"', '2\t\t"x', 'y"\tsurplus', "3\tNA"]
+    assert Shape("role_dim", 2, 3) in refresh({7: lines}, multi_line=True, extra_nulls=["-"])
+    stored = scan_snapshot(spark, f"{tmp_path}/out", "role_dim")
+    assert_same_rows(stored, [("1", None, '\n\na "b"\n'), ("3", "NA", None)])
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine").select("raw_line", "reason")
+    assert_same_rows(quarantined, [('2\t\t"x\ny"\tsurplus', "too_many_fields")])
+
+
 def test_a_stop_leaves_the_old_snapshot_readable(spark, tmp_path, refresh, stop_before_commit):
     refresh({7: ["1"]})
     with stop_before_commit("role_dim"):

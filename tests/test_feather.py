@@ -8,10 +8,10 @@ import pytest
 from pyarrow import feather
 
 from studytrail.plans.dimensions.legacy import import_feather_archive, import_request_archive
-from studytrail.plans.request_log.summary import SUMMARY_SCHEMA, merge_batch, scan_archive_or_empty
 from studytrail.sources.feather import import_feather
-from studytrail.sources.snapshots import scan_snapshot
+from studytrail.sources.snapshots import MissingTableError, scan_snapshot
 from tests.comparison import assert_same_rows
+from tests.landed_files import land_dump, read_csv
 
 SCHEMA = "id string, seen_at timestamp_ntz"
 ROWS = [
@@ -69,15 +69,20 @@ def test_a_file_that_does_not_fit_fails_the_import(spark, source, tmp_path, misf
         feather.write_feather(misfit, source / "misfit.ftr")
     with pytest.raises(Exception, match="cannot import .*misfit.ftr"):
         import_feather_archive(spark, str(source), SCHEMA, str(tmp_path), "sightings")
-    assert not (tmp_path / "sightings.parquet").exists()
+    with pytest.raises(MissingTableError):
+        scan_snapshot(spark, str(tmp_path), "sightings")
 
 
-def test_an_imported_archive_is_continued_with_later_dumps(spark, source, tmp_path):
-    old = {"user_id": ["1"], "course_id": ["7"], "timestamp_day": ["2022-09-01"], "requests": [2]}
-    pd.DataFrame(old).to_feather(source / "requests.ftr")
-    archive = f"{tmp_path}/archive"
-    import_request_archive(spark, f"{source}/requests.ftr", archive, through_dump=4)
-    batch = spark.createDataFrame([("1", "7", "2022-09-01", 3)], SUMMARY_SCHEMA)
+def test_an_imported_archive_is_continued_with_later_dumps(spark, source, tmp_path, catalog):
+    key = {"user_id": "1", "course_id": "7", "timestamp_day": "2022-09-01"}
+    pd.DataFrame([key | {"requests": 2}]).to_feather(source / "requests.ftr")
     for dump_seq in (4, 5):
-        merge_batch(batch, archive, dump_seq)
-    assert_same_rows(scan_archive_or_empty(spark, archive), [("1", "7", "2022-09-01", 5)])
+        land_dump(tmp_path / "landing", "requests", dump_seq, [key | {"id": one} for one in "abc"])
+    term = spark.sql("VALUES ('SPRING', 2023) AS terms(term, year)")
+    places = (str(source), f"{tmp_path}/landing", catalog, f"{tmp_path}/archive")
+    for _ in range(2):
+        archive = import_request_archive(spark, *places, term, str(tmp_path), archived_through=4)
+        assert_same_rows(archive, [("1", "7", "2022-09-01", 5)])
+    assert read_csv(tmp_path / "SPRING2023_requests")[1:] == [["1", "7", "2022-09-01", "5"]]
+    with pytest.raises(ValueError, match="started from other dumps"):
+        import_request_archive(spark, *places, term, str(tmp_path))

@@ -18,6 +18,7 @@ from studytrail.plans.request_log.summary import (
     summary_table,
     update_request_summary,
     update_request_summary_exact,
+    withdraw_request_dump,
 )
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_same_rows
@@ -103,10 +104,20 @@ def test_missed_dumps_are_merged_in_order(run, archived):
     assert_same_rows(archived(), summary(2, 1, 0, 3, 2))
 
 
-def test_a_dump_that_lands_out_of_order_is_reported(run, caplog):
-    run(update_request_summary, 1, 3)
-    assert run(update_request_summary, 2) == [Shape("archive", 5, 4)]
-    assert "Dumps [2] landed after later ones" in caplog.text
+@pytest.mark.parametrize(("merged", "late"), [((1, 3), 2), ((2,), 1)])
+def test_a_dump_that_lands_out_of_order_is_reported(run, caplog, merged, late):
+    *_, archive = run(update_request_summary, *merged)
+    assert run(update_request_summary, late) == [Shape(f"skipped dump {late}", 0, 0), archive]
+    assert f"Dump {late} landed after later ones" in caplog.text
+
+
+@pytest.mark.parametrize("job", [update_request_summary, update_request_summary_exact])
+def test_line_breaks_and_null_markers_can_be_chosen(run, archived, tmp_path, job):
+    request = {"id": "NA", "user_id": 1, "course_id": 7, "timestamp_day": DAY}
+    rows = [request | {"url": '"a\nb"'}, request | {"url": '"a\nc"'}, request | {"user_id": "-"}]
+    land_dump(tmp_path / "landing", "requests", 1, rows)
+    assert run(job, multi_line=True, extra_nulls=["-"])[0] == Shape("dump 1", 3, 12)
+    assert_same_rows(archived(), [("1", "7", DAY, 2)])
 
 
 def test_an_unreadable_archive_is_not_taken_for_an_empty_one(run, tmp_path):
@@ -117,7 +128,7 @@ def test_an_unreadable_archive_is_not_taken_for_an_empty_one(run, tmp_path):
 
 def test_a_damaged_archive_fails_the_merge(run, tmp_path):
     run(update_request_summary, 1)
-    for part in (tmp_path / "archive" / "counts").glob("*/part-*"):
+    for part in (tmp_path / "archive" / "counts").glob("*/*/part-*"):
         part.write_text("made up for the test: not Parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         run(update_request_summary, 2)
@@ -152,6 +163,33 @@ def test_any_later_run_repairs_the_exact_counts(spark, run, archived, tmp_path,
     assert_same_rows(log.read(after=before).select("timestamp_day"), [(NEXT_DAY,)])
 
 
+@pytest.mark.parametrize("dies_at", ["counted", "corrections", "counts"])
+def test_a_withdrawal_keeps_what_other_dumps_delivered(
+    spark, run, archived, tmp_path, stop_before_commit, dies_at
+):
+    archive = f"{tmp_path}/archive"
+    for number in (1, 2):
+        run(update_request_summary_exact, number)
+    with stop_before_commit(dies_at):
+        withdraw_request_dump(spark, archive, 1)
+    corrections = [("1", "7", DAY, 4, 2), ("10", "7", DAY, 0, None), ("2", "7", DAY, 3, 2)]
+    assert_same_rows(withdraw_request_dump(spark, archive, 1), corrections)
+    assert_same_rows(archived(), summary(2, 1, None, 2, 2))
+    assert summary_table(spark, archive).log.pieces()[NEXT_DAY] == [1]
+
+
+def test_a_withdrawn_dump_can_come_again(spark, run, archived, tmp_path, stop_before_commit):
+    archive = f"{tmp_path}/archive"
+    run(update_request_summary_exact, 1)
+    assert [withdraw_request_dump(spark, archive, n).count() for n in (99, 1, 1)] == [0, 4, 0]
+    assert archived().isEmpty()
+    run(update_request_summary_exact, 2)
+    with stop_before_commit("counts"):
+        withdraw_request_dump(spark, archive, 2)
+    run(update_request_summary_exact, dump_seq=1)
+    assert_same_rows(archived(), summary(2, None, 0, 1, 2))
+
+
 REQUESTS = st.tuples(*(st.sampled_from(pool) for pool in (["a", "b", None], "12", "7", [DAY, ""])))
 
 

@@ -6,11 +6,18 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from studytrail.functions.times import parse_day
+from studytrail.operators.sieve import possibly_among
 from studytrail.scratch import shared_folder
+from studytrail.sources.daily import DELETED, KeyedTable
+from studytrail.sources.ledger import Ledger
 from studytrail.sources.sinks import publish_table
-from studytrail.sources.versioned import DELETED, KeyedTable, VersionedTable, touched_by
+from studytrail.sources.snapshots import scan_snapshot, store_table, write_snapshot
+from studytrail.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
 
+COUNTS = "day string, n bigint"
+
 
 def test_only_committed_writes_are_read(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
@@ -59,17 +66,50 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path):
             if is_deleted:
                 del expected[key]
         assert_same_rows(table.read(), expected.items())
-        assert len(table.log.live_commits()) <= 2
-
-
-def test_a_lookup_pushes_the_touched_days_to_the_scan(spark, tmp_path, capsys):
-    table = KeyedTable(spark, str(tmp_path), "day date, n bigint", ["day"])
-    table.upsert(spark.sql("VALUES (DATE '0900-01-01', 1), (DATE '2022-09-02', 2) AS t(day, n)"), 0)
-    more = spark.sql("VALUES (DATE '0900-01-01', 5), (DATE '2022-09-03', 7) AS t(day, n)")
-    totals = table.plus(more, touched_by(more, "day"))
-    assert_same_rows(totals.select("n"), [(6,), (7,)])
-    totals.explain("formatted")
-    assert "In(day, [" in capsys.readouterr().out
+        assert len(table.log.pieces()["undated"]) <= 2
+
+
+def days_read(rows):
+    return {Path(name).parent.name.partition("=")[2] for name in rows.inputFiles()}
+
+
+def test_an_update_reads_no_untouched_day_however_many_day_texts_it_has(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["day"], parse_day(F.col("day")))
+    stored = [("0900-01-01", 1), ("2022-09-02", 2), ("2022-09-03", 3), ("junk 7", 4)]
+    table.upsert(spark.createDataFrame(stored, COUNTS), 0)
+    more = [("0900-01-01", 5), ("2022-09-04", 7), *((f"junk {n}", 1) for n in range(1500))]
+    totals = table.plus(spark.createDataFrame(more, COUNTS))
+    assert_same_rows(totals, (dict(more) | {"0900-01-01": 6, "junk 7": 5}).items())
+    assert days_read(totals) == {"0900-01-01", "undated"}
+
+
+def test_a_ledger_is_compacted_day_by_day_and_forgets_nothing(spark, tmp_path):
+    ledger = Ledger(spark, f"{tmp_path}/ledger", COUNTS, ["n"], parse_day(F.col("day")), 2)
+    result = KeyedTable(spark, f"{tmp_path}/result", COUNTS, ["n"])
+    ledger.record(spark.createDataFrame([("2022-09-01", 0)], COUNTS))
+    result.upsert(ledger.unreflected(result), 0)
+    for last in (1, 2, 3):
+        ledger.record(spark.createDataFrame([("2022-09-02", n + 1) for n in range(last)], COUNTS))
+    assert ledger.log.pieces() == {"2022-09-01": [0], "2022-09-02": [3]}
+    assert_same_rows(ledger.unreflected(result).select("n"), [(1,), (2,), (3,)])
+    assert [Path(path).name[:2] for path in ledger.log.unused_folders()] == ["v1"]
+
+
+def test_the_sieve_passes_every_wanted_row_and_hardly_any_other(spark):
+    rows, wanted = spark.range(300_000), spark.range(0, 300_000, 10)
+    passed = possibly_among(rows, wanted, ["id"])
+    assert passed.where("id % 10 = 0").count() == 30_000 and passed.count() < 30_100
+
+
+def test_a_stored_table_outlasts_a_stop_and_gives_way_to_dumps(spark, tmp_path, stop_before_commit):
+    root = str(tmp_path)
+    store_table(spark.range(1), root, "user_dim")
+    with stop_before_commit("user_dim"):
+        store_table(spark.range(2), root, "user_dim")
+    assert scan_snapshot(spark, root, "user_dim").count() == 1
+    write_snapshot(spark.range(3), root, "user_dim", 0)
+    with pytest.raises(ValueError, match="kept up to date from dumps"):
+        store_table(spark.range(4), root, "user_dim")
 
 
 def test_a_failed_write_leaves_the_published_output(spark, tmp_path):
