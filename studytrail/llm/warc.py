@@ -16,7 +16,6 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +26,7 @@ from studytrail.operators.skew import salted_join, with_group_stats
 from studytrail.scratch import materialize
 from studytrail.session import shuffle_partitions
 from studytrail.sources import files
+from studytrail.sources.arrow_files import locate
 
 MIN_REVISIT_BYTES = 100
 FRAME_BYTES = 256 * 1024
@@ -163,7 +163,7 @@ def _map_rows(rows: DataFrame, convert, schema: str) -> DataFrame:
 def _write_bundles(
     folder: str, date: str, frame_bytes: int, bundle_bytes: int, pages: Iterator[dict]
 ) -> Iterator[dict]:
-    file_system, path = _locate(folder)
+    file_system, path = locate(folder)
     for first in pages:
         bundle = f"{uuid.uuid4().hex}.warc.zst"
         with file_system.open_output_stream(f"{path}/{bundle}", compression=None) as sink:
@@ -179,7 +179,7 @@ def _write_bundles(
 
 
 def _read_places(folder: str, places: Iterable[dict]) -> Iterator[dict]:
-    file_system, path = _locate(folder)
+    file_system, path = locate(folder)
     for bundle, own in groupby(places, itemgetter("bundle")):
         with file_system.open_input_file(f"{path}/{bundle}") as file:
             reader = SeekableReader(file)
@@ -240,8 +240,3 @@ def _head(first_line: str, fields: dict) -> bytes:
 def _target_uri(url: str | None) -> str:
     """The URL with whatever could break a header percent-encoded."""
     return quote(url or "about:blank", safe=_URI_CHARACTERS)
-
-
-def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return pyarrow.fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
