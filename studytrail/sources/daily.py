@@ -80,6 +80,15 @@ class DailyTable(CommitLog):
             rows = self.spark.read.schema(self._schema).parquet(*folders)
         return rows if after is None else rows.where(F.col(VERSION) > after)
 
+    def candidates(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share their day and ``keys`` with one of ``wanted``, and few others.
+
+        Only rows of days that are stored already go into the filter, which keeps it sharp.
+        """
+        stored = self.pieces().keys()
+        days = sorted(stored and stored & self.days_of(wanted))
+        return possibly_among(self.read(days), wanted.where(self._day.isin(days)), keys)
+
     def append(
         self,
         rows: DataFrame,
@@ -167,7 +176,10 @@ class KeyedTable:
 
         ``days`` says where they are, if the columns of ``wanted`` don't.
         """
-        stored = self._candidates(wanted, wanted.columns, days)
+        if days is None:
+            stored = self.log.candidates(wanted, wanted.columns)
+        else:
+            stored = possibly_among(self.log.read(days), wanted, wanted.columns)
         return self._present(self._newest(stored.join(wanted, wanted.columns, "left_semi")))
 
     def upsert(self, changes: DataFrame, version: int, kind: str = ADDED) -> None:
@@ -189,21 +201,13 @@ class KeyedTable:
 
         counts = [name for name in increments.columns if name not in self.keys]
         return (
-            self._candidates(increments, self.keys)
+            self.log.candidates(increments, self.keys)
             .unionByName(increments, allowMissingColumns=True)
             .groupBy(*self.keys)
             .agg(*map(total, counts))
             .where(F.isnotnull(counts[0]))
         )
 
-    def _candidates(
-        self, wanted: DataFrame, keys: Sequence[str], days: Collection[str] | None = None
-    ) -> DataFrame:
-        if self.log.version() is None:
-            return self.log.read()
-        days = self.log.days_of(wanted) if days is None else days
-        return possibly_among(self.log.read(days), wanted, keys)
-
     def _newest(self, stored: DataFrame) -> DataFrame:
         newest = [F.max_by(name, VERSION).alias(name) for name in (*self._values, DELETED, VERSION)]
         return stored.groupBy(*self.keys).agg(*newest).where(~F.col(DELETED))

@@ -6,6 +6,7 @@ those that a Bloom filter of the batch lets through are shuffled.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,10 @@ class Ledger:
         dump = F.col(_DUMP) if _DUMP in rows.columns else F.lit(None)
         typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
         rows = rows.select(*typed, dump.cast("int").alias(_DUMP))
-        if version == 0:
-            self.log.append(self._unrecorded(rows, self.log.read()), version)
-        else:
-            with cached(rows):
-                known = possibly_among(self.log.read(self.log.days_of(rows)), rows, self._identity)
-                self.log.append(self._unrecorded(rows, known), version)
+        # The first batch has nothing to be compared with, so it is read only once.
+        with cached(rows) if version else nullcontext():
+            known = self.log.candidates(rows, self._identity)
+            self.log.append(self._unrecorded(rows, known), version)
         return version
 
     def unreflected(self, result: KeyedTable) -> DataFrame:
