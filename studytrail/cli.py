@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
@@ -13,21 +13,23 @@ from studytrail.registry import DAILY_REPORTS, JOBS, QUERIES
 from studytrail.session import build_session
 from studytrail.sources.sinks import publish_table
 
+Commands = Mapping[str, Callable]
+
 COMMANDS = {command.__name__: command for command in (*JOBS, *DAILY_REPORTS, *QUERIES)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Commands = COMMANDS) -> None:
     """Parse the command line, run the command and show its result."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("studytrail").setLevel(logging.INFO)
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(commands).parse_args(arguments))
     name, save = options.pop("command"), options.pop("save", None)
     spark = SparkSession.getActiveSession() or build_session(f"studytrail {name}")
-    for parameter in _parameters(COMMANDS[name]):
+    for parameter in _parameters(commands[name]):
         if parameter.annotation is DataFrame:
             options[parameter.name] = spark.read.csv(options[parameter.name], header=True)
 
-    result = COMMANDS[name](spark, **options)
+    result = commands[name](spark, **options)
     if isinstance(result, DataFrame):
         if save is not None:
             result = publish_table(result, f"{save}/{name}")
@@ -37,11 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{stage}: {n_rows} rows, {n_cols} columns")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Commands = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job and query."""
     parser = argparse.ArgumentParser(prog="studytrail")
     subparsers = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, command in COMMANDS.items():
+    for name, command in commands.items():
         description = inspect.getdoc(command)
         subparser = subparsers.add_parser(
             name, help=description.splitlines()[0], description=description
