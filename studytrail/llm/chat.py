@@ -63,7 +63,8 @@ def format_conversations(
 
     The columns are ``conv_id``, ``branch``, ``branch_score``, ``formatted`` and ``loss_spans``: the
     ``start`` and ``length`` in UTF-8 bytes of each text by one of the template's loss roles. Null
-    roles and texts are empty. No messages give no rows.
+    roles and texts are empty. No messages give no rows. A tree may have any size, but each chosen
+    path becomes one row and must fit in memory.
     """
     path = ("conv_id", "branch", "branch_score")
     role, text = template.escape(F.col("role")), template.escape(F.col("text"))

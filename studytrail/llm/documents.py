@@ -9,10 +9,10 @@ A table of documents has an integer ``doc_id`` and a ``text``. The operators agr
 - An empty table gives an empty result with the usual columns.
 
 Operators decide on narrow rows that hold this key and a few numbers, and join their findings to the
-texts once, at the end.
+texts once, at the end. Texts are never cut short; a task needs memory in proportion to the longest.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -67,6 +67,12 @@ def with_text_results(
     return results.select("row.*", "results.*")
 
 
+def each_text(texts: pa.Array) -> Iterator[str]:
+    """A batch's texts one at a time, with null as empty and bytes that aren't UTF-8 replaced."""
+    for raw in texts.fill_null("").cast(pa.large_binary()):
+        yield raw.as_py().decode(errors="replace")
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` of some distinct rows. Their values decide which, not their partitioning."""
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(max(rows.count(), 1)))

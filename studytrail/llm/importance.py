@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.llm.documents import DOCUMENT, attach, document_key, with_text_results
+from studytrail.llm.documents import DOCUMENT, attach, document_key, each_text, with_text_results
 from studytrail.llm.hashed_counts import count_features
 from studytrail.operators.ordering import with_position
 from studytrail.scratch import materialize
@@ -94,8 +94,8 @@ def _draws(docs: DataFrame, log_ratios: np.ndarray, seed: int) -> DataFrame:
 
 def _ngrams(n_buckets: int, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     first, held, tokens = 0, 0, []
-    for row, text in enumerate(texts.fill_null(""), start=1):
-        found = _TOKEN.findall(text.as_py().lower().encode())
+    for row, text in enumerate(each_text(texts), start=1):
+        found = _TOKEN.findall(text.lower().encode())
         tokens.append(np.fromiter(map(zlib.crc32, found), np.uint64, len(found)))
         held += len(found)
         if held >= _TOKENS_AT_ONCE or row == len(texts):

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.llm.documents import with_text_results
+from studytrail.llm.documents import each_text, with_text_results
 from studytrail.llm.hashed_counts import count_features
 
 UNDETERMINED = "und"
@@ -112,8 +112,8 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Short texts are handled together, and long ones in pieces that overlap by an n-gram."""
     overlap = _LONGEST_NGRAM - 1
     rows, pieces, held = [], [], 0
-    for row, text in enumerate(texts.fill_null("")):
-        padded = f" {text.as_py().lower()}{' ' * overlap}"
+    for row, text in enumerate(each_text(texts)):
+        padded = f" {text.lower()}{' ' * overlap}"
         for start in range(0, len(padded) - overlap, _CHARS_AT_ONCE):
             rows.append(row)
             pieces.append(padded[start : start + _CHARS_AT_ONCE + overlap])

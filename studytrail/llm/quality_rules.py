@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.llm.boosting import Forest, fit_forest
-from studytrail.llm.documents import bounded_sample, with_text_results
+from studytrail.llm.documents import bounded_sample, each_text, with_text_results
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -116,7 +116,7 @@ def _features(statistics: Statistics) -> np.ndarray:
 
 
 def _measure_all(texts: pa.Array) -> Statistics:
-    rows = [_measure(text.as_py()) for text in texts.fill_null("")]
+    rows = list(map(_measure, each_text(texts)))
     return Statistics(*np.array(rows, np.int64).reshape(-1, len(Statistics._fields)).T)
 
 

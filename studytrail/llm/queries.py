@@ -1,18 +1,20 @@
 """The operators with their production settings, applied to the tables in a folder.
 
-The tables are ``documents``, ``labels``, ``benchmark`` and ``pages``.
+The tables are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.llm import (
+    chat,
     decontamination,
     importance,
     language_id,
     line_dedup,
     mixing,
     quality_rules,
+    reply_trees,
     sharding,
     simhash,
     warc,
@@ -31,6 +33,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format each conversation for training, with the byte spans of its loss mask."""
+    turns = scan_snapshot(spark, data_dir, "conversations")
+    return chat.format_conversations(reply_trees.chain_turns(turns))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the pages into a WARC archive, and describe each record as it reads back."""
     out = out or scratch_folder(spark, "warc")
