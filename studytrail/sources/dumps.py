@@ -27,7 +27,13 @@ from studytrail.operators.shapes import Shape
 from studytrail.scratch import cached
 from studytrail.sources import files
 from studytrail.sources.sinks import publish
-from studytrail.sources.text_files import file_name, number_lines, scan_lines, scan_records
+from studytrail.sources.text_files import (
+    file_name,
+    number_lines,
+    scan_lines,
+    scan_records,
+    unescaped,
+)
 
 log = logging.getLogger(__name__)
 
@@ -109,12 +115,10 @@ class LandedDump:
 def scan_table_lines(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """The raw lines of all of a table's dumps, each with a ``place`` that orders it in its file."""
     folders = [dump_folder(landing, table, dump) for dump in landed_dumps(spark, landing, table)]
-    dump = F.regexp_extract("_metadata.file_path", f"/{_DUMP_PREFIX}(-?[0-9]+)/[^/]+$", 1)
     return spark.read.text(folders, lineSep="\n").select(
         file_name(),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.lit(table).alias("table_name"),
-        dump.cast("int").alias("dump_seq"),
+        *_dump_of(F.col("_metadata.file_path")),
         without_line_end(F.col("value")).alias("raw_line"),
     )
 
@@ -125,14 +129,14 @@ def scan_numbered_lines(spark: SparkSession, landing: str) -> DataFrame:
     A line ends at a line feed, a carriage return or both. A file without bytes gives one null line.
     Files whose names start with a dot or an underscore are markers, not data.
     """
-    text = spark.read.schema("value string, table_name string, dump_seq int").text(landing)
-    lines = number_lines(text).select("file_name", "line_no", "table_name", "dump_seq", "value")
+    lines = number_lines(spark.read.text(landing, recursiveFileLookup=True))
+    lines = lines.select("file_name", "line_no", *_dump_of(F.col("file_path")), "value")
     empty = []
     for path in files.empty_files(spark, f"{table_folder(landing, '*')}/{_DUMP_PREFIX}*/[^._]*"):
         *_, table, dump, name = path.split("/")
         table = unquote(table.partition("=")[2])
         empty.append((name, 1, table, int(dump.removeprefix(_DUMP_PREFIX)), None))
-    return spark.createDataFrame(empty, LINES_SCHEMA).coalesce(1).union(lines)
+    return spark.createDataFrame(empty, LINES_SCHEMA).coalesce(1).union(lines.dropna())
 
 
 def scan_tsv(
@@ -181,6 +185,14 @@ def quarantine_dump(checked: DataFrame, quarantine: str, table: str, dump_seq: i
     return counts.get["good"]
 
 
+def _dump_of(file_path: Column) -> tuple[Column, Column]:
+    """The ``table_name`` and ``dump_seq`` of a landed file; the second is null for a stray one."""
+    pattern = f"{table_folder('', '([^/]*)')}/{_DUMP_PREFIX}([^/]+)/[^/]+$"
+    table, dump_seq = (unescaped(F.regexp_extract(file_path, pattern, n)) for n in (1, 2))
+    # A table's name is escaped once in its folder's name, and once more in Spark's URL of it.
+    return unescaped(table).alias("table_name"), dump_seq.try_cast("int").alias("dump_seq")
+
+
 def _scan_checked(
     spark: SparkSession,
     path: str,
