@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studytrail.operators.sieve import possibly_among
 from studytrail.scratch import cached
 from studytrail.sources.daily import COMPACT_EVERY, VERSION, DailyTable, KeyedTable
 
