@@ -1,5 +1,7 @@
 """The seven dimensions and the columns that their snapshots keep."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def require_kept_columns(catalog: Catalog) -> None:
         raise ValueError(f"the catalog lacks {', '.join(missing)}")
 
 
-def ids_as_text(rows: DataFrame) -> DataFrame:
+def ids_as_text(rows: DataFrame, but: Sequence[str] = ()) -> DataFrame:
     """Turn ``id`` and every ``*_id`` column into text, as they are loaded from dumps."""
     ids = [name for name in rows.columns if name == "id" or name.endswith("_id")]
-    return rows.withColumns({name: F.col(name).cast("string") for name in ids})
+    return rows.withColumns({name: F.col(name).cast("string") for name in ids if name not in but})

@@ -32,7 +32,7 @@ FOREIGN_KEYS = {
 
 def orphan_counts(uses: DataFrame, targets: DataFrame) -> DataFrame:
     """One row that totals the ``count`` of each ``value`` that is null or no id of ``targets``."""
-    resolved = uses.join(targets.select("id"), F.col("value") == F.col("id"), "left")
+    resolved = uses.join(targets.select("id"), F.col("value") == F.col("id").cast("string"), "left")
     is_orphan = F.isnotnull("value") & F.isnull("id")
 
     def rows_where(condition: Column) -> Column:
@@ -51,7 +51,7 @@ def dimension_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     referring = defaultdict(list)
     for key in FOREIGN_KEYS:
         table, column = key.split(".")
-        use = F.struct(F.lit(key).alias("reference"), F.col(column).alias("value"))
+        use = F.struct(F.lit(key).alias("reference"), F.col(column).cast("string").alias("value"))
         referring[table].append(use)
     names = sorted({*FOREIGN_KEYS.values(), *referring})
     tables = dict(zip(names, read_tables(spark, data_dir, *names)))

@@ -26,16 +26,19 @@ class Dimensions(NamedTuple):
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Stored tables whose ids all have one type, so that any of them can be compared.
+    """Stored tables in which the ids that refer to each other have one type.
 
     Ids from dumps are text, which need not be a number. If one table has such ids, those of the
-    others are turned into text too.
+    others are turned into text too. Accounts are known only from exports, so theirs stay numbers.
     """
     tables = scan_snapshots(spark, data_dir, *names)
     # A request's own id is always text, so it is the user's that tells.
     types = (dict(table.dtypes) for table in tables)
     if any(own.get("user_id", own.get("id")) == "string" for own in types):
-        return list(map(ids_as_text, tables))
+        return [
+            table if name == "accounts" else ids_as_text(table, but=["account_id"])
+            for name, table in zip(names, tables)
+        ]
     return tables
 
 
