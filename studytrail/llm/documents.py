@@ -26,9 +26,9 @@ DOCUMENT = "document"
 
 def document_key() -> Column:
     """A struct that identifies a document and sorts in the order of documents."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    ).alias(DOCUMENT)
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # In the very type that it has when stored, a join's partitioning serves the next step too.
+    return key.cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>").alias(DOCUMENT)
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -92,8 +92,9 @@ def schedule_mix(
 
 def interleave(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     """The scheduled documents in the order of the mix, with all their columns unchanged."""
-    rows = keyed(docs).select(F.struct(DOCUMENT, "row.source").alias("member"), "row")
     places = schedule.select(F.struct(DOCUMENT, "source").alias("member"), "position")
+    member = F.struct(DOCUMENT, "row.source").cast(places.schema["member"].dataType)
+    rows = keyed(docs).select(member.alias("member"), "row")
     return one_row_each(rows, "member").join(places, "member").orderBy("position").select("row.*")
 
 
