@@ -66,16 +66,17 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
 
 def _nodes(messages: DataFrame) -> DataFrame:
+    key = ["conv_id", "message_id"]
     parent = F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("message_id")
     rows = messages.select(
-        F.struct("conv_id", "message_id").alias("node"),
+        *key,
         F.when(F.isnotnull("parent_id"), F.struct("conv_id", parent)).alias("above"),
         F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("score"),
         "role",
         "text",
     )
     order = [F.desc("score"), *map(F.asc_nulls_last, ("above", "role", "text"))]
-    return top_per_group(rows, ["node"], order, 1).drop("place")
+    return top_per_group(rows, key, order, 1).withColumn("node", F.struct(*key)).drop(*key, "place")
 
 
 def _single_messages(links: DataFrame) -> DataFrame:
