@@ -47,9 +47,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     nodes = materialize(_nodes(messages))
     links = nodes.select("node", "above", "score")
-    rounds = _double(_single_messages(links))
+    levels = _double(_single_messages(links))
 
-    complete = rounds[-1].where(F.isnull("above"))
+    complete = levels[-1].where(F.isnull("above"))
     answered = links.select(F.col("above").alias("node")).distinct()
     leaves = complete.join(answered, "node", "left_anti").withColumns(
         {"conv_id": F.col("node.conv_id"), "branch_score": F.col("score") / F.col("length")}
@@ -58,8 +58,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     steps = top_per_group(leaves, ["conv_id"], ranking, branches).select(
         F.col("place").alias("branch"), "branch_score", "node", (F.col("length") - 1).alias("depth")
     )
-    for level in reversed(range(len(rounds) - 1)):
-        steps = _with_ancestors(steps, rounds[level], 1 << level)
+    for level in reversed(range(len(levels) - 1)):
+        steps = _with_ancestors(steps, levels[level], 1 << level)
     return steps.join(nodes, "node").select(
         "node.conv_id", "branch", "branch_score", "depth", "node.message_id", "role", "text"
     )
@@ -91,20 +91,20 @@ def _single_messages(links: DataFrame) -> DataFrame:
 
 
 def _double(paths: DataFrame) -> list[DataFrame]:
-    """Per round ``r``, the path of up to ``2 ** r`` messages that ends at each ``node``.
+    """Per level ``r``, the path of up to ``2 ** r`` messages that ends at each ``node``.
 
     ``above`` is the message that a path still hangs from, and null once it has reached a root.
     Both sides of the join are stored, so that Spark can split the replies to one message.
     """
-    rounds, n_open = [], None
+    levels, n_open = [], None
     while True:
         paths = materialize(paths)
-        rounds.append(paths)
+        levels.append(paths)
         open_paths = paths.where(F.isnotnull("above"))
         n_before, n_open = n_open, open_paths.count()
-        # A round that completes no path has only cycles left.
+        # A join that completes no path has only cycles left.
         if n_open in (0, n_before):
-            return rounds
+            return levels
         lower, upper = open_paths.alias("lower"), paths.alias("upper")
         extended = lower.join(upper, F.col("lower.above") == F.col("upper.node")).select(
             "lower.node",
@@ -116,7 +116,7 @@ def _double(paths: DataFrame) -> list[DataFrame]:
 
 
 def _with_ancestors(steps: DataFrame, paths: DataFrame, distance: int) -> DataFrame:
-    """Add the message ``distance`` above each step, from the round whose paths are that long."""
+    """Add the message ``distance`` above each step, from the level whose paths are that long."""
     jumps = paths.select("node", "above").dropna()
     own = F.struct("node", "depth")
     ancestor = F.struct(F.col("above").alias("node"), (F.col("depth") - distance).alias("depth"))
