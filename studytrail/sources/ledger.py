@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from studytrail.scratch import cached
 from studytrail.sources.daily import COMPACT_EVERY, VERSION, DailyTable, KeyedTable
-from studytrail.sources.versioned import BEFORE_ALL_DUMPS
 
 _DUMP, _IS_FIRST = "dump_seq", "is_first"
 
@@ -73,19 +72,19 @@ class Ledger:
 
     def _unrecorded(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
         """Each new delivery once, marked if it is the first of its row. It takes one shuffle."""
-        others = [name for name in self._schema.names if name not in self._identity]
-        details = [F.any_value(name).alias(name) for name in others]
-        # One set of plain numbers is the cheapest to gather: twice the dump, plus 1 if recorded.
-        mark = 2 * F.coalesce(_DUMP, F.lit(BEFORE_ALL_DUMPS)) + F.isnotnull(VERSION).cast("int")
-        marked = (
+        details = [name for name in self._schema.names if name not in self._identity]
+        dump = F.struct(_DUMP)
+        deliveries = (
             known.unionByName(arrived, allowMissingColumns=True)
             .groupBy(*self._identity)
-            .agg(*details, F.collect_set(mark).alias("marks"))
+            .agg(
+                *(F.any_value(name).alias(name) for name in details),
+                F.collect_set(dump).alias("dumps"),
+                F.collect_set(F.when(F.isnotnull(VERSION), dump)).alias("recorded"),
+            )
         )
-        new = F.filter("marks", lambda one: ~F.array_contains("marks", one.bitwiseOR(1)))
-        has_record = F.exists("marks", lambda one: one.bitwiseAND(1) == 1)
-        return marked.select("*", F.posexplode(new)).select(
+        return deliveries.select("*", F.posexplode(F.array_except("dumps", "recorded"))).select(
             *self._schema.names,
-            F.shiftright("col", 1).try_cast("int").alias(_DUMP),
-            ((F.col("pos") == 0) & ~has_record).alias(_IS_FIRST),
+            f"col.{_DUMP}",
+            (F.size("recorded") + F.col("pos") == 0).alias(_IS_FIRST),
         )
