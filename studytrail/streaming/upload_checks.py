@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.photos import is_upload_confirmed
 from studytrail.functions.times import day_of, time_slot
-from studytrail.operators.sieve import possibly_among
-from studytrail.operators.skew import salted_join, with_group_stats
-from studytrail.scratch import checkpoint
+from studytrail.operators.skew import with_group_stats
 from studytrail.sources.daily import KeyedTable
 from studytrail.sources.ledger import Ledger
 from studytrail.streaming.runner import drain, stream_table
@@ -91,9 +89,9 @@ def stream_upload_confirmations(
     def store(batch: DataFrame, _: int) -> None:
         version = seen.record(batch)
         new = seen.unreflected(uploads)
-        nearby = possibly_among(seen.rows(seen.log.days_of(new)), new, _CELL)
-        touched = salted_join(nearby, new.select(*_CELL).distinct(), _CELL, spread_by=key)
-        uploads.upsert(match_checks(checkpoint(touched)), version)
+        same_days = seen.rows(seen.log.days_of(new))
+        touched = same_days.join(new.select(*_CELL).distinct(), _CELL, "left_semi")
+        uploads.upsert(match_checks(touched), version)
 
     drain(file_by_slot(responses), state, store)
     return uploads.read()
