@@ -13,16 +13,21 @@ texts once, at the end. Texts are never cut short; a task needs memory in propor
 """
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from studytrail.operators.ordering import top_per_group
 
 DOCUMENT = "document"
 
+_BATCH_BYTES = 8 * 1024 * 1024
+_ROW_BYTES = 1024
+
 
 def document_key() -> Column:
     """A struct that identifies a document and sorts in the order of documents."""
@@ -67,6 +72,31 @@ def with_text_results(
     return results.select("row.*", "results.*")
 
 
+def map_rows(
+    rows: DataFrame,
+    convert: Callable[[Iterator[dict]], Iterator[dict]],
+    schema: str,
+    bulky: str | None = None,
+) -> DataFrame:
+    """Stream each partition through ``convert`` as dictionaries, in batches of bounded size.
+
+    ``bulky`` names the result column whose length counts towards that size.
+    """
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
+        for row in convert(chain.from_iterable(batch.to_pylist() for batch in batches)):
+            held.append(row)
+            held_bytes += _ROW_BYTES + len(row.get(bulky) or b"")
+            if held_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, layout)
+                held, held_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(held, layout)
+
+    return rows.mapInArrow(run, schema)
+
+
 def each_text(texts: pa.Array) -> Iterator[str]:
     """A batch's texts one at a time, with null as empty and bytes that aren't UTF-8 replaced."""
     for raw in texts.fill_null("").cast(pa.large_binary()):

@@ -15,12 +15,10 @@ from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from studytrail.llm.documents import map_rows
 from studytrail.llm.seekable import SeekableReader, SeekableWriter
 from studytrail.operators.skew import salted_join, with_group_stats
 from studytrail.scratch import materialize
@@ -46,7 +44,6 @@ _DIGEST_LABEL = "sha256:"
 _URI_CHARACTERS = "%:/?#[]@!$&'()*+,;="
 _BLANK_LINE = b"\r\n\r\n"
 _FRAMES_PER_READ = 16
-_BATCH_BYTES = 8 * 1024 * 1024
 
 
 def write_archive(
@@ -75,7 +72,7 @@ def write_archive(
     files.make_folder(pages.sparkSession, f"{folder}/bundles")
     bundles = files.as_uri(pages.sparkSession, f"{folder}/bundles")
     write = partial(_write_bundles, bundles, date, frame_bytes, bundle_bytes)
-    index = _map_rows(records.join(revisits, "record_id", "left"), write, _INDEX_SCHEMA)
+    index = map_rows(records.join(revisits, "record_id", "left"), write, _INDEX_SCHEMA)
     index.write.parquet(f"{folder}/index")
 
 
@@ -100,7 +97,7 @@ def read_records(spark: SparkSession, folder: str, wanted: DataFrame | None = No
         .sortWithinPartitions("bundle", "frame", "offset")
     )
     read = partial(_read_places, files.as_uri(spark, f"{folder}/bundles"))
-    return _map_rows(places, read, _RECORD_SCHEMA)
+    return map_rows(places, read, _RECORD_SCHEMA, bulky="payload")
 
 
 def describe_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,23 +140,6 @@ def _revisits(records: DataFrame) -> DataFrame:
     return materialize(later.select("record_id", "original").distinct())
 
 
-def _map_rows(rows: DataFrame, convert, schema: str) -> DataFrame:
-    """Stream each partition through ``convert`` as dictionaries, in batches of bounded size."""
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_bytes = [], 0
-        for row in convert(chain.from_iterable(batch.to_pylist() for batch in batches)):
-            held.append(row)
-            held_bytes += 1024 + len(row.get("payload") or b"")
-            if held_bytes >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(held, layout)
-                held, held_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(held, layout)
-
-    return rows.mapInArrow(run, schema)
-
-
 def _write_bundles(
     folder: str, date: str, frame_bytes: int, bundle_bytes: int, pages: Iterator[dict]
 ) -> Iterator[dict]:
