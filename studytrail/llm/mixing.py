@@ -1,36 +1,28 @@
 """Interleaves sources in the proportions of target weights, by Pfair scheduling.
 
 Each source's documents are shuffled and cut into blocks, and the mix is a row of slots that hold
-one block each. Block ``j`` (from 0) of a source with the share ``w`` is released at slot
-``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Every slot takes the released block
-with the earliest deadline. After any number ``t`` of slots, each source has then had ``w * t``
-blocks, give or take less than one (Baruah et al., 1996).
-
-With whole-number shares the schedule repeats after as many slots as they add up to. One period is
-worked out from the weights alone, and each document finds its slot by a join with it.
+one block each. A block's release time and deadline follow from its source's weight, and the slots
+go by earliest deadline, as ``pfair`` describes. Wherever the mix is cut off, every source is less
+than one block from its due. Each document finds its slot by a join on its block.
 """
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.llm.documents import DOCUMENT, document_key, keyed, one_row_each
+from studytrail.llm.pfair import Pfair
 from studytrail.operators.ordering import with_position
 from studytrail.scratch import materialize
 
 BLOCK_DOCS = 4
 
-# Bounds the broadcast period, and with it the number of sources and the finest share.
-MAX_PERIOD = 1 << 17
-
-_PERIOD_SCHEMA = pa.schema(
-    {"name": pa.string(), **dict.fromkeys(("quota", "size", "turn", "offset"), pa.int64())}
-)
+# Bounds the weights and the broadcast table of sources. More sources are an error.
+MAX_SOURCES = 1 << 17
 
 Weights = Mapping[str | None, float]
 
@@ -64,30 +56,42 @@ def schedule_mix(
     first source runs out, so no document comes twice and a source's last block may be short. With
     ``n_slots`` it has that length, and a source that runs out starts its next epoch.
 
-    Null is a source like any other. Sources without a weight, or whose share is zero or under
-    ``1 / MAX_PERIOD``, are left out, as are the weights of sources without documents. Repeated rows
-    of a source are one document. Equal deadlines go to the source that is first by name.
+    Null is a source like any other. Sources whose weight is missing or zero are left out, as are
+    the weights of sources without documents; all other weights count exactly, however small.
+    Repeated rows of a source are one document. Equal deadlines go to the first source by name.
     """
+    spark = docs.sparkSession
     members = materialize(_members(docs))
     sizes = _sizes(members)
-    shares = _whole_shares({name: weight for name, weight in weights.items() if name in sizes})
-    period = max(sum(shares.values()), 1)
-    slots = dict(zip(shares, schedule_period(list(shares.values()))))
-
-    def runs_out_at(name: str | None) -> int:
-        cycle, turn = divmod(math.ceil(sizes[name] / block_docs), shares[name])
-        return cycle * period + slots[name][turn]
-
-    turns = [
-        {"name": name, "quota": share, "size": sizes[name], "turn": turn, "offset": offset}
-        for name, share in shares.items()
-        for turn, offset in enumerate(slots[name])
-    ]
-    table = docs.sparkSession.createDataFrame(pa.Table.from_pylist(turns, _PERIOD_SCHEMA))
+    whole = _whole_weights({name: weight for name, weight in weights.items() if name in sizes})
+    pfair = Pfair(list(whole.values()))
+    sources = F.broadcast(spark.createDataFrame(_source_table(whole, sizes)))
+    size, block, number = F.col("size"), F.col("block"), F.col("number")
+
+    if n_slots is None or not whole:
+        # A source has run out by the deadline of the first block that it lacks.
+        lacking = enumerate(math.ceil(sizes[name] / block_docs) for name in whole)
+        blocks = pfair.blocks(spark, min((pfair.deadline(*one) for one in lacking), default=0))
+        unfilled = blocks.join(sources, "source_no").where(block * block_docs >= size)
+        blocks = blocks.where(F.col("slot") < unfilled.agg(F.min("slot")).first()[0])
+        last_epoch = F.lit(0).cast("bigint")
+    else:
+        blocks = pfair.blocks(spark, n_slots)
+        last_epoch = F.floor((F.col("share") * n_slots + 1) * block_docs / size)
+
     shuffled = members.withColumn("draw", F.xxhash64(F.lit(seed), DOCUMENT))
-    queued = with_position(shuffled, ["source"], ["draw", DOCUMENT])
-    end = min(map(runs_out_at, shares), default=0) if n_slots is None else n_slots
-    return _places(queued, table, period, end, block_docs, repeats=n_slots is not None)
+    return (
+        with_position(shuffled, ["source"], ["draw", DOCUMENT])
+        .join(sources, F.col("source").eqNullSafe(F.col("name")))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+        .withColumn("number", F.col("epoch") * size + F.col("position"))
+        .withColumn("block", F.call_function("div", number, F.lit(block_docs)))
+        .join(blocks, ["source_no", "block"])
+        .withColumn("position", F.col("slot") * block_docs + number % block_docs)
+        .select(
+            DOCUMENT, "source", "share", "epoch", "block", "release", "deadline", "slot", "position"
+        )
+    )
 
 
 def interleave(docs: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -98,78 +102,34 @@ def interleave(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     return one_row_each(rows, "member").join(places, "member").orderBy("position").select("row.*")
 
 
-def schedule_period(shares: Sequence[int]) -> list[list[int]]:
-    """For each whole-number share, its slots in one period under earliest-deadline-first."""
-    period = sum(shares)
-    slots = [[] for _ in shares]
-    waiting, ready = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
-    return slots
-
-
 def _members(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), "source").distinct()
 
 
 def _sizes(members: DataFrame) -> dict[str | None, int]:
-    sizes = members.groupBy("source").count().take(MAX_PERIOD + 1)
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"more than {MAX_PERIOD} sources can't be mixed; group them first")
+    sizes = members.groupBy("source").count().take(MAX_SOURCES + 1)
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources can't be mixed; group them first")
     return dict(sizes)
 
 
-def _whole_shares(weights: Weights) -> dict[str | None, int]:
-    """Whole numbers in the weights' proportions, rounded down if they wouldn't fit in a period."""
+def _whole_weights(weights: Weights) -> dict[str | None, int]:
+    """Whole numbers in exactly the proportions of the positive weights, in the order of names."""
     if not all(math.isfinite(weight) and weight >= 0 for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     in_order = sorted(weights, key=lambda name: (name is None, name))
     exact = {name: Fraction(str(weights[name])) for name in in_order if weights[name]}
-    total = sum(exact.values())
-    parts = {name: weight / total for name, weight in exact.items()}
-    period = min(math.lcm(*(part.denominator for part in parts.values())), MAX_PERIOD)
-    return {name: share for name, part in parts.items() if (share := math.floor(part * period))}
-
-
-def _places(
-    queued: DataFrame, table: DataFrame, period: int, n_slots: int, block_docs: int, repeats: bool
-) -> DataFrame:
-    """Where the documents go, given their ``position`` in their source and one period's table."""
-    quota, size, block = F.col("quota"), F.col("size"), F.col("block")
-    sources = table.where(F.col("turn") == 0).select("name", "quota", "size")
-    most_docs = (_div(quota * n_slots, period) + 1) * block_docs
-    epochs = F.sequence(F.lit(0), _div(most_docs, size) if repeats else F.lit(0).cast("bigint"))
-    offsets = table.select(F.col("name").alias("owner"), "turn", "offset")
-    return (
-        queued.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-        .withColumn("epoch", F.explode(epochs))
-        .withColumn("number", F.col("epoch") * size + F.col("position"))
-        .withColumn("block", _div(F.col("number"), block_docs))
-        .join(
-            F.broadcast(offsets),
-            F.col("source").eqNullSafe(F.col("owner")) & (block % quota == F.col("turn")),
-        )
-        .withColumn("slot", _div(block, quota) * period + F.col("offset"))
-        .where(F.col("slot") < n_slots)
-        .select(
-            DOCUMENT,
-            "source",
-            (quota / period).alias("share"),
-            "epoch",
-            "block",
-            _div(block * period, quota).alias("release"),
-            _div((block + 1) * period + quota - 1, quota).alias("deadline"),
-            "slot",
-            (F.col("slot") * block_docs + F.col("number") % block_docs).alias("position"),
-        )
+    scale = math.lcm(*(weight.denominator for weight in exact.values()))
+    return {name: int(weight * scale) for name, weight in exact.items()}
+
+
+def _source_table(weights: Weights, sizes: Mapping[str | None, int]) -> pa.Table:
+    total = sum(weights.values())
+    return pa.table(
+        {
+            "source_no": pa.array(range(len(weights)), pa.int32()),
+            "name": pa.array(list(weights), pa.string()),
+            "share": pa.array([weight / total for weight in weights.values()], pa.float64()),
+            "size": pa.array([sizes[name] for name in weights], pa.int64()),
+        }
     )
-
-
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
