@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.photos import is_upload_confirmed
 from studytrail.functions.times import day_of, time_slot
+from studytrail.operators.sieve import possibly_among
 from studytrail.operators.skew import with_group_stats
 from studytrail.sources.daily import KeyedTable
 from studytrail.sources.ledger import Ledger
@@ -89,8 +90,8 @@ def stream_upload_confirmations(
     def store(batch: DataFrame, _: int) -> None:
         version = seen.record(batch)
         new = seen.unreflected(uploads)
-        same_days = seen.rows(seen.log.days_of(new))
-        touched = same_days.join(new.select(*_CELL).distinct(), _CELL, "left_semi")
+        # A slot passes whole or not at all, and an untouched one is matched as it was before.
+        touched = possibly_among(seen.rows(seen.log.days_of(new)), new, _CELL)
         uploads.upsert(match_checks(touched), version)
 
     drain(file_by_slot(responses), state, store)
