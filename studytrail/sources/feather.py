@@ -2,7 +2,8 @@
 
 Executors open the files through Arrow's own file systems and read a range of record batches each,
 so a large file is spread over many tasks. Files in the format's first version, which Arrow wrote
-until 2020, have no batches: one task loads such a file whole, and needs the memory for it.
+until 2020, have no batches. On a local or mounted disk, tasks map such a file into memory and touch
+only their own rows. From any other store, one task loads it whole and needs the memory for it.
 """
 
 import math
@@ -12,6 +13,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.feather
+import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +25,7 @@ SPLIT_BYTES = 32 * 1024 * 1024
 
 _SPLIT_SCHEMA = "uri string, split bigint, splits bigint"
 _VERSION_1_MAGIC = b"FEA1"
+_VERSION_1_BATCH_ROWS = 10_000
 
 # Tasks carry this module's code with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,11 +69,11 @@ def _read_splits(expected: pa.Schema, work: Iterator[pa.RecordBatch]) -> Iterato
 def _read_split(expected: pa.Schema, uri: str, split: int, splits: int) -> Iterator[pa.RecordBatch]:
     with _open(uri) as file:
         if file.read(len(_VERSION_1_MAGIC)) == _VERSION_1_MAGIC:
-            # The first version of the format has no batches, so its files can't be split.
-            if split > 0:
+            readers = splits if isinstance(file, pa.MemoryMappedFile) else 1
+            if split >= readers:
                 return
             table = pyarrow.feather.read_table(file)
-            found, batches = table.schema, table.to_batches(max_chunksize=65536)
+            found, batches = table.schema, table.to_batches(_VERSION_1_BATCH_ROWS)[split::readers]
         else:
             reader = pa.ipc.open_file(file)
             share = range(split, reader.num_record_batches, splits)
@@ -108,4 +111,6 @@ def _convert(values: pa.Array, wanted: pa.DataType) -> pa.Array:
 
 def _open(uri: str) -> pa.NativeFile:
     file_system, path = locate(uri)
+    if isinstance(file_system, pyarrow.fs.LocalFileSystem):
+        return pa.memory_map(path)
     return file_system.open_input_file(path)

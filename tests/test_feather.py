@@ -50,6 +50,14 @@ def test_a_large_file_is_read_by_several_tasks(spark, source):
     assert imported.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_a_large_file_of_the_first_version_is_read_by_several_tasks(spark, source):
+    rows = [(str(number) if number % 7 else None, ROWS[number % 4][1]) for number in range(45_000)]
+    feather.write_feather(as_table(rows), source / "large.ftr", version=1)
+    imported = import_feather(spark, str(source), SCHEMA, split_bytes=200_000)
+    assert_same_rows(imported, rows)
+    assert imported.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 @pytest.mark.parametrize(
     "misfit",
     [
