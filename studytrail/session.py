@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.buffer.pageSize": "4m",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.artifact.isolation.enabled": "false",
