@@ -8,20 +8,21 @@ Their Jaccard similarity can't show that, being near zero for a short item in a
    from the most shingles that the partition's largest item may lack, so no match is ever missed.
 2. A document's signature is its shingle hashes up to the greatest one in any item's signature.
    Documents that hit enough of an item's signature are candidates.
-3. Candidates are verified by counting the item's shingles in them, as text.
+3. Candidates are verified by counting the item's shingles in them, as text. A Bloom filter of fixed
+   size picks them out at the scan, so the other texts stay out of the shuffle.
 
 Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.llm.documents import DOCUMENT, attach, document_key, keyed
 from studytrail.operators.ordering import with_position
+from studytrail.operators.sieve import possibly_among, with_sieve_verdict
 from studytrail.operators.skew import salted_join, with_group_stats
 from studytrail.scratch import materialize
 
@@ -78,7 +79,7 @@ def find_leaks(
         .select(DOCUMENT, "item")
     )
 
-    suspects = texts.join(candidates, DOCUMENT, "left_semi")
+    suspects = possibly_among(texts, candidates, [DOCUMENT]).join(candidates, DOCUMENT, "left_semi")
     present = matching(_shingles(suspects, widths), index).select(DOCUMENT, "shingle")
     sought = index.select("item", "n_shingles", "shingle")
     return (
@@ -105,9 +106,15 @@ def with_contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows, unchanged, in which ``find_leaks`` found no item."""
+    """The rows, unchanged, in which ``find_leaks`` found no item.
+
+    Rows that a Bloom filter of the leaks clears go past the join: a second scan costs less than a
+    shuffle of the corpus.
+    """
     contaminated = materialize(leaks.select(DOCUMENT).distinct())
-    return keyed(docs).join(contaminated, DOCUMENT, "left_anti").select("row.*")
+    sifted = with_sieve_verdict(keyed(docs), contaminated, [DOCUMENT], "suspect")
+    acquitted = sifted.where("suspect").join(contaminated, DOCUMENT, "left_anti")
+    return sifted.where("NOT suspect").unionByName(acquitted).select("row.*")
 
 
 def _index(items: DataFrame, shingle_words: int, share: Fraction, min_words: int) -> DataFrame:
@@ -135,15 +142,16 @@ def _index(items: DataFrame, shingle_words: int, share: Fraction, min_words: int
 
 
 def _shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Every ``shingle`` of the given widths with its ``hash``, made in generated code."""
-    worded = texts.select(DOCUMENT, _words().alias("words"))
-
-    def of_width(width: int) -> DataFrame:
-        shingle = F.concat_ws(" ", *(F.get("words", F.col("start") + at) for at in range(width)))
-        starts = worded.select("*", F.explode(_starts(F.lit(width))).alias("start"))
-        return starts.select(DOCUMENT, shingle.alias("shingle"))
-
-    return reduce(DataFrame.union, map(of_width, widths)).withColumn("hash", F.xxhash64("shingle"))
+    """Every ``shingle`` of the given widths with its ``hash``, from one scan in generated code."""
+    width, start = F.col("width"), F.col("start")
+    words = (F.when(width > at, F.get("words", start + at)) for at in range(max(widths)))
+    return (
+        texts.select(DOCUMENT, _words().alias("words"))
+        .withColumn("width", F.explode(F.lit(list(widths))))
+        .withColumn("start", F.explode(_starts(width)))
+        .select(DOCUMENT, F.concat_ws(" ", *words).alias("shingle"))
+        .withColumn("hash", F.xxhash64("shingle"))
+    )
 
 
 def _words() -> Column:
