@@ -88,7 +88,11 @@ def near_duplicate_groups(
     without words are all linked. A component is named by its least id, which is null only if all
     its ids are. Repeated rows each get a row and count towards the size.
     """
-    return _groups(docs, shingle_words, max_distance, shard_size).select(
+    prints = _stored_fingerprints(docs, shingle_words)
+    members = _components(prints, max_distance, shard_size)
+    totals = [F.min("first").alias("leader"), F.sum("n").alias("component_size")]
+    named = with_group_stats(members, ["component"], totals, ["fingerprint"])
+    return salted_join(prints, named, ["fingerprint"], [DOCUMENT]).select(
         f"{DOCUMENT}.doc_id",
         "fingerprint",
         F.col("leader.doc_id").alias("component_id"),
@@ -103,26 +107,28 @@ def drop_near_duplicates(
     shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
     """The first document of each group of near duplicates; one row of it if it is repeated."""
-    groups = _groups(docs, shingle_words, max_distance, shard_size)
-    leaders = groups.where(F.col(DOCUMENT) == F.col("leader")).select(DOCUMENT)
-    return one_row_each(keyed(docs).join(leaders, DOCUMENT, "left_semi")).select("row.*")
+    members = _components(_stored_fingerprints(docs, shingle_words), max_distance, shard_size)
+    leaders = members.groupBy("component").agg(F.min("first").alias(DOCUMENT))
+    # Repeats go before the shuffle, so a row that is repeated very often can't fill one task.
+    return one_row_each(keyed(docs)).join(leaders, DOCUMENT).select("row.*")
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:
+def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     prints = with_fingerprint(docs.select("doc_id", "text"), shingle_words)
-    prints = materialize(prints.select(document_key(), "fingerprint"))
+    return materialize(prints.select(document_key(), "fingerprint"))
+
+
+def _components(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``first`` document, ``n`` rows and ``component``."""
     # Copies, however many, are one point from here on.
     points = materialize(
         prints.groupBy("fingerprint").agg(F.min(DOCUMENT).alias("first"), F.count("*").alias("n"))
     )
     links = materialize(_search(points.select("fingerprint"), max_distance, shard_size, _span))
     roots = connected_components(_contract(links)).withColumnRenamed("node", "fingerprint")
-    members = points.join(roots, "fingerprint", "left").withColumn(
+    return points.join(roots, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    totals = [F.min("first").alias("leader"), F.sum("n").alias("component_size")]
-    named = with_group_stats(members, ["component"], totals, ["fingerprint"])
-    return salted_join(prints, named.drop("first", "n", "component"), ["fingerprint"], [DOCUMENT])
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
