@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from studytrail.operators.ordering import top_per_group
+from studytrail.scratch import materialize
 
 DOCUMENT = "document"
 
@@ -48,9 +49,14 @@ def one_row_each(keyed_docs: DataFrame, key: str = DOCUMENT) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``findings``, which hold a document key and result columns, to their documents."""
+    """Join ``findings``, which hold a document key and result columns, to their documents.
+
+    They are stored first. Then Spark knows their size before it shuffles any text, and can split
+    the rows of a document that is repeated very often.
+    """
     added = [name for name in findings.columns if name != DOCUMENT]
-    return keyed(docs.drop(*added)).join(findings, DOCUMENT, how).select("row.*", *added)
+    joined = keyed(docs.drop(*added)).join(materialize(findings), DOCUMENT, how)
+    return joined.select("row.*", *added)
 
 
 def with_text_results(

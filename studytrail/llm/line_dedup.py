@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.llm.documents import DOCUMENT, attach, document_key
+from studytrail.operators.ordering import top_per_group
 from studytrail.operators.skew import with_group_stats
 from studytrail.scratch import materialize
 
@@ -46,8 +47,9 @@ def repeated_lines(
     )
     by_document = matched.groupBy(DOCUMENT).agg(F.collect_set("anchor").alias("anchors"))
     extended = F.transform("anchors", lambda anchor: _windows(anchor, min_lines, min_words))
+    unrepeated = top_per_group(hashed, [DOCUMENT], [F.col(DOCUMENT)], 1)
     windows = materialize(
-        hashed.join(by_document, DOCUMENT).select(DOCUMENT, F.inline(F.flatten(extended)))
+        unrepeated.join(by_document, DOCUMENT).select(DOCUMENT, F.inline(F.flatten(extended)))
     )
     place = F.struct(DOCUMENT, "first_line")
     repeats = with_group_stats(
