@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from studytrail.operators.ordering import top_per_group
+from studytrail.operators.sieve import with_sieve_verdict
 from studytrail.scratch import materialize
 
 DOCUMENT = "document"
@@ -51,11 +52,16 @@ def one_row_each(keyed_docs: DataFrame, key: str = DOCUMENT) -> DataFrame:
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join ``findings``, which hold a document key and result columns, to their documents.
 
-    They are stored first. Then Spark knows their size before it shuffles any text, and can split
-    the rows of a document that is repeated very often.
+    Only rows that pass a Bloom filter of the findings are shuffled; a left join takes the others
+    from a second scan. The findings are stored first, so that Spark can split the rows of a much
+    repeated document. They aren't broadcast: lists take far more room in memory than on disk.
     """
     added = [name for name in findings.columns if name != DOCUMENT]
-    joined = keyed(docs.drop(*added)).join(materialize(findings), DOCUMENT, how)
+    findings = materialize(findings)
+    sifted = with_sieve_verdict(keyed(docs.drop(*added)), findings, [DOCUMENT], "_passes")
+    joined = sifted.where("_passes").join(findings.hint("merge"), DOCUMENT, how)
+    if how == "left":
+        joined = joined.unionByName(sifted.where("NOT _passes"), allowMissingColumns=True)
     return joined.select("row.*", *added)
 
 

@@ -83,10 +83,14 @@ def test_near_dedup_drops_repeats_before_its_one_shuffle(spark):
     assert 2000 < shuffled_documents(kept) <= 2000 + 8
 
 
-def test_line_dedup_splits_the_repeats_of_a_document(spark):
-    docs = with_hot_document(spark)
-    copies = docs.where("doc_id BETWEEN 1 AND 50").withColumn("doc_id", F.col("doc_id") + 3000)
+def test_line_dedup_shuffles_only_what_it_changes_and_splits_repeats(spark):
+    docs, is_copy = with_hot_document(spark), F.col("doc_id") <= 50
+    earlier = docs.where(is_copy).selectExpr("doc_id - 99 AS doc_id", "'' AS fetch", "text")
+    earlier = materialize(earlier.distinct())
     with session_settings(spark, SMALL_SKEW):
-        result = remove_repeated_runs(docs.union(copies), min_lines=1).checkpoint()
-    assert_same_rows(result.drop("removed_lines"), docs.union(copies.withColumn("text", F.lit(""))))
-    assert largest_share(result) < 0.3
+        result = remove_repeated_runs(docs.union(earlier), min_lines=1).drop("removed_lines")
+        emptied = docs.withColumn("text", F.when(is_copy, "").otherwise(F.col("text")))
+        assert_same_rows(result, emptied.union(earlier))
+        assert 1034 <= shuffled_documents(result) < 1050
+        # The checkpoint keeps the columns from being pruned, so the rows have their real size.
+        assert largest_share(result.checkpoint()) < 0.3
