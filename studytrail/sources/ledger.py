@@ -5,7 +5,7 @@ executors' state stores. Only the days that a batch touches are read back, and o
 those that a Bloom filter of the batch lets through are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,8 @@ class Ledger:
     """A set of rows, each recorded once for every dump that delivered it.
 
     Rows that agree in the ``identity`` columns, which may not be null, are the same row and must
-    have the same ``day``.
+    have the same ``day``. ``implied`` names columns in which such rows are certain to agree too.
+    Name any texts among them: Spark groups by a text quickly, but sorts to pick one from a group.
     """
 
     def __init__(
@@ -33,31 +34,40 @@ class Ledger:
         identity: Sequence[str],
         day: Column,
         compact_every: int = COMPACT_EVERY,
+        implied: Sequence[str] = (),
     ):
         deliveries = f"{schema}, {_DUMP} int, {_IS_FIRST} boolean"
         self.log = DailyTable(spark, path, deliveries, day, compact_every)
         self._schema = StructType.fromDDL(schema)
         self._identity = list(identity)
+        self._grouping = [*identity, *implied]
 
-    def record(self, rows: DataFrame) -> int:
-        """Record what is new in ``rows``, by ``dump_seq`` if they have one. Returns the version."""
+    def record(self, rows: DataFrame, dump_seq: int | None = None, is_cached: bool = False) -> int:
+        """Record what is new in ``rows``, by their ``dump_seq`` column or else as the given dump.
+
+        ``is_cached`` says that they come from a cache and need no other. Returns the version.
+        """
         version = self.log.next_version()
-        dump = F.col(_DUMP) if _DUMP in rows.columns else F.lit(None)
+        is_mixed = _DUMP in rows.columns
+        dump = (F.col(_DUMP) if is_mixed else F.lit(dump_seq)).cast("int")
         typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        rows = rows.select(*typed, dump.cast("int").alias(_DUMP))
+        rows = rows.select(*typed, dump.alias(_DUMP))
         # The first batch has nothing to be compared with, so it is read only once.
-        with cached(rows) if version else nullcontext():
+        with cached(rows) if version and not is_cached else nullcontext():
             known = self.log.candidates(rows, self._identity)
-            self.log.append(self._unrecorded(rows, known), version)
+            both = known.unionByName(rows, allowMissingColumns=True)
+            new = self._unrecorded(both) if is_mixed else self._unrecorded_of(dump, both)
+            self.log.append(new, version)
         return version
 
-    def unreflected(self, result: KeyedTable) -> DataFrame:
+    def unreflected(self, result: KeyedTable, days: Collection[str] | None = None) -> DataFrame:
         """The rows that were first recorded after the version that ``result`` has reached.
 
         Its update is to be stored under the ledger's version. Then a run that stops between the two
-        writes is made good by the next run, whatever rows that one brings.
+        writes is made good by the next run, whatever rows that one brings. ``days`` picks the rows
+        of some days.
         """
-        recorded = self.log.read(after=result.log.version())
+        recorded = self.log.read(days, after=result.log.version())
         return recorded.where(_IS_FIRST).select(*self._schema.names)
 
     def rows(self, days: set[str]) -> DataFrame:
@@ -70,21 +80,32 @@ class Ledger:
         if days := self.log.days_of(self.log.read().where(delivered)):
             self.log.rewrite(days, ~delivered, self.log.next_version())
 
-    def _unrecorded(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
+    def _unrecorded(self, both: DataFrame) -> DataFrame:
         """Each new delivery once, marked if it is the first of its row. It takes one shuffle."""
-        details = [name for name in self._schema.names if name not in self._identity]
         dump = F.struct(_DUMP)
-        deliveries = (
-            known.unionByName(arrived, allowMissingColumns=True)
-            .groupBy(*self._identity)
-            .agg(
-                *(F.any_value(name).alias(name) for name in details),
-                F.collect_set(dump).alias("dumps"),
-                F.collect_set(F.when(F.isnotnull(VERSION), dump)).alias("recorded"),
-            )
+        deliveries = self._per_row(
+            both,
+            F.collect_set(dump).alias("dumps"),
+            F.collect_set(F.when(F.isnotnull(VERSION), dump)).alias("recorded"),
         )
         return deliveries.select("*", F.posexplode(F.array_except("dumps", "recorded"))).select(
             *self._schema.names,
             f"col.{_DUMP}",
             (F.size("recorded") + F.col("pos") == 0).alias(_IS_FIRST),
         )
+
+    def _unrecorded_of(self, dump: Column, both: DataFrame) -> DataFrame:
+        """The same for a single dump, where two flags replace the sets and nothing is sorted."""
+        is_known = F.isnotnull(VERSION)
+        deliveries = self._per_row(
+            both,
+            F.bool_or(is_known & F.col(_DUMP).eqNullSafe(dump)).alias("recorded"),
+            F.bool_and(~is_known).alias(_IS_FIRST),
+        )
+        new = deliveries.where(~F.col("recorded"))
+        return new.select(*self._schema.names, dump.alias(_DUMP), _IS_FIRST)
+
+    def _per_row(self, deliveries: DataFrame, *aggregates: Column) -> DataFrame:
+        details = [name for name in self._schema.names if name not in self._grouping]
+        picked = (F.any_value(name).alias(name) for name in details)
+        return deliveries.groupBy(*self._grouping).agg(*picked, *aggregates)

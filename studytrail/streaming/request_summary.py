@@ -55,7 +55,8 @@ def stream_request_dumps(
         with cached(decoded):
             if quarantine.version() != batch_id:
                 quarantine.append(bad_lines(decoded.select("dump_seq", f"{FAULT}.*")), batch_id)
-            exact.count(drop_null_keys(decoded.where(F.isnull(FAULT)), SUMMARY_KEYS))
+            deliveries = drop_null_keys(decoded.where(F.isnull(FAULT)), SUMMARY_KEYS)
+            exact.count(deliveries, is_cached=True)
 
     lines = stream_dump_lines(spark, landing, REQUESTS, files_per_batch)
     typed = with_faults(check_table(lines, columns, REQUESTS), columns[REQUESTS], ["dump_seq"])

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -20,6 +21,8 @@ from studytrail.plans.request_log.summary import (
     update_request_summary_exact,
     withdraw_request_dump,
 )
+from studytrail.sources.daily import DailyTable, KeyedTable
+from studytrail.sources.sinks import publish_csv
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_same_rows
 from tests.landed_files import land_dump, read_csv, read_parquet
@@ -163,6 +166,51 @@ def test_any_later_run_repairs_the_exact_counts(spark, run, archived, tmp_path,
     assert_same_rows(log.read(after=before).select("timestamp_day"), [(NEXT_DAY,)])
 
 
+def spy_on(owner, method):
+    return patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
+def test_a_dump_is_cached_once_and_recorded_without_sorting(spark, run, monkeypatch, capsys):
+    run(update_request_summary_exact, 1)
+    append = DailyTable.append
+
+    def explain_and_append(table, rows, *rest):
+        if table.path.endswith("/counted"):
+            rows.explain()
+        append(table, rows, *rest)
+
+    monkeypatch.setattr(DailyTable, "append", explain_and_append)
+    with spy_on(type(spark.range(0)), "persist") as persist:
+        run(update_request_summary_exact, 2)
+    assert persist.call_count == 1
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
+def test_only_days_that_have_counts_are_looked_up(run, archived):
+    run(update_request_summary_exact, 1)
+    with spy_on(KeyedTable, "plus") as plus:
+        run(update_request_summary_exact, 2)
+    _, increments = plus.call_args.args
+    assert_same_rows(increments, summary(2, None, None, 2, None))
+    assert_same_rows(archived(), summary(4, 1, 0, 3, 2))
+
+
+@pytest.mark.parametrize(
+    ("job", "first"), [(update_request_summary, 2), (update_request_summary_exact, 4)]
+)
+@pytest.mark.usefixtures("many_partitions")
+def test_an_export_shuffles_the_archive_once(run, tmp_path, capsys, job, first):
+    run(job, 1)
+    with patch(f"{job.__module__}.publish_csv", wraps=publish_csv) as publish:
+        assert run(job, 2)[-1] == Shape("archive", 5, 4)
+    publish.call_args.args[0].explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    expected = [list(map(str, row)) for row in summary(first, 1, 0, 3, 2)]
+    assert read_csv(tmp_path / "FALL2022_requests")[1:] == expected
+
+
 @pytest.mark.parametrize("dies_at", ["counted", "corrections", "counts"])
 def test_a_withdrawal_keeps_what_other_dumps_delivered(
     spark, run, archived, tmp_path, stop_before_commit, dies_at

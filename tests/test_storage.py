@@ -95,6 +95,31 @@ def test_a_ledger_is_compacted_day_by_day_and_forgets_nothing(spark, tmp_path):
     assert [Path(path).name[:2] for path in ledger.log.unused_folders()] == ["v1"]
 
 
+def test_days_at_the_edges_of_the_calendar_are_filed_and_found(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["day"], F.col("day").try_cast("date"), 1)
+    real = ["0001-01-01", "1582-10-10", "1969-12-31", "1970-01-01", "9999-12-31"]
+    days = [*real, "0000-12-31", "-0044-03-15", "+10000-01-01", "+5881580-07-11", "junk"]
+    rows = spark.createDataFrame([(day, 1) for day in days], COUNTS)
+    for version in range(2):
+        table.upsert(table.plus(rows), version)
+    assert table.log.days_of(rows) == table.log.pieces().keys() == {*real, "undated"}
+    assert_same_rows(table.read_in_ranges(), [(day, 2) for day in days])
+
+
+@pytest.mark.parametrize("as_column", [True, False])
+def test_a_ledger_records_each_delivery_once_and_marks_the_first(spark, tmp_path, as_column):
+    ledger = Ledger(spark, str(tmp_path), COUNTS, ["n"], parse_day(F.col("day")), implied=["day"])
+    for dump_seq, numbers in [(1, [1, 1, 2]), (None, [2, 3]), (1, [1, 3, 4]), (None, [3])]:
+        rows = spark.createDataFrame([("2022-09-01", n) for n in numbers], COUNTS)
+        if as_column:
+            ledger.record(rows.withColumn("dump_seq", F.lit(dump_seq)))
+        else:
+            ledger.record(rows, dump_seq)
+    first = [(1, 1, True), (2, 1, True), (3, None, True), (4, 1, True)]
+    again = [(2, None, False), (3, 1, False)]
+    assert_same_rows(ledger.log.read().select("n", "dump_seq", "is_first"), first + again)
+
+
 def test_the_sieve_passes_every_wanted_row_and_hardly_any_other(spark):
     rows, wanted = spark.range(300_000), spark.range(0, 300_000, 10)
     passed = possibly_among(rows, wanted, ["id"])
